@@ -91,10 +91,10 @@ def _round(index: DataFrame, pending: DataFrame, h: int, k: int, keys: list[str]
     """One grid round: the ranked neighbours of the queries this width answers exactly."""
     cells = [f"_c{i}" for i in range(len(FEATURES))]
     pts = index.select("*", *[_cell(f, h).alias(c) for f, c in zip(FEATURES, cells)])
-    offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     qs = pending
     for q, c in zip(QUERY, cells):
-        qs = qs.withColumn(c, _cell(q, h) + F.explode(offsets))
+        own = _cell(q, h)
+        qs = qs.withColumn(c, F.explode(F.sequence(own - 1, own + 1)))
     cand = qs.join(pts, on=[*keys, *cells], how="inner").drop(*cells).withColumn("sq_distance", _sq_distance())
     qkey = [*keys, *QUERY]
     if not last:
