@@ -1,19 +1,23 @@
 """Exact k-nearest-neighbour join of query vectors against a weighted point index.
 
 Spark has no exact kNN join and a cross join grows with queries x points, so the join
-is composed from equi-joins:
+is composed from equi-joins on grid cells:
 
 1. The index is collapsed to distinct (features, ITEM_ID) points with a weight (the
    number of identical index rows), and the queries to distinct vectors. Both are
    bounded by distinct feature combinations, not by the number of users or rows.
-2. Points are bucketed into cubic cells of width ``h``; every query is joined to the
-   27 cells around its own. All points within distance ``h`` of a query are among
-   those candidates.
-3. A query whose candidates within distance ``h`` weigh at least ``k`` is answered
-   exactly from them: its k-th nearest point is within ``h``. The others are retried
-   with a wider cell; the last round uses a cell wider than the data, which covers
-   every point, so every query is answered exactly.
-4. Candidates are ordered by (squared distance, ITEM_ID, features); a running sum of
+2. At level L points are bucketed into cubic cells of width 2^L, and a query is
+   joined to the 27 cells around its own: every point within distance 2^L of the
+   query is among those candidates.
+3. Round one joins every query at a small level. A query whose candidates within
+   distance 2^L weigh at least k is answered exactly from them (its k-th nearest
+   point is within 2^L). For any other query, the k-th smallest distance among the
+   candidates it did see bounds its true k-th distance from above, which fixes a
+   level that is certain to answer it; queries without k candidates get the top
+   level, whose cells are wider than the data and so hold every point.
+4. Round two joins each remaining query at its own level, in one join over all the
+   levels needed, and answers every one of them exactly.
+5. Candidates are ordered by (squared distance, ITEM_ID, features); a running sum of
    weights gives each point its first neighbour rank and how many of the k slots it
    fills.
 
@@ -23,6 +27,8 @@ points equal in distance and ITEM_ID are interchangeable.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,10 +68,6 @@ def query_vectors(queries: DataFrame, keys: list[str] | None = None) -> DataFram
     return queries.where(complete).select(*keys, *[F.col(f).alias(q) for f, q in zip(FEATURES, QUERY)]).distinct()
 
 
-def _cell(c, h: int):
-    return F.floor(F.col(c) / F.lit(h)).cast("bigint")
-
-
 def _sq_distance():
     d = F.lit(0).cast("bigint")
     for f, q in zip(FEATURES, QUERY):
@@ -87,27 +89,43 @@ def _span(index: DataFrame, vectors: DataFrame) -> int:
     return int(span)
 
 
-def _round(index: DataFrame, pending: DataFrame, h: int, k: int, keys: list[str], last: bool) -> DataFrame:
-    """One grid round: the ranked neighbours of the queries this width answers exactly."""
+def _candidates(index: DataFrame, queries: DataFrame, levels: list[int], keys: list[str]) -> DataFrame:
+    """Join queries (with a ``_level`` column) to the index points in their 27 cells at that level."""
     cells = [f"_c{i}" for i in range(len(FEATURES))]
-    pts = index.select("*", *[_cell(f, h).alias(c) for f, c in zip(FEATURES, cells)])
-    qs = pending
+    pts = None
+    for level in levels:
+        width = float(2**level)
+        part = index.select(
+            "*", F.lit(level).alias("_level"), *[F.floor(F.col(f) / width).cast("bigint").alias(c) for f, c in zip(FEATURES, cells)]
+        )
+        pts = part if pts is None else pts.unionByName(part)
+    qs = queries
     for q, c in zip(QUERY, cells):
-        own = _cell(q, h)
+        own = F.floor(F.col(q) / F.pow(F.lit(2.0), F.col("_level"))).cast("bigint")
         qs = qs.withColumn(c, F.explode(F.sequence(own - 1, own + 1)))
-    cand = qs.join(pts, on=[*keys, *cells], how="inner").drop(*cells).withColumn("sq_distance", _sq_distance())
+    cand = qs.join(pts, on=[*keys, "_level", *cells], how="inner").drop(*cells)
+    return cand.withColumn("sq_distance", _sq_distance())
+
+
+def _ranked(cand: DataFrame, k: int, keys: list[str], top_level: int) -> DataFrame:
+    """Rank each query's candidates; flag queries answered exactly and bound the others."""
     qkey = [*keys, *QUERY]
-    if not last:
-        # Only points within distance h are certainly all present; keep just those.
-        cand = cand.where(F.col("sq_distance") <= F.lit(h * h))
     whole = Window.partitionBy(*qkey)
     order = whole.orderBy(
         F.col("sq_distance").asc(), F.col("ITEM_ID").asc(), *[F.col(f).asc() for f in FEATURES]
     ).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = cand.withColumn("_near", F.sum("weight").over(whole)).where(F.col("_near") >= F.lit(k))
-    ranked = ranked.withColumn("_before", F.sum("weight").over(order) - F.col("weight"))
-    return ranked.where(F.col("_before") < F.lit(k)).select(
-        *qkey,
+    radius_sq = F.pow(F.lit(4.0), F.col("_level")).cast("bigint")
+    inside = (F.col("sq_distance") <= radius_sq) | (F.col("_level") == F.lit(top_level))
+    out = cand.withColumn("_upto", F.sum("weight").over(order))
+    out = out.withColumn("_near", F.sum(F.when(inside, F.col("weight")).otherwise(F.lit(0))).over(whole))
+    out = out.withColumn("_bound", F.min(F.when(F.col("_upto") >= F.lit(k), F.col("sq_distance"))).over(whole))
+    return out.withColumn("_before", F.col("_upto") - F.col("weight"))
+
+
+def _answers(ranked: DataFrame, k: int, keys: list[str]) -> DataFrame:
+    return ranked.where((F.col("_near") >= F.lit(k)) & (F.col("_before") < F.lit(k))).select(
+        *keys,
+        *QUERY,
         "ITEM_ID",
         "sq_distance",
         (F.col("_before") + 1).cast("bigint").alias("first_rank"),
@@ -115,8 +133,15 @@ def _round(index: DataFrame, pending: DataFrame, h: int, k: int, keys: list[str]
     )
 
 
+def _level_for(bound, top_level: int):
+    """Smallest level L with 4^L >= bound (so width 2^L reaches the bound), capped at the top."""
+    guess = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(bound, F.lit(1)).cast("double")) / 2).cast("int"))
+    fixed = F.when(F.pow(F.lit(4.0), guess) < bound.cast("double"), guess + 1).otherwise(guess)
+    return F.when(bound.isNull(), F.lit(top_level)).otherwise(F.least(fixed, F.lit(top_level)))
+
+
 def knn_points(
-    index: DataFrame, vectors: DataFrame, k: int, keys: list[str] | None = None, first_width: int = 8, growth: int = 4
+    index: DataFrame, vectors: DataFrame, k: int, keys: list[str] | None = None, first_level: int = 3
 ) -> DataFrame:
     """The k nearest weighted points of every query vector, in compact form.
 
@@ -124,35 +149,39 @@ def knn_points(
     distinct. Output: keys, q_*, ITEM_ID, sq_distance, first_rank (the neighbour rank
     of the point's first copy) and slots (how many consecutive ranks it fills).
     Queries whose key has fewer than ``k`` index points are not answered; callers
-    that need a hard failure check ``check_index_size`` first.
+    that need a hard failure call ``check_index_size`` first.
     """
     keys = keys or []
     spark = index.sparkSession
-    sizes = index_sizes(index, keys).where(F.col("points") >= F.lit(k)).select(*keys)
-    pending = vectors.join(sizes, on=keys, how="left_semi") if keys else vectors
-    index = index.join(sizes, on=keys, how="left_semi") if keys else index
+    if keys:
+        sizes = index_sizes(index, keys).where(F.col("points") >= F.lit(k)).select(*keys)
+        vectors = vectors.join(sizes, on=keys, how="left_semi")
+        index = index.join(sizes, on=keys, how="left_semi")
     index = index.checkpoint(eager=True)
-    pending = pending.checkpoint(eager=True)
+    pending = vectors.checkpoint(eager=True)
     if pending.isEmpty():
         return spark.createDataFrame([], _compact_schema(index, vectors, keys))
-    last_width = _span(index, pending) + 1
-    h = max(1, min(first_width, last_width))
-    parts = []
-    while True:
-        last = h >= last_width
-        ranked = _round(index, pending, h, k, keys, last).checkpoint(eager=True)
-        parts.append(ranked)
-        if last:
-            break
-        done = ranked.select(*keys, *QUERY).distinct()
-        pending = pending.join(done, on=[*keys, *QUERY], how="left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        h = min(h * growth, last_width)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    top_level = max(0, math.ceil(math.log2(_span(index, pending) + 1)))
+    start = min(first_level, top_level)
+    qkey = [*keys, *QUERY]
+
+    first = _ranked(_candidates(index, pending.withColumn("_level", F.lit(start)), [start], keys), k, keys, top_level)
+    first = first.checkpoint(eager=True)
+    done = _answers(first, k, keys)
+    if start == top_level:
+        return done
+    # Remaining queries, each with the level its candidate bound calls for.
+    bounds = first.where(F.col("_near") < F.lit(k)).groupBy(*qkey).agg(F.min("_bound").alias("_bound"))
+    unseen = pending.join(first.select(*qkey).distinct(), on=qkey, how="left_anti").withColumn(
+        "_bound", F.lit(None).cast("bigint")
+    )
+    rest = bounds.unionByName(unseen).select(*qkey, _level_for(F.col("_bound"), top_level).alias("_level"))
+    rest = rest.checkpoint(eager=True)
+    levels = sorted(r["_level"] for r in rest.select("_level").distinct().collect())
+    if not levels:
+        return done
+    second = _answers(_ranked(_candidates(index, rest, levels, keys), k, keys, top_level), k, keys)
+    return done.unionByName(second.checkpoint(eager=True))
 
 
 def _compact_schema(index: DataFrame, vectors: DataFrame, keys: list[str]) -> str:

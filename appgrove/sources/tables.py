@@ -96,14 +96,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read one raw table stored as Parquet, merging the schemas of all its files.
+_MERGED_SCHEMAS: dict[tuple[str, ...], T.StructType] = {}
+
+
+def table_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The union of the schemas of all files of a Parquet table.
 
-    ``mergeSchema`` makes a column that only some files carry visible, so a required
-    column that no file has is an error rather than a column of nulls.
+    With one file its footer is the schema. With several, Spark merges every footer
+    (a distributed job), so a column that only some files carry is visible; the
+    result is kept per exact file list, so re-reading an unchanged table is free.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    return conform(df, spec)
+    plain = spark.read.parquet(path)
+    files = tuple(sorted(plain.inputFiles()))
+    if len(files) <= 1:
+        return plain.schema
+    if files not in _MERGED_SCHEMAS:
+        _MERGED_SCHEMAS[files] = spark.read.option("mergeSchema", "true").parquet(path).schema
+    return _MERGED_SCHEMAS[files]
+
+
+def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read one raw Parquet table by its merged schema, checked against the declared one."""
+    return conform(spark.read.schema(table_schema(spark, path)).parquet(path), spec)
 
 
 def read_csv_export(spark: SparkSession, path: str, spec: TableSpec, null_values: str | None = None) -> DataFrame:
