@@ -120,25 +120,28 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return conform(spark.read.schema(table_schema(spark, path)).parquet(path), spec)
 
 
-def read_csv_export(spark: SparkSession, path: str, spec: TableSpec, null_values: str | None = None) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, spec: TableSpec, null_value: str | None = None) -> DataFrame:
     """Read a folder of CSV export shards with a header row.
 
-    Shards are matched to the header by name (``enforceSchema=False`` makes a header
-    that disagrees with the declared order an error instead of silently swapping
-    columns). Quotes escape by doubling, so a quoted backslash survives as written.
-    All columns are read as text and then cast to the declared types.
+    Columns are named by the header. Every shard's header must equal the first
+    shard's: Spark checks each file against the given schema (``enforceSchema`` off),
+    so a shard with reordered columns is an error instead of silently swapped values;
+    read such shards apart and combine them with ``union_shards``. Quotes escape by
+    doubling, so a quoted backslash survives as written. Text is cast to the declared
+    types afterwards; extra columns are kept as text.
     """
-    reader = (
+    base = (
         spark.read.option("header", "true")
         .option("escape", '"')
-        .option("enforceSchema", "false")
         .option("pathGlobFilter", "*.csv")
         .option("mode", "FAILFAST")
     )
-    if null_values is not None:
-        reader = reader.option("nullValue", null_values)
-    header = reader.option("inferSchema", "false").csv(path)
-    return conform(header, spec)
+    if null_value is not None:
+        base = base.option("nullValue", null_value)
+    names = base.option("inferSchema", "false").csv(path).columns
+    as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    df = base.schema(as_text).option("enforceSchema", "false").csv(path)
+    return conform(df, spec)
 
 
 def union_shards(frames: list[DataFrame]) -> DataFrame:
