@@ -8,10 +8,13 @@ are neither lost nor counted twice.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from appgrove.plans.training import TrainingJob
 from appgrove.session import dataset_root
+from appgrove.sources.tables import table_path
 from appgrove.streaming import jobs as S
 
 
@@ -19,24 +22,36 @@ def _paths(spark: SparkSession, tables_dir: str, name: str) -> S.StreamPaths:
     return S.StreamPaths.under(f"{dataset_root(spark, tables_dir)}/streams", name)
 
 
+def _source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str]:
+    """(folder, file pattern) to stream one table, stored as one file or as a folder of files."""
+    path = table_path(tables_dir, table)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path)):
+        return tables_dir, os.path.basename(path)
+    return path, "*.parquet"
+
+
 def stream_clean_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the interaction log as a stream into a cleaned table (null-marker rows dropped)."""
     paths = _paths(spark, tables_dir, "clean_interactions")
-    S.start_clean_interactions(spark, tables_dir, paths, glob="interactions.parquet").awaitTermination()
+    folder, glob = _source(spark, tables_dir, "interactions")
+    S.start_clean_interactions(spark, folder, paths, glob=glob).awaitTermination()
     return S.read_clean_table(spark, paths)
 
 
 def stream_item_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-app interaction counts kept up to date while the log is streamed."""
     paths = _paths(spark, tables_dir, "item_popularity")
-    S.start_item_popularity(spark, tables_dir, paths, glob="interactions.parquet").awaitTermination()
+    folder, glob = _source(spark, tables_dir, "interactions")
+    S.start_item_popularity(spark, folder, paths, glob=glob).awaitTermination()
     return S.read_item_popularity(spark, paths)
 
 
 def stream_user_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user distinct-app counts kept up to date while the log is streamed."""
     paths = _paths(spark, tables_dir, "user_breadth")
-    S.start_user_breadth(spark, tables_dir, paths, glob="interactions.parquet").awaitTermination()
+    folder, glob = _source(spark, tables_dir, "interactions")
+    S.start_user_breadth(spark, folder, paths, glob=glob).awaitTermination()
     return S.read_user_breadth(spark, paths)
 
 
@@ -44,5 +59,6 @@ def stream_serve_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer the request stream from the stored model (fitted first if absent)."""
     model = TrainingJob(spark, tables_dir).load_model()
     paths = _paths(spark, tables_dir, "serve_requests")
-    S.start_serve_requests(spark, tables_dir, paths, model, glob="rec_requests.parquet").awaitTermination()
+    folder, glob = _source(spark, tables_dir, "rec_requests")
+    S.start_serve_requests(spark, folder, paths, model, glob=glob).awaitTermination()
     return S.read_served_answers(spark, paths)
