@@ -17,22 +17,27 @@ DEFAULT = RecommenderConfig()
 
 
 def _computed_model(spark: SparkSession, tables_dir: str, cfg: RecommenderConfig = DEFAULT):
-    """The entertainment model computed from the raw tables (not read from the store)."""
+    """The entertainment model computed from the raw tables, bypassing the store."""
     pipe = FeaturePipeline(RawTables(spark, tables_dir), cfg)
     # Materialized once: the index and the seeds are both built from it.
     features = pipe.features().drop(*KEYS).checkpoint(eager=True)
     return fit_model(features, pipe.category_codes().drop(*KEYS), cfg, []).check()
 
 
+def _stored_model(spark: SparkSession, tables_dir: str):
+    """The stored entertainment model for these inputs and parameters, fitted if absent."""
+    return TrainingJob(spark, tables_dir).load_model().check()
+
+
 def knn_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every seeded entertainment user, the 25 nearest index points (exact)."""
-    model = _computed_model(spark, tables_dir)
+    model = _stored_model(spark, tables_dir)
     return model.neighbour_rows(model.seeds, ["USER_ID"]).select("USER_ID", "neighbour_rank", "ITEM_ID", "sq_distance")
 
 
 def top_n_items(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Each user's distinct neighbour apps, nearest first, up to ``n`` (never beyond the 25 points)."""
-    model = _computed_model(spark, tables_dir)
+    model = _stored_model(spark, tables_dir)
     return model.recommend(model.seeds, ["USER_ID"], n).select("USER_ID", "rank", "ITEM_ID", "first_rank")
 
 
@@ -49,7 +54,7 @@ def recommend_excluding_owned(spark: SparkSession, tables_dir: str) -> DataFrame
     """As recommend_all_users, but apps the user already has are removed before the cut."""
     cfg = DEFAULT
     pipe = FeaturePipeline(RawTables(spark, tables_dir), cfg)
-    model = _computed_model(spark, tables_dir, cfg)
+    model = _stored_model(spark, tables_dir)
     candidates = model.recommend(model.seeds, ["USER_ID"], None)
     owned = pipe.clean_interactions.where(F.col("ITEM_ID").isNotNull()).select("USER_ID", "ITEM_ID").distinct()
     fresh = candidates.join(owned, on=["USER_ID", "ITEM_ID"], how="left_anti")

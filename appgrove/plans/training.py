@@ -129,11 +129,14 @@ def fit_model(features: DataFrame, codes: DataFrame, cfg: RecommenderConfig, key
 
 
 def stage_tag(raw: RawTables, cfg: RecommenderConfig) -> str:
-    """Identifies the inputs (their files) and the parameters a stored stage came from."""
-    files = sorted(
-        f for name in ("interactions", "users", "apps") for f in raw.load(name).inputFiles()
-    )
-    blob = json.dumps({"files": files, "params": cfg.params()}, sort_keys=True)
+    """Identifies the inputs and the parameters a stored stage came from.
+
+    The inputs are identified by every file's path, length and modification time
+    (file metadata only; contents are not read), so a table rewritten in place gets
+    a new tag and its stages are rebuilt.
+    """
+    stamp = raw.file_stamps()
+    blob = json.dumps({"files": stamp, "params": cfg.params()}, sort_keys=True)
     return hashlib.sha1(blob.encode()).hexdigest()[:20]
 
 
@@ -257,8 +260,8 @@ def dedup_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The entertainment feature table with tier, computed (not stored)."""
-    return _pipe(spark, tables_dir).features().drop(*KEYS)
+    """The entertainment feature table with tier: the stored one for these inputs, built if absent."""
+    return TrainingJob(spark, tables_dir).features().select(*FT.FEATURE_COLUMNS, "tier")
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,25 +99,21 @@ def table_path(tables_dir: str, name: str) -> str:
 _MERGED_SCHEMAS: dict[tuple[str, ...], T.StructType] = {}
 
 
-def table_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The union of the schemas of all files of a Parquet table.
+def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read one raw Parquet table by the union of its files' schemas, checked against ``spec``.
 
     With one file its footer is the schema. With several, Spark merges every footer
-    (a distributed job), so a column that only some files carry is visible; the
-    result is kept per exact file list, so re-reading an unchanged table is free.
+    (a distributed job), so a column that only some files carry is visible rather
+    than read as nulls; the merged schema is kept per exact file list, so re-reading
+    an unchanged table costs no second merge.
     """
     plain = spark.read.parquet(path)
     files = tuple(sorted(plain.inputFiles()))
     if len(files) <= 1:
-        return plain.schema
+        return conform(plain, spec)
     if files not in _MERGED_SCHEMAS:
         _MERGED_SCHEMAS[files] = spark.read.option("mergeSchema", "true").parquet(path).schema
-    return _MERGED_SCHEMAS[files]
-
-
-def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read one raw Parquet table by its merged schema, checked against the declared one."""
-    return conform(spark.read.schema(table_schema(spark, path)).parquet(path), spec)
+    return conform(spark.read.schema(_MERGED_SCHEMAS[files]).parquet(path), spec)
 
 
 def read_csv_export(spark: SparkSession, path: str, spec: TableSpec, null_value: str | None = None) -> DataFrame:
@@ -152,15 +148,18 @@ def union_shards(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The raw inputs of one data set, loaded lazily by name."""
+    """The raw inputs of one data set, loaded lazily by name (each once per instance)."""
 
-    spark: SparkSession
-    tables_dir: str
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.spark = spark
+        self.tables_dir = tables_dir
+        self._loaded: dict[str, DataFrame] = {}
 
     def load(self, name: str) -> DataFrame:
-        return read_table(self.spark, table_path(self.tables_dir, name), SPECS[name])
+        if name not in self._loaded:
+            self._loaded[name] = read_table(self.spark, table_path(self.tables_dir, name), SPECS[name])
+        return self._loaded[name]
 
     @property
     def interactions(self) -> DataFrame:
@@ -177,3 +176,22 @@ class RawTables:
     @property
     def rec_requests(self) -> DataFrame:
         return self.load("rec_requests")
+
+    def file_stamps(self, names: tuple[str, ...] = ("interactions", "users", "apps")) -> list[tuple[str, int, int]]:
+        """(path, length, modification time in ms) of every file of the named tables.
+
+        Read from the file system's metadata on the driver; where the JVM gateway is
+        not available (a remote session), Spark's binary-file source lists the same.
+        """
+        files = sorted(f for n in names for f in self.load(n).inputFiles())
+        jvm = getattr(self.spark, "_jvm", None)
+        if jvm is not None:
+            conf = self.spark._jsc.hadoopConfiguration()
+            out = []
+            for f in files:
+                p = jvm.org.apache.hadoop.fs.Path(f)
+                st = p.getFileSystem(conf).getFileStatus(p)
+                out.append((f, int(st.getLen()), int(st.getModificationTime())))
+            return out
+        meta = self.spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+        return sorted((r["path"], r["length"], int(r["modificationTime"].timestamp() * 1000)) for r in meta.collect())
