@@ -140,6 +140,18 @@ def approx_breadth_quantiles(with_signup: DataFrame, accuracy: int = 10000) -> D
     )
 
 
+def breadth_quantiles(with_signup: DataFrame) -> DataFrame:
+    """Exact quantiles 0.5, 0.7 and 0.95 of breadth (linear interpolation); no rows if empty."""
+    qs = [0.5, 0.7, 0.95]
+    exact = with_signup.agg(F.percentile("count_per_user_app", F.array(*[F.lit(q) for q in qs])).alias("v"))
+    pairs = F.arrays_zip(F.array(*[F.lit(q).cast("double") for q in qs]).alias("quantile"), F.col("v").alias("value"))
+    return (
+        exact.where(F.col("v").isNotNull())
+        .select(F.inline(pairs))
+        .select(F.col("quantile").cast("double"), F.col("value").cast("double"))
+    )
+
+
 def growth_headroom_per_vertical(joined: DataFrame) -> DataFrame:
     """Per vertical, the 95th percentile of user breadth minus its median."""
     pairs = joined.where(

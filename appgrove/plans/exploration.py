@@ -238,6 +238,11 @@ def novice_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.novice_users(x.breadth_with_signup, x.cfg)
 
 
+def breadth_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quantiles 0.5, 0.7 and 0.95 of entertainment user breadth."""
+    return E.breadth_quantiles(Exploration(spark, tables_dir).breadth_with_signup)
+
+
 def approx_breadth_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based quantiles 0.5, 0.7 and 0.95 of entertainment user breadth."""
     return E.approx_breadth_quantiles(Exploration(spark, tables_dir).breadth_with_signup)

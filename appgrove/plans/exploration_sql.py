@@ -188,3 +188,9 @@ SELECT
   (SELECT quantile_cont(count_per_user_app, 0.7) FROM breadth_signup)::DOUBLE AS breadth_p70,
   (SELECT quantile_cont(count_per_user_app, 0.5) FROM breadth_signup)::DOUBLE AS breadth_p50
 """)
+BREADTH_QUANTILES_SQL = _with("""
+, q AS (
+  SELECT quantile_cont(count_per_user_app, [0.5, 0.7, 0.95]) AS v FROM breadth_signup HAVING COUNT(*) > 0
+)
+SELECT unnest([0.5, 0.7, 0.95])::DOUBLE AS quantile, unnest(v)::DOUBLE AS value FROM q
+""")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from appgrove.config import RecommenderConfig
 from appgrove.operators import cleaning as C
 from appgrove.operators import neighbours as NB
-from appgrove.operators.serving import answer_requests
+from appgrove.operators.features import FEATURES
+from appgrove.operators.serving import answer_requests, rejection_reason
 from appgrove.plans.training import KEYS, FeaturePipeline, TrainingJob, fit_model
 from appgrove.sources.tables import RawTables
 
@@ -74,6 +75,23 @@ def per_vertical_recommendations(spark: SparkSession, tables_dir: str) -> DataFr
     return recs.select("VERTICALS", "USER_ID", "rank", "ITEM_ID")
 
 
+def recommend_for_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six apps for every distinct user id named in the request log (exact match)."""
+    model = _stored_model(spark, tables_dir)
+    requests = RawTables(spark, tables_dir).rec_requests
+    ids = requests.where(F.col("USER_ID").isNotNull() & (F.col("USER_ID") != "")).select("USER_ID")
+    return model.recommend_users(ids, DEFAULT.n)
+
+
+def recommend_for_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six apps for every distinct well-formed feature vector sent in the request log."""
+    model = _stored_model(spark, tables_dir)
+    requests = RawTables(spark, tables_dir).rec_requests
+    sent = requests.where(F.col("features").isNotNull() & rejection_reason().isNull())
+    vectors = sent.select(*[F.element_at("features", i + 1).alias(f) for i, f in enumerate(FEATURES)]).distinct()
+    return model.recommend(vectors, FEATURES, DEFAULT.n).select(*FEATURES, "rank", "ITEM_ID")
+
+
 def serve_recommendation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every request from the stored model; store answers and quarantined requests."""
     job = TrainingJob(spark, tables_dir)

@@ -316,6 +316,16 @@ def retrain_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TrainingJob(spark, tables_dir).run().select("method", "users", "mean_precision", "mean_recall")
 
 
+def experience_tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users and rows per tier of the stored feature table, and rows with an uncatalogued app."""
+    features = TrainingJob(spark, tables_dir).features()
+    return features.groupBy("tier").agg(
+        F.count_distinct("USER_ID").alias("users"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("app_created_date").isNull() & F.col("ITEM_ID").isNotNull(), 1)).alias("uncatalogued_rows"),
+    )
+
+
 # --- evaluation steps ------------------------------------------------------------------------
 
 

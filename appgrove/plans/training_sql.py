@@ -199,3 +199,29 @@ SELECT request_id, rank, ITEM_ID FROM (
   FROM req_knn GROUP BY request_id, n, ITEM_ID
 ) WHERE rank <= n
 """)
+EXPERIENCE_TIER_COUNTS_SQL = _with("""
+SELECT tier, COUNT(DISTINCT USER_ID)::BIGINT AS users, COUNT(*)::BIGINT AS rows,
+       COUNT(*) FILTER (WHERE app_created_date IS NULL AND ITEM_ID IS NOT NULL)::BIGINT AS uncatalogued_rows
+FROM features GROUP BY tier
+""")
+RECOMMEND_FOR_USERS_SQL = _with("""
+SELECT USER_ID, rank, ITEM_ID FROM seed_ranked
+WHERE rank <= 6 AND USER_ID IN (SELECT USER_ID FROM rec_requests WHERE USER_ID IS NOT NULL AND USER_ID <> '')
+""")
+RECOMMEND_FOR_VECTORS_SQL = _with("""
+, sent AS (
+  SELECT DISTINCT features[1] AS q0, features[2] AS q1, features[3] AS q2 FROM rec_requests
+  WHERE features IS NOT NULL AND len(features) = 3 AND len(list_filter(features, lambda x: x IS NULL)) = 0
+    AND NOT COALESCE(top_n < 0, false)
+),
+vec_knn AS (
+  SELECT s.q0, s.q1, s.q2, p.ITEM_ID,
+    row_number() OVER (PARTITION BY s.q0, s.q1, s.q2 ORDER BY ((p.p0 - s.q0) ** 2 + (p.p1 - s.q1) ** 2 + (p.p2 - s.q2) ** 2), p.ITEM_ID) AS neighbour_rank
+  FROM sent s CROSS JOIN points p
+  QUALIFY neighbour_rank <= 25
+)
+SELECT q0 AS PRODUCT_CATEGORY_mapping, q1 AS months_apps, q2 AS months_linker, rank, ITEM_ID FROM (
+  SELECT q0, q1, q2, ITEM_ID, row_number() OVER (PARTITION BY q0, q1, q2 ORDER BY MIN(neighbour_rank))::BIGINT AS rank
+  FROM vec_knn GROUP BY q0, q1, q2, ITEM_ID
+) WHERE rank <= 6
+""")

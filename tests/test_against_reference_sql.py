@@ -73,6 +73,10 @@ CASES = [
     (T.evaluate_recommender, TS.EVALUATE_RECOMMENDER_SQL),
     (T.retrain_recommender, TS.RETRAIN_RECOMMENDER_SQL),
     (R.serve_recommendation_requests, TS.SERVE_RECOMMENDATION_REQUESTS_SQL),
+    (X.breadth_quantiles, XS.BREADTH_QUANTILES_SQL),
+    (T.experience_tier_counts, TS.EXPERIENCE_TIER_COUNTS_SQL),
+    (R.recommend_for_users, TS.RECOMMEND_FOR_USERS_SQL),
+    (R.recommend_for_vectors, TS.RECOMMEND_FOR_VECTORS_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
