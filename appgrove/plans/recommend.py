@@ -19,10 +19,10 @@ DEFAULT = RecommenderConfig()
 
 def _computed_model(spark: SparkSession, tables_dir: str, cfg: RecommenderConfig = DEFAULT):
     """The entertainment model computed from the raw tables, bypassing the store."""
-    pipe = FeaturePipeline(RawTables(spark, tables_dir), cfg)
+    features, codes = FeaturePipeline(RawTables(spark, tables_dir), cfg).build()
     # Materialized once: the index and the seeds are both built from it.
-    features = pipe.features().drop(*KEYS).checkpoint(eager=True)
-    return fit_model(features, pipe.category_codes().drop(*KEYS), cfg, []).check()
+    features = features.drop(*KEYS).checkpoint(eager=True)
+    return fit_model(features, codes.drop(*KEYS), cfg, []).check()
 
 
 def _stored_model(spark: SparkSession, tables_dir: str):
@@ -68,9 +68,8 @@ def recommend_excluding_owned(spark: SparkSession, tables_dir: str) -> DataFrame
 def per_vertical_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recommender fitted and applied within every vertical; too-small verticals give no rows."""
     cfg = DEFAULT
-    pipe = FeaturePipeline(RawTables(spark, tables_dir), cfg, per_vertical=True)
-    features = pipe.features().checkpoint(eager=True)
-    model = fit_model(features, pipe.category_codes(), cfg, KEYS)
+    features, codes = FeaturePipeline(RawTables(spark, tables_dir), cfg, per_vertical=True).build()
+    model = fit_model(features.checkpoint(eager=True), codes, cfg, KEYS)
     recs = model.recommend(model.seeds, [*KEYS, "USER_ID"], cfg.n)
     return recs.select("VERTICALS", "USER_ID", "rank", "ITEM_ID")
 

@@ -93,29 +93,32 @@ class FeaturePipeline:
 
     # The feature table itself, built from de-duplicated inputs.
 
-    def features(self) -> DataFrame:
-        """The de-duplicated feature rows with tier (and VERTICALS).
+    def build(self) -> tuple[DataFrame, DataFrame]:
+        """(feature rows with tier and VERTICALS, category dictionary), from one pass over the log.
 
         Each input is made distinct before the joins. Every output column comes from
         one input row or is a function of a join key, so distinct inputs give exactly
         the distinct joined rows: the same result as de-duplicating the joined table,
-        with repeats removed where they are cheapest (map-side, before any join).
+        with repeats removed where they are cheapest (map-side, before any join). The
+        segment is materialized once, because the rows, the breadth and the
+        dictionary all derive from it.
         """
         inter = self.clean_interactions.distinct()
-        seg = inter.join(self.tags().distinct(), on="USER_ID", how="inner")
+        seg = inter.join(self.tags().distinct(), on="USER_ID", how="inner").checkpoint(eager=True)
         rows = FT.attach_user_breadth(seg, FT.segment_user_breadth(seg, KEYS), KEYS)
         rows = FT.attach_item_attributes(rows, self.apps_dated.distinct())
         rows = FT.age_in_months(rows, self.cfg.as_of)
         codes = FT.category_codes(rows, KEYS)
         rows = FT.apply_category_codes(rows, codes, KEYS)
-        return FT.training_features(rows, self.cfg, KEYS)
+        return FT.training_features(rows, self.cfg, KEYS), codes
+
+    def features(self) -> DataFrame:
+        """The de-duplicated feature rows with tier (and VERTICALS)."""
+        return self.build()[0]
 
     def category_codes(self) -> DataFrame:
-        rows = self.clean_interactions.select("USER_ID", "ITEM_ID").distinct().join(
-            self.tags().select("USER_ID", "VERTICALS").distinct(), on="USER_ID", how="inner"
-        )
-        rows = rows.join(self.apps_dated.select("ITEM_ID", "PRODUCT_CATEGORY").distinct(), on="ITEM_ID", how="inner")
-        return FT.category_codes(rows, KEYS)
+        """The category dictionary of the segment (per vertical)."""
+        return self.build()[1]
 
 
 def fit_model(features: DataFrame, codes: DataFrame, cfg: RecommenderConfig, keys: list[str]) -> RecommenderModel:
@@ -154,9 +157,8 @@ class TrainingJob:
 
     def prepare(self) -> DataFrame:
         """Build and store the feature table; returns the stored rows."""
-        pipe = FeaturePipeline(self.raw, self.cfg)
-        features = pipe.features().drop(*KEYS)
-        self.store.write("features", features, tag=self.tag, partition_by=["tier"])
+        features, codes = FeaturePipeline(self.raw, self.cfg).build()
+        self.store.write("features", features.drop(*KEYS), tag=self.tag, partition_by=["tier"])
         stored = self.store.read("features", self.tag)
         report = stored.agg(
             F.count(F.lit(1)).alias("rows"),
@@ -164,12 +166,14 @@ class TrainingJob:
             *[F.count(F.when(F.col("tier") == t, 1)).alias(f"{t}_rows") for t in (*FT.TIERS, "unassigned")],
         )
         self.store.write("prepare_report", report.coalesce(1), tag=self.tag)
+        # Written last: its commit marks the stage complete.
+        self.store.write("prepared_category_codes", codes.drop(*KEYS).coalesce(1), tag=self.tag)
         r = self.store.read("prepare_report", self.tag).first()
         log.info("feature rows %s, with an app missing from the catalogue %s", r["rows"], r["uncatalogued_rows"])
         return stored
 
     def features(self) -> DataFrame:
-        if not self.store.has("features", self.tag):
+        if not (self.store.has("features", self.tag) and self.store.has("prepared_category_codes", self.tag)):
             self.prepare()
         return self.store.read("features", self.tag)
 
@@ -178,7 +182,7 @@ class TrainingJob:
     def fit(self) -> RecommenderModel:
         """Fit from the stored features and store the model; fails if the index is too small."""
         features = self.features()
-        codes = FeaturePipeline(self.raw, self.cfg).category_codes().drop(*KEYS)
+        codes = self.store.read("prepared_category_codes", self.tag)
         model = fit_model(features, codes, self.cfg, []).check()
         self.store.write("index", model.index, tag=self.tag)
         self.store.write("seeds", model.seeds.repartitionByRange("USER_ID").sortWithinPartitions("USER_ID"), tag=self.tag)
@@ -215,7 +219,7 @@ class TrainingJob:
 
     def run(self) -> DataFrame:
         """prepare -> fit -> evaluate, skipping every stage already stored for these inputs."""
-        if not self.store.has("features", self.tag):
+        if not self.store.has("prepared_category_codes", self.tag):
             self.prepare()
         if not self.store.has("params", self.tag):
             self.fit()
