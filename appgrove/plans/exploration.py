@@ -50,6 +50,24 @@ class Exploration:
         return E.breadth_with_signup(self.segment_breadth, self.clean_users)
 
 
+# --- reading the exports ----------------------------------------------------------------
+
+
+def scan_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw interaction log, checked against its declared columns."""
+    return RawTables(spark, tables_dir).interactions
+
+
+def scan_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw user export, checked against its declared columns."""
+    return RawTables(spark, tables_dir).users
+
+
+def scan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw app catalogue, checked against its declared columns."""
+    return RawTables(spark, tables_dir).apps
+
+
 # --- cleaning -----------------------------------------------------------------------
 
 

@@ -194,3 +194,6 @@ BREADTH_QUANTILES_SQL = _with("""
 )
 SELECT unnest([0.5, 0.7, 0.95])::DOUBLE AS quantile, unnest(v)::DOUBLE AS value FROM q
 """)
+SCAN_INTERACTIONS_SQL = "SELECT * FROM interactions"
+SCAN_USERS_SQL = "SELECT * FROM users"
+SCAN_ITEMS_SQL = "SELECT * FROM apps"

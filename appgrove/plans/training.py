@@ -358,6 +358,12 @@ def evaluation_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EV.evaluation_cases(EV.relevant_items(cohort), cohort)
 
 
+def evaluation_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 100 evaluation cases in USER_ID order: ground truth and seed vector."""
+    cohort = _cohort(spark, tables_dir)
+    return EV.first_cases(EV.evaluation_cases(EV.relevant_items(cohort), cohort), DEFAULT.evaluation_users)
+
+
 def predictions_with_truth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For the first 100 evaluation users: truth, model list and baseline list."""
     job = TrainingJob(spark, tables_dir)

@@ -225,3 +225,4 @@ SELECT q0 AS PRODUCT_CATEGORY_mapping, q1 AS months_apps, q2 AS months_linker, r
   FROM vec_knn GROUP BY q0, q1, q2, ITEM_ID
 ) WHERE rank <= 6
 """)
+EVALUATION_SAMPLE_SQL = _with("SELECT * FROM first_cases")

@@ -180,12 +180,13 @@ class RawTables:
     def file_stamps(self, names: tuple[str, ...] = ("interactions", "users", "apps")) -> list[tuple[str, int, int]]:
         """(path, length, modification time in ms) of every file of the named tables.
 
-        Read from the file system's metadata on the driver; where the JVM gateway is
-        not available (a remote session), Spark's binary-file source lists the same.
+        A few files are stat-ed from the driver; many files (or a remote session without
+        the JVM gateway) are listed by Spark's binary-file source as a distributed job,
+        reading metadata columns only.
         """
         files = sorted(f for n in names for f in self.load(n).inputFiles())
         jvm = getattr(self.spark, "_jvm", None)
-        if jvm is not None:
+        if jvm is not None and len(files) <= 256:
             conf = self.spark._jsc.hadoopConfiguration()
             out = []
             for f in files:

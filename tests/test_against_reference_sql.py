@@ -77,6 +77,10 @@ CASES = [
     (T.experience_tier_counts, TS.EXPERIENCE_TIER_COUNTS_SQL),
     (R.recommend_for_users, TS.RECOMMEND_FOR_USERS_SQL),
     (R.recommend_for_vectors, TS.RECOMMEND_FOR_VECTORS_SQL),
+    (X.scan_interactions, XS.SCAN_INTERACTIONS_SQL),
+    (X.scan_users, XS.SCAN_USERS_SQL),
+    (X.scan_items, XS.SCAN_ITEMS_SQL),
+    (T.evaluation_sample, TS.EVALUATION_SAMPLE_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
