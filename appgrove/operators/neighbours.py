@@ -11,10 +11,10 @@ is composed from equi-joins on grid cells:
    query is among those candidates.
 3. Round one joins every query at a small level. A query whose candidates within
    distance 2^L weigh at least k is answered exactly from them (its k-th nearest
-   point is within 2^L). For any other query, the k-th smallest distance among the
-   candidates it did see bounds its true k-th distance from above, which fixes a
-   level that is certain to answer it; queries without k candidates get the top
-   level, whose cells are wider than the data and so hold every point.
+   point is within 2^L). For any other query whose candidates weigh at least k, the
+   farthest of them bounds its true k-th distance from above, which fixes a level
+   that is certain to answer it; queries without k candidates get the top level,
+   whose cells are wider than the data and so hold every point.
 4. Round two joins each remaining query at its own level, in one join over all the
    levels needed, and answers every one of them exactly.
 5. Candidates are ordered by (squared distance, ITEM_ID, features); a running sum of
@@ -107,25 +107,17 @@ def _candidates(index: DataFrame, queries: DataFrame, levels: list[int], keys: l
     return cand.withColumn("sq_distance", _sq_distance())
 
 
-def _ranked(cand: DataFrame, k: int, keys: list[str], top_level: int) -> DataFrame:
-    """Rank each query's candidates; flag queries answered exactly and bound the others."""
+def _rank(cand: DataFrame, k: int, keys: list[str]) -> DataFrame:
+    """Neighbour ranks of candidates that hold each query's k nearest points."""
     qkey = [*keys, *QUERY]
-    whole = Window.partitionBy(*qkey)
-    order = whole.orderBy(
-        F.col("sq_distance").asc(), F.col("ITEM_ID").asc(), *[F.col(f).asc() for f in FEATURES]
-    ).rowsBetween(Window.unboundedPreceding, 0)
-    radius_sq = F.pow(F.lit(4.0), F.col("_level")).cast("bigint")
-    inside = (F.col("sq_distance") <= radius_sq) | (F.col("_level") == F.lit(top_level))
-    out = cand.withColumn("_upto", F.sum("weight").over(order))
-    out = out.withColumn("_near", F.sum(F.when(inside, F.col("weight")).otherwise(F.lit(0))).over(whole))
-    out = out.withColumn("_bound", F.min(F.when(F.col("_upto") >= F.lit(k), F.col("sq_distance"))).over(whole))
-    return out.withColumn("_before", F.col("_upto") - F.col("weight"))
-
-
-def _answers(ranked: DataFrame, k: int, keys: list[str]) -> DataFrame:
-    return ranked.where((F.col("_near") >= F.lit(k)) & (F.col("_before") < F.lit(k))).select(
-        *keys,
-        *QUERY,
+    order = (
+        Window.partitionBy(*qkey)
+        .orderBy(F.col("sq_distance").asc(), F.col("ITEM_ID").asc(), *[F.col(f).asc() for f in FEATURES])
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    ranked = cand.withColumn("_before", F.sum("weight").over(order) - F.col("weight"))
+    return ranked.where(F.col("_before") < F.lit(k)).select(
+        *qkey,
         "ITEM_ID",
         "sq_distance",
         (F.col("_before") + 1).cast("bigint").alias("first_rank"),
@@ -133,6 +125,10 @@ def _answers(ranked: DataFrame, k: int, keys: list[str]) -> DataFrame:
     )
 
 
+def _within(level: int):
+    return F.col("sq_distance") <= F.lit(4**level)
+
+
 def _level_for(bound, top_level: int):
     """Smallest level L with 4^L >= bound (so width 2^L reaches the bound), capped at the top."""
     guess = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(bound, F.lit(1)).cast("double")) / 2).cast("int"))
@@ -150,6 +146,12 @@ def knn_points(
     of the point's first copy) and slots (how many consecutive ranks it fills).
     Queries whose key has fewer than ``k`` index points are not answered; callers
     that need a hard failure call ``check_index_size`` first.
+
+    Round one needs no sort to decide: one aggregate per query gives the weight within
+    distance 2^L, the total weight and the farthest candidate. Accepted queries rank
+    only their candidates within 2^L. For the others, the farthest candidate bounds
+    the k-th distance whenever the candidates weigh at least k (any k of them are at
+    most that far), and round two uses the level that bound calls for.
     """
     keys = keys or []
     spark = index.sparkSession
@@ -165,23 +167,33 @@ def knn_points(
     start = min(first_level, top_level)
     qkey = [*keys, *QUERY]
 
-    first = _ranked(_candidates(index, pending.withColumn("_level", F.lit(start)), [start], keys), k, keys, top_level)
-    first = first.checkpoint(eager=True)
-    done = _answers(first, k, keys)
+    cand = _candidates(index, pending.withColumn("_level", F.lit(start)), [start], keys)
+    inside = _within(start) | F.lit(start == top_level)
+    summary = cand.groupBy(*qkey).agg(
+        F.sum(F.when(inside, F.col("weight")).otherwise(F.lit(0))).alias("_near"),
+        F.sum("weight").alias("_total"),
+        F.max("sq_distance").alias("_far"),
+    ).checkpoint(eager=True)
+    accepted = summary.where(F.col("_near") >= F.lit(k)).select(*qkey)
+    done = _rank(cand.where(inside).join(accepted, on=qkey, how="left_semi"), k, keys).checkpoint(eager=True)
     if start == top_level:
         return done
-    # Remaining queries, each with the level its candidate bound calls for.
-    bounds = first.where(F.col("_near") < F.lit(k)).groupBy(*qkey).agg(F.min("_bound").alias("_bound"))
-    unseen = pending.join(first.select(*qkey).distinct(), on=qkey, how="left_anti").withColumn(
+    # Remaining queries, each with the level its bound calls for (the top level without one).
+    bounded = summary.where(F.col("_near") < F.lit(k)).select(
+        *qkey, F.when(F.col("_total") >= F.lit(k), F.col("_far")).alias("_bound")
+    )
+    unseen = pending.join(summary.select(*qkey), on=qkey, how="left_anti").withColumn(
         "_bound", F.lit(None).cast("bigint")
     )
-    rest = bounds.unionByName(unseen).select(*qkey, _level_for(F.col("_bound"), top_level).alias("_level"))
+    rest = bounded.unionByName(unseen).select(*qkey, _level_for(F.col("_bound"), top_level).alias("_level"))
     rest = rest.checkpoint(eager=True)
     levels = sorted(r["_level"] for r in rest.select("_level").distinct().collect())
     if not levels:
         return done
-    second = _answers(_ranked(_candidates(index, rest, levels, keys), k, keys, top_level), k, keys)
-    return done.unionByName(second.checkpoint(eager=True))
+    cand2 = _candidates(index, rest, levels, keys)
+    radius = F.pow(F.lit(4.0), F.col("_level"))
+    cand2 = cand2.where((F.col("sq_distance") <= radius) | (F.col("_level") == F.lit(top_level)))
+    return done.unionByName(_rank(cand2, k, keys).checkpoint(eager=True))
 
 
 def _compact_schema(index: DataFrame, vectors: DataFrame, keys: list[str]) -> str:
