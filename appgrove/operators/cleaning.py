@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from appgrove.config import SENTINEL
 from appgrove.functions.dates import epoch_seconds_to_ntz, epoch_text_to_ntz
 from appgrove.functions.verticals import split_tags
+from appgrove.operators.skew import salted_join
 
 INTERACTION_COLUMNS = ["USER_ID", "ITEM_ID", "SOURCE_FILE", "INGESTED_AT"]
 
@@ -67,9 +68,10 @@ def interactions_with_users(clean: DataFrame, user_tags: DataFrame) -> DataFrame
     """Every clean interaction with its user's sign-up date, once per tag of the user.
 
     A left equi-join: repeated user rows and tags multiply rows, unmatched rows stay
-    once with nulls, and null ids never match.
+    once with nulls, and null ids never match. A very active user's rows are spread
+    over many tasks (see ``skew.salted_join``).
     """
-    return clean.join(user_tags, on="USER_ID", how="left").select(
+    return salted_join(clean, user_tags, "USER_ID", how="left").select(
         *INTERACTION_COLUMNS, "user_created_date", "VERTICALS"
     )
 
@@ -82,7 +84,7 @@ def segment_interactions(clean: DataFrame, user_tags: DataFrame, vertical: str)
     row with no user or another vertical could never pass the filter.
     """
     tagged = user_tags.where(F.col("VERTICALS") == F.lit(vertical))
-    return clean.join(tagged, on="USER_ID", how="inner").select(
+    return salted_join(clean, tagged, "USER_ID", how="inner").select(
         *INTERACTION_COLUMNS, "user_created_date", "VERTICALS"
     )
 

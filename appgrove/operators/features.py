@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from appgrove.config import RecommenderConfig
 from appgrove.functions.dates import months_since
+from appgrove.operators.skew import salted_join
 
 FEATURES = ["PRODUCT_CATEGORY_mapping", "months_apps", "months_linker"]
 FEATURE_COLUMNS = [
@@ -51,8 +52,13 @@ def segment_user_breadth(segment: DataFrame, keys: list[str] | None = None) -> D
 
 
 def attach_user_breadth(segment: DataFrame, breadth: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Every segment row with its user's breadth (null when the user has none)."""
+    """Every segment row with its user's breadth (null when the user has none).
+
+    Without vertical keys the rows of a very active user are spread over many tasks.
+    """
     keys = keys or []
+    if not keys:
+        return salted_join(segment, breadth, "USER_ID", how="left")
     return segment.join(breadth, on=[*keys, "USER_ID"], how="left")
 
 

@@ -23,8 +23,15 @@ def dense_positions(
     that positions are the same on every run and for any input partitioning.
     """
     group_by = group_by or []
-    keys = [F.col(g).asc_nulls_first() for g in group_by] + order_by
-    sorted_df = df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id())
+    # A per-row tiebreak lets range partitioning split a large group of identical rows;
+    # identical rows are interchangeable, so the positions they take do not matter.
+    keys = [F.col(g).asc_nulls_first() for g in group_by] + order_by + [F.col("_tie").asc()]
+    sorted_df = (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*keys)
+        .drop("_tie")
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
     sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )

@@ -31,6 +31,7 @@ from appgrove.operators import features as FT
 from appgrove.operators import neighbours as NB
 from appgrove.operators.ordering import dense_positions
 from appgrove.operators.recommender import RecommenderModel
+from appgrove.operators.skew import salted_join
 from appgrove.session import dataset_root
 from appgrove.sources.storage import TableStore
 from appgrove.sources.tables import RawTables
@@ -72,11 +73,16 @@ class FeaturePipeline:
     # Row-level steps: every segment row, repeats kept.
 
     def segment(self) -> DataFrame:
-        return self.clean_interactions.join(self.tags(), on="USER_ID", how="inner")
+        return salted_join(self.clean_interactions, self.tags(), "USER_ID", how="inner")
 
     def with_breadth(self) -> DataFrame:
         seg = self.segment()
-        return FT.attach_user_breadth(seg, FT.segment_user_breadth(seg, KEYS), KEYS)
+        breadth = FT.segment_user_breadth(seg, KEYS)
+        if self.per_vertical:
+            return FT.attach_user_breadth(seg, breadth, KEYS)
+        return FT.attach_user_breadth(seg.drop(*KEYS), breadth.drop(*KEYS)).withColumn(
+            "VERTICALS", F.lit(self.cfg.vertical)
+        )
 
     def with_items(self) -> DataFrame:
         return FT.attach_item_attributes(self.with_breadth(), self.apps_dated)
