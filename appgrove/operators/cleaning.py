@@ -94,8 +94,8 @@ def lookup_users(clean: DataFrame, user_ids: DataFrame) -> DataFrame:
 
     A left-semi join never repeats a row however often its user is named.
     """
-    ids = user_ids.select("USER_ID").where(F.col("USER_ID").isNotNull() & (F.col("USER_ID") != ""))
-    return clean.join(ids, on="USER_ID", how="left_semi")
+    ids = user_ids.select("USER_ID").where(F.col("USER_ID").isNotNull() & (F.col("USER_ID") != "")).distinct()
+    return salted_join(clean, ids, "USER_ID", how="left_semi")
 
 
 def user_distinct_history(history: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from appgrove.operators.features import FEATURES
+from appgrove.operators.skew import salted_join
 
 QUERY = ["q_" + f for f in FEATURES]
 
@@ -233,10 +234,10 @@ def top_items(compact: DataFrame, n: int | None, keys: list[str] | None = None)
 def attach_queries(queries: DataFrame, per_vector: DataFrame, id_cols: list[str], keys: list[str] | None = None) -> DataFrame:
     """Join per-vector answers back to the queries (users or requests) holding each vector.
 
-    Many users share a vector; Spark broadcasts the answers when their measured size is
-    small and otherwise uses a shuffle join, which adaptive execution splits if one
-    vector is shared by a very large number of users.
+    Many users can share one vector; the rows of a vector held by a large share of
+    the queries are spread over several tasks (``skew.salted_join``). Spark
+    broadcasts the answers instead when their measured size is small.
     """
     keys = keys or []
     q = queries.select(*keys, *id_cols, *[F.col(f).alias(c) for f, c in zip(FEATURES, QUERY)])
-    return q.join(per_vector, on=[*keys, *QUERY], how="inner")
+    return salted_join(q, per_vector, [*keys, *QUERY], how="inner")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from appgrove.operators.features import FEATURES
 from appgrove.operators.recommender import RecommenderModel
+from appgrove.operators.skew import salted_join
 
 
 def rejection_reason(features=None, top_n=None):
@@ -46,7 +47,7 @@ def resolve_vectors(valid: DataFrame, seeds: DataFrame, default_n: int) -> DataF
     features and is therefore not answered.
     """
     seed_cols = seeds.select("USER_ID", *[F.col(f).alias(f"s_{f}") for f in FEATURES])
-    joined = valid.join(seed_cols, on="USER_ID", how="left")
+    joined = salted_join(valid, seed_cols, "USER_ID", how="left")
     sent = [F.element_at("features", i + 1) for i in range(len(FEATURES))]
     feats = [
         F.when(F.col("features").isNotNull(), s).otherwise(F.col(f"s_{f}")).alias(f) for s, f in zip(sent, FEATURES)

@@ -1,10 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A shuffle join sends every row of a key to one task. ``salted_join`` first finds the
-keys that hold more than ``share`` of the large side (one aggregate over the key
-column, combined map-side), then spreads each such key's rows over ``salts`` buckets
-and repeats only that key's rows of the small side once per bucket. Other keys join
-as usual. The result is the same multiset of rows as the plain join.
+keys that hold more than ``share`` of the large side (one aggregate over a hash of the
+key columns, combined map-side), then spreads each such key's rows over ``salts``
+buckets and repeats only that key's rows of the small side once per bucket. Other
+keys join as usual. The join itself still compares the real key columns, so the
+result is the same multiset of rows as the plain join for inner, left, left-semi and
+left-anti joins.
 """
 
 from __future__ import annotations
@@ -12,31 +14,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_HASH = "_key_hash"
 
-def hot_keys(df: DataFrame, key: str, share: float) -> list:
-    """Non-null values of ``key`` holding more than ``share`` of the rows (at most 1/share of them)."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+
+def _key_hash(keys: list[str]):
+    return F.xxhash64(*[F.col(k) for k in keys])
+
+
+def hot_keys(df: DataFrame, keys: str | list[str], share: float) -> list[int]:
+    """Hashes of the non-null key combinations holding more than ``share`` of the rows.
+
+    At most 1/share combinations can qualify, so the list is small by construction.
+    """
+    keys = [keys] if isinstance(keys, str) else keys
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    hashed = df.where(present).select(_key_hash(keys).alias(_HASH))
+    stats = hashed.groupBy(_HASH).agg(F.count(F.lit(1)).alias("_n"))
     total = df.agg(F.count(F.lit(1)).alias("t")).first()["t"]
     if not total:
         return []
     limit = int(1 / share) + 1
-    rows = counts.where(F.col("_n") > F.lit(share * total)).orderBy(F.col("_n").desc()).limit(limit).collect()
-    return [r[key] for r in rows]
+    rows = stats.where(F.col("_n") > F.lit(share * total)).orderBy(F.col("_n").desc()).limit(limit).collect()
+    return [r[_HASH] for r in rows]
 
 
 def salted_join(
-    big: DataFrame, small: DataFrame, key: str, how: str = "inner", share: float = 0.01, salts: int = 64
+    big: DataFrame,
+    small: DataFrame,
+    keys: str | list[str],
+    how: str = "inner",
+    share: float = 0.01,
+    salts: int = 64,
 ) -> DataFrame:
-    """``big.join(small, key, how)`` with the rows of hot keys spread over ``salts`` tasks.
+    """``big.join(small, keys, how)`` with the rows of hot keys spread over ``salts`` tasks.
 
-    ``how`` is "inner" or "left" (rows of ``big`` are kept). Null keys never match.
+    ``how`` is "inner", "left", "left_semi" or "left_anti": the joins that keep or drop
+    rows of ``big``. Null keys never match.
     """
-    hot = hot_keys(big, key, share)
+    keys = [keys] if isinstance(keys, str) else keys
+    hot = hot_keys(big, keys, share)
     if not hot:
-        return big.join(small, on=key, how=how)
-    is_hot = F.col(key).isin(hot)
-    spread = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id()), F.lit(salts))).otherwise(F.lit(0))
-    salted_big = big.withColumn("_salt", spread)
+        return big.join(small, on=keys, how=how)
+    is_hot = _key_hash(keys).isin(hot)
+    # The row id spreads even identical rows of a hot key over the buckets.
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id()), F.lit(salts))
+    salted_big = big.withColumn("_salt", F.when(is_hot, spread).otherwise(F.lit(0)))
     repeats = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
     salted_small = small.withColumn("_salt", F.explode(repeats))
-    return salted_big.join(salted_small, on=[key, "_salt"], how=how).drop("_salt")
+    return salted_big.join(salted_small, on=[*keys, "_salt"], how=how).drop("_salt")
