@@ -30,11 +30,13 @@ def hot_keys(df: DataFrame, keys: str | list[str], share: float) -> list[int]:
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    hashed = df.where(present).select(_key_hash(keys).alias(_HASH))
-    stats = hashed.groupBy(_HASH).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)).alias("t")).first()["t"]
+    hashed = df.select(F.when(present, _key_hash(keys)).alias(_HASH))
+    # One scan of the key columns: rows per key (nulls as one group), kept for two small reads.
+    stats = hashed.groupBy(_HASH).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    total = stats.agg(F.sum("_n").alias("t")).first()["t"]
     if not total:
         return []
+    stats = stats.where(F.col(_HASH).isNotNull())
     limit = int(1 / share) + 1
     rows = stats.where(F.col("_n") > F.lit(share * total)).orderBy(F.col("_n").desc()).limit(limit).collect()
     return [r[_HASH] for r in rows]
