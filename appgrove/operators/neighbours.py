@@ -78,16 +78,12 @@ def _sq_distance():
 
 
 def _span(index: DataFrame, vectors: DataFrame) -> int:
-    """Largest extent of any feature over index points and query vectors (two small aggregates)."""
-    lo_hi = index.agg(*[F.min(f) for f in FEATURES], *[F.max(f) for f in FEATURES]).first()
-    q_lo_hi = vectors.agg(*[F.min(q) for q in QUERY], *[F.max(q) for q in QUERY]).first()
-    m = len(FEATURES)
-    span = 0
-    for i in range(m):
-        lo = min(lo_hi[i], q_lo_hi[i])
-        hi = max(lo_hi[m + i], q_lo_hi[m + i])
-        span = max(span, hi - lo)
-    return int(span)
+    """Largest extent of any feature over index points and query vectors (one small job)."""
+    points = index.select(*[F.col(f).alias(f) for f in FEATURES])
+    queries = vectors.select(*[F.col(q).alias(f) for f, q in zip(FEATURES, QUERY)])
+    both = points.unionByName(queries)
+    row = both.agg(*[(F.max(f) - F.min(f)).alias(f) for f in FEATURES]).first()
+    return int(max((row[f] or 0) for f in FEATURES))
 
 
 def _candidates(index: DataFrame, queries: DataFrame, levels: list[int], keys: list[str]) -> DataFrame:
@@ -155,15 +151,12 @@ def knn_points(
     most that far), and round two uses the level that bound calls for.
     """
     keys = keys or []
-    spark = index.sparkSession
     if keys:
         sizes = index_sizes(index, keys).where(F.col("points") >= F.lit(k)).select(*keys)
         vectors = vectors.join(sizes, on=keys, how="left_semi")
         index = index.join(sizes, on=keys, how="left_semi")
     index = index.checkpoint(eager=True)
     pending = vectors.checkpoint(eager=True)
-    if pending.isEmpty():
-        return spark.createDataFrame([], _compact_schema(index, vectors, keys))
     top_level = max(0, math.ceil(math.log2(_span(index, pending) + 1)))
     start = min(first_level, top_level)
     qkey = [*keys, *QUERY]
@@ -197,13 +190,6 @@ def knn_points(
     return done.unionByName(_rank(cand2, k, keys).checkpoint(eager=True))
 
 
-def _compact_schema(index: DataFrame, vectors: DataFrame, keys: list[str]) -> str:
-    key_types = ", ".join(f"`{k}` {index.schema[k].dataType.simpleString()}" for k in keys)
-    q = ", ".join(f"{c} bigint" for c in QUERY)
-    head = f"{key_types}, " if key_types else ""
-    return f"{head}{q}, ITEM_ID string, sq_distance bigint, first_rank bigint, slots bigint"
-
-
 def neighbour_rows(compact: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Expand compact neighbours to one row per neighbour rank 1..k."""
     keys = keys or []

@@ -24,10 +24,17 @@ class TableNotFoundError(LookupError):
 
 
 class TableStore:
+    """Versioned tables under one folder.
+
+    The commit log is read once per store object and then kept up to date with this
+    object's own writes; ``refresh`` re-reads it to see commits made elsewhere.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = f"{self.root}/_commits"
+        self._latest: dict[tuple[str, str], Row] | None = None
 
     def write(self, name: str, df: DataFrame, tag: str = "", partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``name`` and commit it. Returns the version path."""
@@ -37,27 +44,42 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        record = self.spark.createDataFrame(
-            [Row(name=name, version=version, path=path, tag=tag, committed_at=time.time_ns())], _COMMIT_SCHEMA
-        )
+        commit = Row(name=name, version=version, path=path, tag=tag, committed_at=time.time_ns())
+        record = self.spark.createDataFrame([commit], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits)
+        if self._latest is not None:
+            self._remember(commit)
         return path
 
-    def _log(self) -> DataFrame | None:
+    def _remember(self, commit: Row) -> None:
+        for key in ((commit["name"], commit["tag"]), (commit["name"], None)):
+            known = self._latest.get(key)
+            if known is None or (commit["committed_at"], commit["version"]) > (known["committed_at"], known["version"]):
+                self._latest[key] = commit
+
+    def refresh(self) -> None:
+        """Re-read the commit log."""
+        self._latest = {}
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
         except AnalysisException:
-            return None
+            return
+        newest = log.groupBy("name", "tag").agg(F.max(F.struct("committed_at", "version", "path")).alias("c"))
+        for r in newest.select("name", "tag", "c.committed_at", "c.version", "c.path").collect():
+            self._remember(Row(name=r["name"], version=r["version"], path=r["path"], tag=r["tag"], committed_at=r["committed_at"]))
 
     def latest(self, name: str, tag: str | None = None) -> Row | None:
         """The newest commit of ``name`` (with ``tag``, if given), or None."""
-        log = self._log()
-        if log is None:
+        if self._latest is None:
+            self.refresh()
+        return self._latest.get((name, tag))
+
+    def _log(self) -> DataFrame | None:
+        """The whole commit log, for inspection."""
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
+        except AnalysisException:
             return None
-        log = log.where(F.col("name") == name)
-        if tag is not None:
-            log = log.where(F.col("tag") == tag)
-        return log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
 
     def has(self, name: str, tag: str | None = None) -> bool:
         return self.latest(name, tag) is not None
