@@ -226,3 +226,54 @@ SELECT q0 AS PRODUCT_CATEGORY_mapping, q1 AS months_apps, q2 AS months_linker, r
 ) WHERE rank <= 6
 """)
 EVALUATION_SAMPLE_SQL = _with("SELECT * FROM first_cases")
+PER_VERTICAL_RECOMMENDATIONS_SQL = _with("""
+, pv_tags AS (SELECT * FROM user_tags WHERE VERTICALS IS NOT NULL AND VERTICALS <> ''),
+pv_segment AS (
+  SELECT i.USER_ID, i.ITEM_ID, i.SOURCE_FILE, i.INGESTED_AT, t.user_created_date, t.VERTICALS
+  FROM clean_interactions i JOIN pv_tags t ON i.USER_ID = t.USER_ID
+),
+pv_breadth AS (
+  SELECT VERTICALS, USER_ID, COUNT(DISTINCT ITEM_ID) AS count_per_user_app
+  FROM pv_segment WHERE ITEM_ID IS NOT NULL GROUP BY VERTICALS, USER_ID
+),
+pv_rows AS (
+  SELECT s.*, b.count_per_user_app, a.PRODUCT_CATEGORY, a.TIMESTAMP, a.app_created_date,
+    (12 * (2022 - year(a.app_created_date)) + 11 - month(a.app_created_date))::BIGINT AS months_apps,
+    (12 * (2022 - year(s.user_created_date)) + 11 - month(s.user_created_date))::BIGINT AS months_linker
+  FROM pv_segment s
+  LEFT JOIN pv_breadth b ON s.VERTICALS = b.VERTICALS AND s.USER_ID = b.USER_ID
+  LEFT JOIN apps_dated a ON s.ITEM_ID = a.ITEM_ID
+),
+pv_codes AS (
+  SELECT VERTICALS, PRODUCT_CATEGORY, (dense_rank() OVER (PARTITION BY VERTICALS ORDER BY PRODUCT_CATEGORY) - 1)::BIGINT AS code
+  FROM (SELECT DISTINCT VERTICALS, PRODUCT_CATEGORY FROM pv_rows WHERE PRODUCT_CATEGORY IS NOT NULL)
+),
+pv_features AS (
+  SELECT DISTINCT r.*, COALESCE(c.code, -1)::BIGINT AS PRODUCT_CATEGORY_mapping
+  FROM pv_rows r LEFT JOIN pv_codes c ON r.VERTICALS = c.VERTICALS AND r.PRODUCT_CATEGORY = c.PRODUCT_CATEGORY
+),
+pv_points AS (
+  SELECT VERTICALS, ITEM_ID, PRODUCT_CATEGORY_mapping AS p0, months_apps AS p1, months_linker AS p2 FROM pv_features
+  WHERE count_per_user_app > 8 AND PRODUCT_CATEGORY_mapping IS NOT NULL AND months_apps IS NOT NULL AND months_linker IS NOT NULL
+),
+pv_big_enough AS (SELECT VERTICALS FROM pv_points GROUP BY VERTICALS HAVING COUNT(*) >= 25),
+pv_seeds AS (
+  SELECT VERTICALS, USER_ID, PRODUCT_CATEGORY_mapping, months_apps, months_linker FROM pv_features
+  QUALIFY row_number() OVER (PARTITION BY VERTICALS, USER_ID ORDER BY app_created_date ASC NULLS LAST, ITEM_ID ASC NULLS LAST,
+          months_linker ASC NULLS LAST, PRODUCT_CATEGORY_mapping ASC NULLS LAST, months_apps ASC NULLS LAST) = 1
+),
+pv_knn AS (
+  SELECT s.VERTICALS, s.USER_ID, p.ITEM_ID,
+    row_number() OVER (PARTITION BY s.VERTICALS, s.USER_ID ORDER BY
+      ((p.p0 - s.PRODUCT_CATEGORY_mapping) ** 2 + (p.p1 - s.months_apps) ** 2 + (p.p2 - s.months_linker) ** 2), p.ITEM_ID) AS neighbour_rank
+  FROM pv_seeds s JOIN pv_points p ON s.VERTICALS = p.VERTICALS
+  WHERE s.VERTICALS IN (SELECT VERTICALS FROM pv_big_enough)
+    AND s.PRODUCT_CATEGORY_mapping IS NOT NULL AND s.months_apps IS NOT NULL AND s.months_linker IS NOT NULL
+  QUALIFY neighbour_rank <= 25
+)
+SELECT VERTICALS, USER_ID, rank, ITEM_ID FROM (
+  SELECT VERTICALS, USER_ID, ITEM_ID,
+         row_number() OVER (PARTITION BY VERTICALS, USER_ID ORDER BY MIN(neighbour_rank))::BIGINT AS rank
+  FROM pv_knn GROUP BY VERTICALS, USER_ID, ITEM_ID
+) WHERE rank <= 6
+""")

@@ -81,6 +81,7 @@ CASES = [
     (X.scan_users, XS.SCAN_USERS_SQL),
     (X.scan_items, XS.SCAN_ITEMS_SQL),
     (T.evaluation_sample, TS.EVALUATION_SAMPLE_SQL),
+    (R.per_vertical_recommendations, TS.PER_VERTICAL_RECOMMENDATIONS_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
