@@ -152,9 +152,16 @@ def stage_tag(raw: RawTables, cfg: RecommenderConfig) -> str:
 class TrainingJob:
     """The three stages over one data set, storing into the data set's table store."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, cfg: RecommenderConfig = DEFAULT, store: TableStore | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        cfg: RecommenderConfig = DEFAULT,
+        store: TableStore | None = None,
+        raw: RawTables | None = None,
+    ):
         self.spark = spark
-        self.raw = RawTables(spark, tables_dir)
+        self.raw = raw or RawTables(spark, tables_dir)
         self.cfg = cfg
         self.store = store or TableStore(spark, dataset_root(spark, tables_dir))
         self.tag = stage_tag(self.raw, cfg)

@@ -123,12 +123,15 @@ def read_csv_export(spark: SparkSession, path: str, spec: TableSpec, null_value:
     shard's: Spark checks each file against the given schema (``enforceSchema`` off),
     so a shard with reordered columns is an error instead of silently swapped values;
     read such shards apart and combine them with ``union_shards``. Quotes escape by
-    doubling, so a quoted backslash survives as written. Text is cast to the declared
+    doubling, so a quoted backslash survives as written, and spaces around values are
+    kept (``'VIDEO '`` is not ``'VIDEO'``). Text is cast to the declared
     types afterwards; extra columns are kept as text.
     """
     base = (
         spark.read.option("header", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("pathGlobFilter", "*.csv")
         .option("mode", "FAILFAST")
     )
@@ -149,16 +152,27 @@ def union_shards(frames: list[DataFrame]) -> DataFrame:
 
 
 class RawTables:
-    """The raw inputs of one data set, loaded lazily by name (each once per instance)."""
+    """The raw inputs of one data set, loaded lazily by name (each once per instance).
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``fmt="parquet"`` reads ``<tables_dir>/<name>.parquet``; ``fmt="csv"`` reads the
+    export folders ``<tables_dir>/<name>/`` of CSV shards with a header row.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet"):
+        if fmt not in ("parquet", "csv"):
+            raise ValueError(f"unknown table format {fmt!r}")
         self.spark = spark
         self.tables_dir = tables_dir
+        self.fmt = fmt
         self._loaded: dict[str, DataFrame] = {}
 
     def load(self, name: str) -> DataFrame:
         if name not in self._loaded:
-            self._loaded[name] = read_table(self.spark, table_path(self.tables_dir, name), SPECS[name])
+            if self.fmt == "csv":
+                df = read_csv_export(self.spark, os.path.join(self.tables_dir, name), SPECS[name])
+            else:
+                df = read_table(self.spark, table_path(self.tables_dir, name), SPECS[name])
+            self._loaded[name] = df
         return self._loaded[name]
 
     @property

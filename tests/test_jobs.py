@@ -127,3 +127,17 @@ def test_request_stream_answers_each_request_once(spark, data_root, scratch_stor
     S.start_serve_requests(spark, landing, paths, model).awaitTermination()
     want = answer_requests(requests, model)[0]
     assert rows_of_spark(S.read_served_answers(spark, paths)) == rows_of_spark(want)
+
+
+def test_training_from_csv_exports_equals_parquet(spark, data_root, scratch_store):
+    """The same tables landed as folders of CSV shards give the same feature table."""
+    tables = _smallest(data_root)
+    exports = tempfile.mkdtemp(prefix="appgrove-csv-")
+    for name in ("interactions", "users", "apps"):
+        df = RawTables(spark, tables).load(name)
+        writer = df.repartition(3).write.option("header", "true").option("escape", '"')
+        writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        writer.csv(os.path.join(exports, name))
+    from_csv = T.TrainingJob(spark, exports, store=scratch_store, raw=RawTables(spark, exports, fmt="csv")).prepare()
+    from_parquet = T.FeaturePipeline(RawTables(spark, tables)).features().drop("VERTICALS")
+    assert rows_of_spark(from_csv.select(*from_parquet.columns)) == rows_of_spark(from_parquet)
