@@ -163,8 +163,14 @@ def knn_points(
 
     cand = _candidates(index, pending.withColumn("_level", F.lit(start)), [start], keys)
     inside = _within(start) | F.lit(start == top_level)
+    wider = [lv for lv in range(start + 1, start + 4) if lv < top_level]
+
+    def weight_within(level: int):
+        return F.sum(F.when(_within(level), F.col("weight")).otherwise(F.lit(0))).alias(f"_w{level}")
+
     summary = cand.groupBy(*qkey).agg(
         F.sum(F.when(inside, F.col("weight")).otherwise(F.lit(0))).alias("_near"),
+        *[weight_within(lv) for lv in wider],
         F.sum("weight").alias("_total"),
         F.max("sq_distance").alias("_far"),
     ).checkpoint(eager=True)
@@ -172,10 +178,14 @@ def knn_points(
     done = _rank(cand.where(inside).join(accepted, on=qkey, how="left_semi"), k, keys).checkpoint(eager=True)
     if start == top_level:
         return done
-    # Remaining queries, each with the level its bound calls for (the top level without one).
-    bounded = summary.where(F.col("_near") < F.lit(k)).select(
-        *qkey, F.when(F.col("_total") >= F.lit(k), F.col("_far")).alias("_bound")
-    )
+    # Remaining queries, each with the level its bound calls for (the top level without
+    # one). Candidates are a subset of the index, so k of their weight within 2^L
+    # proves the k-th distance is at most 2^L; failing that, the farthest candidate
+    # bounds it when the candidates weigh at least k.
+    bound = F.when(F.col("_total") >= F.lit(k), F.col("_far"))
+    for lv in reversed(wider):
+        bound = F.when(F.col(f"_w{lv}") >= F.lit(k), F.lit(4**lv)).otherwise(bound)
+    bounded = summary.where(F.col("_near") < F.lit(k)).select(*qkey, bound.cast("bigint").alias("_bound"))
     unseen = pending.join(summary.select(*qkey), on=qkey, how="left_anti").withColumn(
         "_bound", F.lit(None).cast("bigint")
     )
