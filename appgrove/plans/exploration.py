@@ -267,15 +267,37 @@ def approx_breadth_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exploration's headline figures as one row."""
+    """The exploration's headline figures as one row.
+
+    The interaction log is scanned once, into row counts per (USER_ID, ITEM_ID) pair
+    (null marker included), which is materialized and far smaller than the log; every
+    figure that needs interactions is derived from it.
+    """
     x = Exploration(spark, tables_dir)
-    clean = x.clean_interactions
-    joined = x.interactions_with_users
-    bws = x.breadth_with_signup
-    cohorts = E.signup_cohorts(bws, x.cfg)
-    medians = E.item_median_usage(E.user_item_counts(clean))
-    breadth = E.user_breadth(clean)
-    q = {0.95: "breadth_p95", 0.7: "breadth_p70", 0.5: "breadth_p50"}
+    cfg = x.cfg
+    raw_pairs = (
+        x.raw.interactions.groupBy("USER_ID", "ITEM_ID").agg(F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    )
+    clean_pairs = C.clean_interactions(raw_pairs, cfg.sentinel)
+    known = clean_pairs.where(F.col("USER_ID").isNotNull() & F.col("ITEM_ID").isNotNull())
+    tags = x.user_tags
+    tagged_items = known.select("USER_ID", "ITEM_ID").join(
+        tags.where(F.col("VERTICALS").isNotNull()).select("USER_ID", "VERTICALS").distinct(), on="USER_ID", how="inner"
+    )
+    segment_breadth = (
+        tagged_items.where(F.col("VERTICALS") == F.lit(cfg.vertical))
+        .groupBy("USER_ID")
+        .agg(F.count(F.lit(1)).alias("count_per_user_app"))
+    )
+    bws = E.breadth_with_signup(segment_breadth, x.clean_users)
+    cohorts = E.signup_cohorts(bws, cfg)
+    medians = known.groupBy("ITEM_ID").agg(F.median("rows").alias("median_usage"))
+    breadth = known.groupBy("USER_ID").agg(F.count(F.lit(1)).alias("breadth"))
+    vertical_breadth = tagged_items.select("VERTICALS", "ITEM_ID").distinct().groupBy("VERTICALS").agg(
+        F.count(F.lit(1)).alias("breadth")
+    )
+    active = clean_pairs.where(F.col("USER_ID").isNotNull()).select("USER_ID").distinct()
+    inactive = x.raw.users.select("USER_ID").distinct().join(active, on="USER_ID", how="left_anti")
 
     def one(df: DataFrame, expr) -> DataFrame:
         return df.agg(expr.alias("value"))
@@ -284,18 +306,18 @@ def engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         return one(cohorts.where(F.col("cohort") == label), F.percentile("count_per_user_app", 0.5))
 
     metrics = {
-        "distinct_used_items": one(E.distinct_used_items(x.raw.interactions), F.count(F.lit(1))),
+        "distinct_used_items": one(raw_pairs.select("ITEM_ID").distinct(), F.count(F.lit(1))),
         "catalogue_items": one(x.raw.apps.select("ITEM_ID").distinct(), F.count(F.lit(1))),
         "user_count": one(x.raw.users.select("USER_ID").distinct(), F.count(F.lit(1))),
-        "inactive_users": one(E.inactive_users(x.raw.users, clean), F.count(F.lit(1))),
+        "inactive_users": one(inactive, F.count(F.lit(1))),
         "median_item_usage": one(medians, F.percentile("median_usage", 0.5)),
         "median_breadth": one(breadth, F.percentile("breadth", 0.5)),
         "max_breadth": one(breadth, F.max("breadth")),
-        "median_vertical_breadth": one(E.vertical_breadth(joined), F.percentile("breadth", 0.5)),
+        "median_vertical_breadth": one(vertical_breadth, F.percentile("breadth", 0.5)),
         "cohort_before_2021": cohort("before_2021"),
         "cohort_after_2022": cohort("after_2022"),
     }
-    for qv, name in q.items():
+    for qv, name in {0.95: "breadth_p95", 0.7: "breadth_p70", 0.5: "breadth_p50"}.items():
         metrics[name] = one(bws, F.percentile("count_per_user_app", qv))
     types = {name: "double" for name in metrics}
     for name in ("distinct_used_items", "catalogue_items", "user_count", "inactive_users", "max_breadth"):
