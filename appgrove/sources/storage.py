@@ -1,22 +1,24 @@
-"""A store of versioned tables with an append-only commit log.
+"""A store of versioned tables with commit records.
 
 Every write goes to a new version folder; the table becomes visible only when a
-commit record naming that version is appended to the log. A job stopped half-way
-therefore never exposes partial output, a rerun simply writes a new version, and the
-store never deletes anything (old versions can be expired by the usual retention
-housekeeping of the shared folder).
+commit record naming that version is written, atomically (a temporary file renamed
+into place), under ``_commits/<table>/<tag>/<version>.json``. Versions start with the
+write time, so the newest commit is the greatest file name: a lookup lists one small
+folder and reads one record. A job stopped half-way therefore never exposes partial
+output, a rerun simply writes a new version, and the store never deletes anything
+(old versions can be expired by the usual retention housekeeping of the shared folder).
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "name string, version string, path string, tag string, committed_at bigint"
+_NO_TAG = "_untagged"
 
 
 class TableNotFoundError(LookupError):
@@ -24,17 +26,46 @@ class TableNotFoundError(LookupError):
 
 
 class TableStore:
-    """Versioned tables under one folder.
-
-    The commit log is read once per store object and then kept up to date with this
-    object's own writes; ``refresh`` re-reads it to see commits made elsewhere.
-    """
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = f"{self.root}/_commits"
-        self._latest: dict[tuple[str, str], Row] | None = None
+        jvm = spark._jvm
+        self._jvm = jvm
+        self._conf = spark._jsc.hadoopConfiguration()
+
+    # file system helpers (Hadoop FileSystem through the session's JVM)
+
+    def _path(self, path: str):
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self._conf), p
+
+    def _list(self, folder: str) -> list[str]:
+        fs, p = self._path(folder)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p)]
+
+    def _read_text(self, path: str) -> str:
+        fs, p = self._path(path)
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _write_text_atomically(self, folder: str, name: str, text: str) -> None:
+        fs, final = self._path(f"{folder}/{name}")
+        _, temp = self._path(f"{folder}/.{name}.{uuid.uuid4().hex[:8]}.tmp")
+        out = fs.create(temp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(temp, final):
+            raise OSError(f"could not commit {folder}/{name}")
+
+    # the store
 
     def write(self, name: str, df: DataFrame, tag: str = "", partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``name`` and commit it. Returns the version path."""
@@ -44,42 +75,38 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        commit = Row(name=name, version=version, path=path, tag=tag, committed_at=time.time_ns())
-        record = self.spark.createDataFrame([commit], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits)
-        if self._latest is not None:
-            self._remember(commit)
+        record = {"name": name, "version": version, "path": path, "tag": tag, "committed_at": time.time_ns()}
+        self._write_text_atomically(f"{self._commits}/{name}/{tag or _NO_TAG}", f"{version}.json", json.dumps(record))
         return path
 
-    def _remember(self, commit: Row) -> None:
-        for key in ((commit["name"], commit["tag"]), (commit["name"], None)):
-            known = self._latest.get(key)
-            if known is None or (commit["committed_at"], commit["version"]) > (known["committed_at"], known["version"]):
-                self._latest[key] = commit
-
-    def refresh(self) -> None:
-        """Re-read the commit log."""
-        self._latest = {}
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
-        except AnalysisException:
-            return
-        newest = log.groupBy("name", "tag").agg(F.max(F.struct("committed_at", "version", "path")).alias("c"))
-        for r in newest.select("name", "tag", "c.committed_at", "c.version", "c.path").collect():
-            self._remember(Row(name=r["name"], version=r["version"], path=r["path"], tag=r["tag"], committed_at=r["committed_at"]))
+    def _versions(self, name: str, tag: str | None) -> list[tuple[str, str]]:
+        """(version, record path) of every commit of ``name`` (with ``tag``, if given)."""
+        base = f"{self._commits}/{name}"
+        tags = [tag or _NO_TAG] if tag is not None else self._list(base)
+        out = []
+        for t in tags:
+            for f in self._list(f"{base}/{t}"):
+                if f.endswith(".json") and not f.startswith("."):
+                    out.append((f[: -len(".json")], f"{base}/{t}/{f}"))
+        return out
 
     def latest(self, name: str, tag: str | None = None) -> Row | None:
         """The newest commit of ``name`` (with ``tag``, if given), or None."""
-        if self._latest is None:
-            self.refresh()
-        return self._latest.get((name, tag))
+        versions = self._versions(name, tag)
+        if not versions:
+            return None
+        return Row(**json.loads(self._read_text(max(versions)[1])))
 
     def _log(self) -> DataFrame | None:
-        """The whole commit log, for inspection."""
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
-        except AnalysisException:
+        """Every commit record, for inspection."""
+        rows = [
+            Row(**json.loads(self._read_text(p))) for n in self._list(self._commits) for _, p in self._versions(n, None)
+        ]
+        if not rows:
             return None
+        return self.spark.createDataFrame(
+            [(r["name"], r["version"], r["path"], r["tag"], r["committed_at"]) for r in rows], _COMMIT_SCHEMA
+        )
 
     def has(self, name: str, tag: str | None = None) -> bool:
         return self.latest(name, tag) is not None
