@@ -61,3 +61,18 @@ def test_seeded_shuffle_numbers_every_tier_row_once(spark, data_root):
         assert rows == list(range(1, len(rows) + 1)), tier
     again = T.seeded_shuffle(spark, tables)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, shuffled.collect()), key=repr)
+
+
+def test_probe_row_is_the_seventeenth_third_tier_row_with_its_recommendations(spark, data_root):
+    tables = _tables(data_root, "sf0.001")
+    probe = T.probe_row(spark, tables).collect()
+    shuffled = T.seeded_shuffle(spark, tables).where((F.col("tier") == "third") & (F.col("position") == 17)).collect()
+    assert len(probe) == len(shuffled) == 1
+    row = probe[0]
+    assert tuple(row[c] for c in shuffled[0].asDict()) == tuple(shuffled[0])
+    model = T.TrainingJob(spark, tables).load_model()
+    features = ["PRODUCT_CATEGORY_mapping", "months_apps", "months_linker"]
+    query = spark.createDataFrame([tuple(row[f] for f in features)], ", ".join(f"{f} long" for f in features))
+    want = [r.ITEM_ID for r in model.recommend(query, features, 6).orderBy("rank").collect()]
+    assert (row.recommendations or []) == want
+    assert len(want) <= 6
