@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgrove.llm import line_templates, packing, quality, sentencepiece_codec, simhash, token_counts, toxicity, warc
+from appgrove.llm import embeddings, line_templates, packing, quality, repeats, sentencepiece_codec, simhash, token_counts, toxicity, warc
 from appgrove.llm.workers import share_package
 from appgrove.session import work_root
 
@@ -74,3 +74,13 @@ def template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines whose template recurs across documents."""
     cleaned = line_templates.without_recurring_lines(_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93."""
+    return embeddings.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is passages of 200 bytes that also occur elsewhere."""
+    return repeats.repeat_report(_table(spark, tables_dir, "documents"))
