@@ -99,6 +99,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ``length`` must be from 1 to ``capacity``. Other columns stay; rows may repeat.
     """
     work_root(pieces.sparkSession)
+    pieces = pieces.checkpoint()  # sorting reads its input twice
     placed = dense_positions(pieces, [F.col("length").desc()], name="_position").checkpoint()
     plan = plan_sequences({r["length"]: r["count"] for r in placed.groupBy("length").count().collect()}, capacity)
 
