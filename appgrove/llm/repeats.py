@@ -17,6 +17,7 @@ documents.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import lru_cache
 
 import numpy as np
@@ -124,6 +125,13 @@ def _key() -> dict[str, Column]:
     return {"id": F.coalesce(F.col("doc_id").cast("bigint"), least), "part": F.xxhash64(data), "data": data}
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder, compressed, and read back."""
+    path = f"{work_root(rows.sparkSession)}/repeats-{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def repeated_starts(documents: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """(id, part, first, last): ranges of starts whose ``length`` bytes also start elsewhere, or earlier."""
 
@@ -143,13 +151,13 @@ def repeated_starts(documents: DataFrame, length: int, keep_first: bool) -> Data
         fields = pa.StructArray.from_arrays([pa.array(hashes), pa.array(starts)], ["hash", "start"])
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(s) for s, _ in rows)]), pa.int32()), fields)
 
-    texts = documents.select(*(column.alias(name) for name, column in _key().items())).dropDuplicates(["id", "part"])
+    texts = documents.select(*(column.alias(name) for name, column in _key().items()))
     place = F.struct("id", "part", "first", "last")
     found = texts.select("id", "part", F.explode(blocks("data")).alias("b")).select("id", "part", "b.*")
     whole = found.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("earliest"))
     grams = whole.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("n")).where("n > 1")
     # One block of each kind is left, with how often it occurs; unique k-grams are gone.
-    kinds = whole.join(grams.select("gram", "kinds"), "gram").checkpoint()
+    kinds = _stored(whole.join(grams.select("gram", "kinds"), "gram"))
     copied = found.join(kinds.where("copies > 1").select("gram", "whole", "earliest"), ["gram", "whole"])
     if keep_first:
         copied = copied.where(place != F.col("earliest"))
@@ -161,7 +169,7 @@ def repeated_starts(documents: DataFrame, length: int, keep_first: bool) -> Data
     )
     near = texts.join(wanted, ["id", "part"])
     starts = near.select("id", "part", F.explode(suffixes("data", "blocks")).alias("s")).select("id", "part", "s.hash", "s.start")
-    starts = starts.checkpoint()
+    starts = _stored(starts)
     position = F.struct("id", "part", "start")
     groups = starts.groupBy("hash").agg(F.min(position).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = starts.join(groups, "hash")
@@ -219,7 +227,7 @@ def without_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
 
     Of passages of at least ``length`` bytes the first copy stays. Characters that a cut
     goes through are removed. A null text stays null. Rows that are equal in id and text
-    count as one document, and null ids come first.
+    keep the same, and null ids come first.
     """
 
     @F.arrow_udf("string")
