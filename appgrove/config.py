@@ -11,7 +11,7 @@ import datetime as dt
 from dataclasses import dataclass, field, replace
 
 # The exports write a missing value as this three-character text: two backslashes, then N.
-SENTINEL = chr(92) * 2 + "N"
+SENTINEL = r"\\N"
 
 # The fixed list the model is compared against, in this order.
 BASELINE_APPS = ("MOBILE_APP", "CLUBHOUSE", "VIDEO", "PRODUCT", "TWITTER", "HEADER")

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
 
 
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
@@ -22,10 +23,12 @@ def epoch_text_to_ntz(text: Column) -> Column:
     """Epoch seconds written as text to TIMESTAMP_NTZ.
 
     Only an optional minus sign followed by ASCII digits is a valid epoch; anything
-    else (null, empty, ``n/a``, ``1.6e9``, the export's null marker) gives null.
+    else (null, empty, ``n/a``, ``1.6e9``, the export's null marker) gives null, and so
+    does an epoch outside the years 1 to 9999.
     """
-    valid = F.coalesce(F.regexp_like(text, F.lit(r"^-?[0-9]+$")), F.lit(False))
-    return F.when(valid, epoch_seconds_to_ntz(text.try_cast("bigint")))
+    seconds = text.try_cast("bigint")
+    valid = F.regexp_like(text, F.lit(r"\A-?[0-9]+\z")) & seconds.between(*_YEARS_1_TO_9999)
+    return F.when(F.coalesce(valid, F.lit(False)), epoch_seconds_to_ntz(seconds))
 
 
 def months_since(d: Column, as_of: dt.date) -> Column:

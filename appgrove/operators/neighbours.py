@@ -28,9 +28,11 @@ points equal in distance and ITEM_ID are interchangeable.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from appgrove.operators.features import FEATURES
 from appgrove.operators.skew import salted_join
@@ -77,6 +79,31 @@ def _sq_distance():
     return d
 
 
+#: Queries with a larger feature are ranked without computing distances.
+FAR = 1 << 30
+
+
+def _is_far() -> Column:
+    """Whether a query's squared distances could overflow a bigint."""
+    return reduce(lambda a, b: a | b, [~F.col(q).between(-FAR, FAR) for q in QUERY])
+
+
+def _rank_far(index: DataFrame, far: DataFrame, k: int, keys: list[str]) -> DataFrame:
+    """The k nearest points of queries far outside the index, in the form of ``_rank``.
+
+    For one query, |p|^2 - 2 p.q puts points p in the order of their distances and stays
+    small. The distances themselves don't fit the column and are null.
+    """
+    wide = T.DecimalType(38, 0)
+    order = F.lit(0).cast(wide)
+    for f, q in zip(FEATURES, QUERY):
+        p = F.col(f).cast("decimal(18,0)")
+        order = (order + p * p - 2 * p * F.col(q).cast("decimal(19,0)")).cast(wide)
+    pairs = index.join(far, on=keys) if keys else index.join(far, F.lit(True))
+    ranked = _rank(pairs.withColumn("sq_distance", order), k, keys)
+    return ranked.withColumn("sq_distance", F.lit(None).cast("bigint"))
+
+
 def _span(index: DataFrame, vectors: DataFrame) -> int:
     """Largest extent of any feature over index points and query vectors (one small job)."""
     points = index.select(*[F.col(f).alias(f) for f in FEATURES])
@@ -156,7 +183,12 @@ def knn_points(
         vectors = vectors.join(sizes, on=keys, how="left_semi")
         index = index.join(sizes, on=keys, how="left_semi")
     index = index.checkpoint(eager=True)
-    pending = vectors.checkpoint(eager=True)
+    vectors = vectors.checkpoint(eager=True)
+    far = vectors.where(_is_far())
+    if not far.isEmpty():
+        near = knn_points(index, vectors.where(~_is_far()), k, keys, first_level)
+        return near.unionByName(_rank_far(index, far, k, keys).checkpoint(eager=True))
+    pending = vectors
     top_level = max(0, math.ceil(math.log2(_span(index, pending) + 1)))
     start = min(first_level, top_level)
     qkey = [*keys, *QUERY]

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appgrove.config import RecommenderConfig
-from appgrove.operators import cleaning as C
-from appgrove.operators import neighbours as NB
 from appgrove.operators.features import FEATURES
 from appgrove.operators.serving import answer_requests, rejection_reason
 from appgrove.plans.training import KEYS, FeaturePipeline, TrainingJob, fit_model
@@ -102,18 +100,16 @@ def serve_recommendation_requests(spark: SparkSession, tables_dir: str) -> DataF
     return job.store.read("request_answers", job.tag)
 
 
-def lookup_for_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean history of requested users (kept here for serving diagnostics)."""
-    raw = RawTables(spark, tables_dir)
-    return C.lookup_users(C.clean_interactions(raw.interactions), raw.rec_requests)
-
-
-__all__ = [
-    "knn_join",
-    "top_n_items",
-    "recommend_all_users",
-    "recommend_excluding_owned",
-    "per_vertical_recommendations",
-    "serve_recommendation_requests",
-    "NB",
-]
+def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalogue app: how often it is recommended, and the share of apps recommended at all."""
+    counts = recommend_all_users(spark, tables_dir).groupBy("ITEM_ID").agg(F.count(F.lit(1)).alias("recommendations"))
+    apps = RawTables(spark, tables_dir).apps.select("ITEM_ID").distinct().join(counts, on="ITEM_ID", how="left")
+    apps = apps.select("ITEM_ID", F.coalesce("recommendations", F.lit(0)).alias("recommendations"))
+    # One row per catalogue app, so the totals are taken over a small table.
+    every = Window.partitionBy()
+    return apps.select(
+        "ITEM_ID",
+        "recommendations",
+        (F.col("recommendations") / F.sum("recommendations").over(every)).alias("share"),
+        (F.count_if(F.col("recommendations") > 0).over(every) / F.count(F.lit(1)).over(every)).alias("coverage"),
+    )

@@ -9,18 +9,27 @@ own checkpoint and output.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from appgrove.plans.training import TrainingJob
 from appgrove.session import dataset_root
-from appgrove.sources.tables import table_path
+from appgrove.sources.tables import RawTables, table_path
 from appgrove.streaming import jobs as S
 
 
-def _paths(spark: SparkSession, tables_dir: str, name: str, run_name: str | None) -> S.StreamPaths:
+def _paths(spark: SparkSession, tables_dir: str, table: str, name: str, run_name: str | None) -> S.StreamPaths:
+    """Where one stream keeps its checkpoint and output.
+
+    A table of one file gets a new place when the file is rewritten, since a checkpoint
+    would take the file as read. A folder of files is expected to gain files only.
+    """
     folder = name if run_name is None else f"{name}-{run_name}"
+    stamps = RawTables(spark, tables_dir).file_stamps((table,))
+    if len(stamps) == 1:
+        folder += "-" + hashlib.sha1(repr(stamps).encode()).hexdigest()[:12]
     return S.StreamPaths.under(f"{dataset_root(spark, tables_dir)}/streams", folder)
 
 
@@ -35,7 +44,7 @@ def _source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str]
 
 def stream_clean_interactions(spark: SparkSession, tables_dir: str, run_name: str | None = None) -> DataFrame:
     """Land the interaction log as a stream into a cleaned table (null-marker rows dropped)."""
-    paths = _paths(spark, tables_dir, "clean_interactions", run_name)
+    paths = _paths(spark, tables_dir, "interactions", "clean_interactions", run_name)
     folder, glob = _source(spark, tables_dir, "interactions")
     S.start_clean_interactions(spark, folder, paths, glob=glob).awaitTermination()
     return S.read_clean_table(spark, paths)
@@ -43,7 +52,7 @@ def stream_clean_interactions(spark: SparkSession, tables_dir: str, run_name: st
 
 def stream_item_popularity(spark: SparkSession, tables_dir: str, run_name: str | None = None) -> DataFrame:
     """Per-app interaction counts kept up to date while the log is streamed."""
-    paths = _paths(spark, tables_dir, "item_popularity", run_name)
+    paths = _paths(spark, tables_dir, "interactions", "item_popularity", run_name)
     folder, glob = _source(spark, tables_dir, "interactions")
     S.start_item_popularity(spark, folder, paths, glob=glob).awaitTermination()
     return S.read_item_popularity(spark, paths)
@@ -51,7 +60,7 @@ def stream_item_popularity(spark: SparkSession, tables_dir: str, run_name: str |
 
 def stream_user_breadth(spark: SparkSession, tables_dir: str, run_name: str | None = None) -> DataFrame:
     """Per-user distinct-app counts kept up to date while the log is streamed."""
-    paths = _paths(spark, tables_dir, "user_breadth", run_name)
+    paths = _paths(spark, tables_dir, "interactions", "user_breadth", run_name)
     folder, glob = _source(spark, tables_dir, "interactions")
     S.start_user_breadth(spark, folder, paths, glob=glob).awaitTermination()
     return S.read_user_breadth(spark, paths)
@@ -60,7 +69,7 @@ def stream_user_breadth(spark: SparkSession, tables_dir: str, run_name: str | No
 def stream_serve_requests(spark: SparkSession, tables_dir: str, run_name: str | None = None) -> DataFrame:
     """Answer the request stream from the stored model (fitted first if absent)."""
     model = TrainingJob(spark, tables_dir).load_model()
-    paths = _paths(spark, tables_dir, "serve_requests", run_name)
+    paths = _paths(spark, tables_dir, "rec_requests", "serve_requests", run_name)
     folder, glob = _source(spark, tables_dir, "rec_requests")
     S.start_serve_requests(spark, folder, paths, model, glob=glob).awaitTermination()
     return S.read_served_answers(spark, paths)

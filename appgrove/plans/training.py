@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,10 @@ def fit_model(features: DataFrame, codes: DataFrame, cfg: RecommenderConfig, key
 # --- stored stages ----------------------------------------------------------------------
 
 
+#: Raised when a change to the code changes what a stored stage holds.
+STAGE_VERSION = 2
+
+
 def stage_tag(raw: RawTables, cfg: RecommenderConfig) -> str:
     """Identifies the inputs and the parameters a stored stage came from.
 
@@ -145,7 +150,7 @@ def stage_tag(raw: RawTables, cfg: RecommenderConfig) -> str:
     a new tag and its stages are rebuilt.
     """
     stamp = raw.file_stamps()
-    blob = json.dumps({"files": stamp, "params": cfg.params()}, sort_keys=True)
+    blob = json.dumps({"files": stamp, "params": asdict(cfg), "version": STAGE_VERSION}, sort_keys=True, default=str)
     return hashlib.sha1(blob.encode()).hexdigest()[:20]
 
 
@@ -273,7 +278,7 @@ def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entertainment feature rows with exact repeats collapsed."""
     cols = [*C.INTERACTION_COLUMNS, "user_created_date", "VERTICALS", "count_per_user_app", "PRODUCT_CATEGORY", "TIMESTAMP", "app_created_date", "months_apps", "months_linker", "PRODUCT_CATEGORY_mapping"]
-    return _pipe(spark, tables_dir).deduped().select(*cols)
+    return FT.dedup_feature_rows(_pipe(spark, tables_dir).coded().select(*cols))
 
 
 def prepared_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -146,19 +146,19 @@ def read_user_breadth(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def start_serve_requests(
     spark: SparkSession, folder: str, paths: StreamPaths, model: RecommenderModel, glob: str = "*.parquet",
-    max_files: int | None = None, available_now: bool = True, late_limit: str = "1 day",
+    max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Answer requests as they arrive from a model loaded once before the stream starts.
 
-    Deliveries of one request_id are de-duplicated in state for ``late_limit`` past
-    their send time (the watermark), so a retried copy is answered once and the state
-    stays bounded. Answers and quarantined requests are appended per batch.
+    Request ids stay in the state for good: a first delivery is answered however late it
+    is, and a retried copy adds nothing however late that is. On a cluster, set the
+    RocksDB state store, which keeps the ids on disk. Answers and quarantined requests are appended per batch.
     """
     index = model.index.cache()
     seeds = model.seeds.cache()
     loaded = RecommenderModel(index=index, seeds=seeds, codes=model.codes, cfg=model.cfg, keys=model.keys)
     stream = read_stream(spark, folder, REC_REQUESTS, glob, max_files)
-    once = stream.withWatermark("requested_at", late_limit).dropDuplicatesWithinWatermark(["request_id"])
+    once = stream.dropDuplicates(["request_id"])
     answers_path, quarantine_path = f"{paths.output}/answers", f"{paths.output}/quarantine"
 
     def serve(batch: DataFrame, batch_id: int) -> None:
