@@ -52,17 +52,19 @@ def _line_key(line: Column) -> Column:
 def recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """Keys of the distinct lines whose template recurs; a line counts once per document."""
     own = documents.select("doc_id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _masked))).alias("line"))
-    lines = (
-        own.where(F.size(F.split("line", " ")) >= rules.least_tokens)
-        .groupBy("line")
+    tokens = F.split("line", " ")
+    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, rules.depth))
+    own = own.where(F.size(tokens) >= rules.least_tokens).withColumns({"key": F.xxhash64("line"), "leaf": leaf})
+    # Counted by hashes first: most leaves hold one document's line, whose text is then never moved.
+    counted = (
+        own.groupBy("key", "leaf")
         .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .withColumn("tokens", F.split("line", " "))
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.depth)))
-        .select(F.xxhash64("line").alias("key"), "leaf", "tokens", "documents", "first", "last")
         .checkpoint()
     )
-    busy = lines.groupBy("leaf").agg(F.sum("documents").alias("in_leaf")).where(F.col("in_leaf") >= rules.least_documents)
-    busy = lines.join(busy.select("leaf"), "leaf", "left_semi")
+    leaves = counted.groupBy("leaf").agg(F.sum("documents").alias("in_leaf")).where(F.col("in_leaf") >= rules.least_documents)
+    busy = counted.join(leaves.select("leaf"), "leaf", "left_semi").checkpoint()
+    texts = own.select("key", "line").join(busy.select("key"), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
+    busy = busy.join(texts, "key").withColumn("tokens", tokens)
     placed = busy.select("key", "leaf", "documents", "first", "last", F.posexplode("tokens").alias("place", "token"))
     fixed = placed.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("n")).where(F.col("n") >= rules.least_documents)
     marked = placed.join(fixed.select("leaf", "place", "token", F.lit(True).alias("fixed")), ["leaf", "place", "token"], "left")
