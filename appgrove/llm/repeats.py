@@ -6,19 +6,19 @@ suffixes that share so long a prefix are neighbours, and the earliest of them is
 previous smaller position of every other. So it is enough to bring suffixes with an equal
 prefix of that length together, and to know the smallest position among them.
 
-Most suffixes need not be sorted. Neighbouring ones whose prefixes share the k-gram of the
-smallest hash form a block, cut at the same places wherever the text occurs. Blocks that are
-equal as a whole are settled at once, and blocks whose k-gram is found nowhere else hold
-no repeats. Only the rest, around the ends of shared passages, is looked at suffix by
-suffix. Counts are combined before every shuffle, so a passage may be in any number of
-documents.
+Most suffixes need not be looked at one by one. Neighbouring ones whose prefixes share the
+k-gram of the smallest hash form a block, cut at the same places wherever the text occurs.
+Blocks that are equal as a whole are settled at once, and blocks whose k-gram is found
+nowhere else hold no repeats. Only the rest, around the ends of shared passages, is cut out
+and divided again by longer k-grams, until a block is a single suffix. Counts are combined
+before every shuffle, so a passage may be in any number of documents.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from appgrove.session import work_root
 
-_GRAM = 64
 _CHUNK = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
 
@@ -66,11 +65,10 @@ def _chunks(text: bytes, length: int):
         yield at, np.frombuffer(text[at : at + _CHUNK + length - 1], np.uint8)
 
 
-def _smallest_grams(grams: np.ndarray, length: int) -> np.ndarray:
-    """For each prefix of ``length`` bytes, where its k-gram of the smallest hash is, the first if several are."""
+def _smallest_grams(grams: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` k-grams, where that of the smallest hash is, the first if several are."""
     places = np.uint64((1 << 22) - 1)
     grams = grams & ~places | np.arange(len(grams), dtype=np.uint64)
-    width = length - min(_GRAM, length) + 1
     rows = np.full(-(-len(grams) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     rows[: len(grams)] = grams
     rows = rows.reshape(-1, width)
@@ -80,13 +78,13 @@ def _smallest_grams(grams: np.ndarray, length: int) -> np.ndarray:
     return (np.minimum(behind[:count], ahead[width - 1 : width - 1 + count]) & places).astype(np.int64)
 
 
-def suffix_blocks(text: bytes, length: int) -> np.ndarray:
-    """Rows (k-gram hash, hash of the block's text, first start, last start) of all blocks."""
+def suffix_blocks(text: bytes, length: int, gram: int) -> np.ndarray:
+    """Rows (hash of the k-gram of ``gram`` bytes, hash of the block's text, first start, last start)."""
     found = [np.zeros((0, 4), np.int64)]
     for at, data in _chunks(text, length):
         hashes = _Hashes(data)
-        grams = hashes.windows(min(_GRAM, length))
-        place = _smallest_grams(grams, length)
+        grams = hashes.windows(gram)
+        place = _smallest_grams(grams, length - gram + 1)
         first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
         last = np.concatenate([first[1:], [len(place)]]) - 1
         whole = hashes.of(first, last + length)
@@ -94,17 +92,15 @@ def suffix_blocks(text: bytes, length: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def prefix_hashes(text: bytes, length: int, blocks: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """(starts, hashes of the prefixes there) for all starts within ``blocks``."""
-    wanted = np.zeros(max(0, len(text) - length + 1) + 1, np.int8)
-    for first, last in blocks:
-        wanted[first : last + 1] = 1
-    starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for at, data in _chunks(text, length):
-        own = np.flatnonzero(wanted[at : at + len(data) - length + 1])
-        starts.append(own + at)
-        hashes.append(_Hashes(data).of(own, own + length))
-    return np.concatenate(starts), np.concatenate(hashes).view(np.int64)
+def adjoining(starts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The given ranges (first, last) of starts, with those that follow on each other joined."""
+    runs: list[tuple[int, int]] = []
+    for first, last in sorted(starts):
+        if runs and first <= runs[-1][1] + 1:
+            runs[-1] = (runs[-1][0], max(runs[-1][1], last))
+        else:
+            runs.append((first, last))
+    return runs
 
 
 def covered_runs(starts: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
@@ -126,56 +122,64 @@ def _key() -> dict[str, Column]:
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared folder, compressed, and read back."""
+    """``rows`` written to the shared folder, compressed, and read back.
+
+    Spark deletes the shuffle files of finished steps when the session's JVM collects
+    garbage; asking for that here keeps them from piling up on the executors' disks.
+    """
     path = f"{work_root(rows.sparkSession)}/repeats-{uuid.uuid4().hex}"
     rows.write.option("compression", "zstd").parquet(path)
+    rows.sparkSession._jvm.System.gc()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def repeated_starts(documents: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """(id, part, first, last): ranges of starts whose ``length`` bytes also start elsewhere, or earlier."""
+def _blocks(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """(id, part, at, gram, whole, first, last) of the blocks of all pieces; starts count from ``at``."""
 
     @F.arrow_udf("array<struct<gram:bigint,whole:bigint,first:bigint,last:bigint>>")
     def blocks(texts: pa.Array) -> pa.Array:
-        rows = [suffix_blocks(text.as_py(), length) for text in texts]
+        rows = [suffix_blocks(text.as_py(), length, gram) for text in texts]
         table = np.concatenate([np.zeros((0, 4), np.int64), *rows])
         fields = pa.StructArray.from_arrays([pa.array(c) for c in table.T.copy()], ["gram", "whole", "first", "last"])
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), fields)
 
-    @F.arrow_udf("array<struct<hash:bigint,start:bigint>>")
-    def suffixes(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        rows = [
-            prefix_hashes(text.as_py(), length, [(b["first"], b["last"]) for b in own.as_py()]) for text, own in zip(texts, wanted, strict=True)
-        ]
-        starts, hashes = (np.concatenate([np.zeros(0, np.int64), *(r[i] for r in rows)]) for i in (0, 1))
-        fields = pa.StructArray.from_arrays([pa.array(hashes), pa.array(starts)], ["hash", "start"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(s) for s, _ in rows)]), pa.int32()), fields)
-
-    texts = documents.select(*(column.alias(name) for name, column in _key().items()))
-    place = F.struct("id", "part", "first", "last")
-    found = texts.select("id", "part", F.explode(blocks("data")).alias("b")).select("id", "part", "b.*")
-    whole = found.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("earliest"))
-    grams = whole.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("n")).where("n > 1")
-    # One block of each kind is left, with how often it occurs; unique k-grams are gone.
-    kinds = _stored(whole.join(grams.select("gram", "kinds"), "gram"))
-    copied = found.join(kinds.where("copies > 1").select("gram", "whole", "earliest"), ["gram", "whole"])
-    if keep_first:
-        copied = copied.where(place != F.col("earliest"))
-    settled = copied.select("id", "part", "first", "last")
-
-    open_blocks = kinds.where("kinds > 1").select("earliest.*", "copies")
-    wanted = open_blocks.groupBy("id", "part").agg(
-        F.collect_list(F.struct("first", "last", "copies")).alias("blocks")
-    )
-    near = texts.join(wanted, ["id", "part"])
-    starts = near.select("id", "part", F.explode(suffixes("data", "blocks")).alias("s")).select("id", "part", "s.hash", "s.start")
-    starts = _stored(starts)
-    position = F.struct("id", "part", "start")
-    groups = starts.groupBy("hash").agg(F.min(position).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = starts.join(groups, "hash")
-    if keep_first:
-        later = later.where(position != F.col("earliest"))
-    return settled.unionAll(later.select("id", "part", F.col("start").alias("first"), F.col("start").alias("last")))
+    return pieces.select("id", "part", "at", F.explode(blocks("data")).alias("b")).select("id", "part", "at", "b.*")
+
+
+def _cut_out(pieces: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
+    """The parts of ``pieces`` that hold the prefixes of all starts in ``blocks``, as pieces."""
+
+    @F.arrow_udf("array<struct<at:bigint,data:binary>>")
+    def parts(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        rows = []
+        for text, own in zip(texts, wanted, strict=True):
+            data, runs = text.as_py(), adjoining([(b["first"], b["last"]) for b in own.as_py()])
+            rows.append([{"at": first, "data": data[first : last + length]} for first, last in runs])
+        return pa.array(rows, pa.list_(pa.struct([("at", pa.int64()), ("data", pa.binary())])))
+
+    wanted = blocks.groupBy("id", "part", "at").agg(F.collect_list(F.struct("first", "last")).alias("wanted"))
+    cut = pieces.join(wanted, ["id", "part", "at"]).select("id", "part", "at", F.explode(parts("data", "wanted")).alias("p"))
+    return cut.select("id", "part", (F.col("at") + F.col("p.at")).alias("at"), "p.data")
+
+
+def repeated_starts(documents: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """(id, part, first, last): ranges of starts whose ``length`` bytes also start elsewhere, or earlier."""
+    pieces = documents.select(*(column.alias(name) for name, column in _key().items()), F.lit(0).cast("bigint").alias("at"))
+    place = F.struct("id", "part", (F.col("at") + F.col("first")).alias("start"), "at", "first", "last")
+    settled = []
+    for gram in sorted({-(-length * share // 100) for share in (32, 80, 100)}):
+        found = _blocks(pieces, length, gram)
+        grams = found.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), (F.min("whole") < F.max("whole")).alias("open"))
+        shared = _stored(found.join(_stored(grams.where("n > 1").select("gram", "open")), "gram"))
+        kinds = shared.groupBy("gram", "whole", "open").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("earliest"))
+        kinds = _stored(kinds)
+        copied = shared.join(kinds.where("copies > 1").select("gram", "whole", "earliest"), ["gram", "whole"])
+        if keep_first:
+            copied = copied.where(place != F.col("earliest"))
+        settled.append(copied.select("id", "part", *((F.col("at") + F.col(c)).alias(c) for c in ("first", "last"))))
+        if gram < length:  # one block of each kind goes on
+            pieces = _stored(_cut_out(pieces, kinds.where("open").select("earliest.*"), length))
+    return reduce(DataFrame.unionAll, settled)
 
 
 def _with_runs(documents: DataFrame, length: int, keep_first: bool) -> DataFrame:

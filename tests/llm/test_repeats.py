@@ -45,9 +45,10 @@ def test_removed_bytes_equal_brute_force(spark, keep_first, chunk, monkeypatch):
         monkeypatch.setattr(repeats, "_CHUNK", chunk)
         data = {i: text.encode() for i, text in texts.items()}
         for text in data.values():
-            blocks = repeats.suffix_blocks(text, 200)
-            starts = [s for _, _, first, last in blocks for s in range(first, last + 1)]
-            assert starts == list(range(max(0, len(text) - 199)))
+            for gram in (64, 160, 200):
+                blocks = repeats.suffix_blocks(text, 200, gram)
+                starts = [s for _, _, first, last in blocks for s in range(first, last + 1)]
+                assert starts == list(range(max(0, len(text) - 199)))
         return
     expected = _brute_force({i: (text or "").encode() for i, text in rows}, 200, keep_first)
     found = repeats.repeat_report(documents, 200, keep_first).collect()
