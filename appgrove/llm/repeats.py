@@ -22,11 +22,14 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgrove.session import work_root
 
+#: Bytes hashed at once: of short texts together, and of one long text.
+_GROUP = 1 << 16
 _CHUNK = 1 << 21
 _BASE = 0x9E3779B97F4A7C15
 
@@ -59,10 +62,24 @@ class _Hashes:
         return _mixed(sums * self.inverse[: len(sums)])
 
 
-def _chunks(text: bytes, length: int):
-    """(offset, bytes) of parts that hold each prefix of ``length`` bytes exactly once."""
-    for at in range(0, len(text) - length + 1, _CHUNK):
-        yield at, np.frombuffer(text[at : at + _CHUNK + length - 1], np.uint8)
+def _chunks(texts: list[bytes], length: int):
+    """(text number, offset, texts) of parts to hash at once: many short texts, or a part of a long one.
+
+    Each prefix of ``length`` bytes is in one part only.
+    """
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        if size + len(text) > _GROUP:
+            if size:
+                yield start, 0, texts[start:i]
+            start, size = i, 0
+        size += len(text)
+        if size > _GROUP:
+            for at in range(0, max(1, len(text) - length + 1), _CHUNK):
+                yield i, at, [text[at : at + _CHUNK + length - 1]]
+            start, size = i + 1, 0
+    if size:
+        yield start, 0, texts[start:]
 
 
 def _smallest_grams(grams: np.ndarray, width: int) -> np.ndarray:
@@ -78,40 +95,51 @@ def _smallest_grams(grams: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(behind[:count], ahead[width - 1 : width - 1 + count]) & places).astype(np.int64)
 
 
-def suffix_blocks(text: bytes, length: int, gram: int) -> np.ndarray:
-    """Rows (hash of the k-gram of ``gram`` bytes, hash of the block's text, first start, last start)."""
-    found = [np.zeros((0, 4), np.int64)]
-    for at, data in _chunks(text, length):
+def suffix_blocks(texts: list[bytes], length: int, gram: int) -> np.ndarray:
+    """Rows (text number, hash of the k-gram of ``gram`` bytes, hash of the block's text, first start, last start)."""
+    found = [np.zeros((0, 5), np.int64)]
+    for number, at, own in _chunks(texts, length):
+        data = np.frombuffer(b"".join(own), np.uint8)
+        if len(data) < length:
+            continue
         hashes = _Hashes(data)
         grams = hashes.windows(gram)
         place = _smallest_grams(grams, length - gram + 1)
-        first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        last = np.concatenate([first[1:], [len(place)]]) - 1
+        ends = np.cumsum([len(text) for text in own])
+        inside = np.ones(len(place), bool)  # not across the end of a text
+        for end in ends:
+            inside[max(0, end - length + 1) : end] = False
+        cut = np.concatenate([[True], (place[1:] != place[:-1]) | (inside[1:] != inside[:-1]), [True]])
+        first, last = np.flatnonzero(cut[:-1] & inside), np.flatnonzero(cut[1:] & inside)
+        text = np.searchsorted(ends, first, side="right")
+        shift = at - np.concatenate([[0], ends])[text]
         whole = hashes.of(first, last + length)
-        found.append(np.stack([grams[place[first]].view(np.int64), whole.view(np.int64), first + at, last + at], axis=1))
+        rows = [text + number, grams[place[first]].view(np.int64), whole.view(np.int64), first + shift, last + shift]
+        found.append(np.stack(rows, axis=1))
     return np.concatenate(found)
 
 
-def adjoining(starts: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The given ranges (first, last) of starts, with those that follow on each other joined."""
-    runs: list[tuple[int, int]] = []
-    for first, last in sorted(starts):
-        if runs and first <= runs[-1][1] + 1:
-            runs[-1] = (runs[-1][0], max(runs[-1][1], last))
-        else:
-            runs.append((first, last))
-    return runs
+def merged(rows: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rows, first, stop) of the ranges [first, stop) with those of one row joined that meet or overlap."""
+    first, stop = rows << 40 | first, rows << 40 | stop
+    order = np.argsort(first, kind="stable")
+    first, reach = first[order], np.maximum.accumulate(stop[order])
+    new = np.concatenate([[True], first[1:] > reach[:-1]])[: len(first)]
+    first, stop = first[new], reach[np.flatnonzero(np.concatenate([new[1:], [True]])[: len(new)])]
+    return first >> 40, first & (1 << 40) - 1, stop & (1 << 40) - 1
+
+
+def _merged_lists(lists: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``merged`` over rows of lists of starts (first, last), each with the ``length`` bytes from there on."""
+    rows = np.repeat(np.arange(len(lists)), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+    first, last = (pc.struct_field(lists.flatten(), name).to_numpy(zero_copy_only=False) for name in ("first", "last"))
+    return merged(rows, first, last + length)
 
 
-def covered_runs(starts: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
-    """Maximal runs [from, to) of bytes within ``length`` of the given ranges of starts."""
-    runs: list[list[int]] = []
-    for first, last in sorted(starts):
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], last + length)
-        else:
-            runs.append([first, last + length])
-    return [(a, b) for a, b in runs]
+def _listed(rows: np.ndarray, n_rows: int, fields: dict[str, pa.Array]) -> pa.Array:
+    """Lists of structs; ``rows`` (ascending) tells in which of ``n_rows`` lists each struct is."""
+    offsets = np.searchsorted(rows, np.arange(n_rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
 def _key() -> dict[str, Column]:
@@ -138,10 +166,8 @@ def _blocks(pieces: DataFrame, length: int, gram: int) -> DataFrame:
 
     @F.arrow_udf("array<struct<gram:bigint,whole:bigint,first:bigint,last:bigint>>")
     def blocks(texts: pa.Array) -> pa.Array:
-        rows = [suffix_blocks(text.as_py(), length, gram) for text in texts]
-        table = np.concatenate([np.zeros((0, 4), np.int64), *rows])
-        fields = pa.StructArray.from_arrays([pa.array(c) for c in table.T.copy()], ["gram", "whole", "first", "last"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), fields)
+        rows, *columns = suffix_blocks(texts.to_pylist(), length, gram).T.copy()
+        return _listed(rows, len(texts), dict(zip(("gram", "whole", "first", "last"), map(pa.array, columns), strict=True)))
 
     return pieces.select("id", "part", "at", F.explode(blocks("data")).alias("b")).select("id", "part", "at", "b.*")
 
@@ -151,11 +177,10 @@ def _cut_out(pieces: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
 
     @F.arrow_udf("array<struct<at:bigint,data:binary>>")
     def parts(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        rows = []
-        for text, own in zip(texts, wanted, strict=True):
-            data, runs = text.as_py(), adjoining([(b["first"], b["last"]) for b in own.as_py()])
-            rows.append([{"at": first, "data": data[first : last + length]} for first, last in runs])
-        return pa.array(rows, pa.list_(pa.struct([("at", pa.int64()), ("data", pa.binary())])))
+        whole = texts.to_pylist()
+        rows, first, stop = _merged_lists(wanted, 1)
+        data = [whole[row][a : b + length - 1] for row, a, b in zip(rows, first, stop, strict=True)]
+        return _listed(rows, len(texts), {"at": pa.array(first), "data": pa.array(data, pa.binary())})
 
     wanted = blocks.groupBy("id", "part", "at").agg(F.collect_list(F.struct("first", "last")).alias("wanted"))
     cut = pieces.join(wanted, ["id", "part", "at"]).select("id", "part", "at", F.explode(parts("data", "wanted")).alias("p"))
@@ -190,9 +215,8 @@ def _with_runs(documents: DataFrame, length: int, keep_first: bool) -> DataFrame
 
     @F.arrow_udf("array<struct<from:bigint,to:bigint>>")
     def runs(lists: pa.Array) -> pa.Array:
-        merged = [covered_runs([(s["first"], s["last"]) for s in starts.as_py() or []], length) for starts in lists]
-        kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
-        return pa.array([[{"from": a, "to": b} for a, b in found] for found in merged], kind)
+        rows, first, stop = _merged_lists(lists, length)
+        return _listed(rows, len(lists), {"from": pa.array(first), "to": pa.array(stop)})
 
     own = own.select(F.col("id").alias("_id"), F.col("part").alias("_part"), runs("starts").alias("_runs"))
     keyed = documents.withColumns({f"_{name}": column for name, column in _key().items()})

@@ -43,12 +43,12 @@ def test_removed_bytes_equal_brute_force(spark, keep_first, chunk, monkeypatch):
     documents = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as first", "2 as id")
     if chunk < 1000:  # long texts are read in parts, which must not change the blocks found
         monkeypatch.setattr(repeats, "_CHUNK", chunk)
-        data = {i: text.encode() for i, text in texts.items()}
-        for text in data.values():
-            for gram in (64, 160, 200):
-                blocks = repeats.suffix_blocks(text, 200, gram)
-                starts = [s for _, _, first, last in blocks for s in range(first, last + 1)]
-                assert starts == list(range(max(0, len(text) - 199)))
+        monkeypatch.setattr(repeats, "_GROUP", 500)
+        data = [text.encode() for text in texts.values()]
+        for gram in (64, 160, 200):
+            blocks = repeats.suffix_blocks(data, 200, gram)
+            starts = [(i, s) for i, _, _, first, last in blocks for s in range(first, last + 1)]
+            assert starts == [(i, s) for i, text in enumerate(data) for s in range(len(text) - 199)]
         return
     expected = _brute_force({i: (text or "").encode() for i, text in rows}, 200, keep_first)
     found = repeats.repeat_report(documents, 200, keep_first).collect()
