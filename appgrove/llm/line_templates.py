@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from appgrove.session import work_root
 
-_BLANKS = r"[\x20\x09-\x0D]+"
+#: The rest of a token from its first digit on; and blanks other than one space, within a line.
+_FROM_DIGIT = r"[0-9][^\x20\x09-\x0D]*+"
+_WIDE_BLANKS = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]"
 
 
 @dataclass(frozen=True)
@@ -39,42 +41,47 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _masked(line: Column) -> Column:
-    """The line's tokens, one space apart, with those that hold digits left open."""
-    plain = F.trim(F.regexp_replace(line, _BLANKS, " "))
-    return F.regexp_replace(plain, r"[^ ]*[0-9][^ ]*", "<*>")
-
-
-def _line_key(line: Column) -> Column:
-    return F.xxhash64(_masked(line))
+def _masked_lines(text: Column) -> Column:
+    """The text's lines with tokens one space apart, and those that hold digits left open."""
+    # Backwards, the start of such a token follows its digit too, so no token is tried at each of its letters.
+    backwards = F.reverse(F.regexp_replace(text, _FROM_DIGIT, "0"))
+    masked = F.regexp_replace(F.reverse(F.regexp_replace(backwards, _FROM_DIGIT, ">*<")), _WIDE_BLANKS, " ")
+    return F.transform(_lines(masked), lambda line: F.trim(line))
 
 
 def recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """Keys of the distinct lines whose template recurs; a line counts once per document."""
-    own = documents.select("doc_id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _masked))).alias("line"))
+    own = documents.select("doc_id", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("line"))
     tokens = F.split("line", " ")
-    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, rules.depth))
-    own = own.where(F.size(tokens) >= rules.least_tokens).withColumns({"key": F.xxhash64("line"), "leaf": leaf})
+    size = F.length("line") - F.length(F.translate("line", " ", "")) + 1
+    leaf = F.xxhash64(size, F.substring_index("line", " ", rules.depth))
+    own = own.where(size >= rules.least_tokens).withColumns({"key": F.xxhash64("line"), "leaf": leaf})
     # Counted by hashes first: most leaves hold one document's line, whose text is then never moved.
     counted = (
         own.groupBy("key", "leaf")
         .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .checkpoint()
     )
-    leaves = counted.groupBy("leaf").agg(F.sum("documents").alias("in_leaf")).where(F.col("in_leaf") >= rules.least_documents)
-    busy = counted.join(leaves.select("leaf"), "leaf", "left_semi").checkpoint()
+    rare = F.col("documents") < rules.least_documents
+    leaves = counted.groupBy("leaf").agg(F.sum("documents").alias("in_leaf"), F.max(rare).alias("mixed"))
+    busy = counted.join(leaves.where(F.col("in_leaf") >= rules.least_documents).select("leaf", "mixed"), "leaf").checkpoint()
     texts = own.select("key", "line").join(busy.select("key"), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    busy = busy.join(texts, "key").withColumn("tokens", tokens)
-    placed = busy.select("key", "leaf", "documents", "first", "last", F.posexplode("tokens").alias("place", "token"))
+    busy = busy.join(texts, "key").checkpoint()
+    entry = F.transform(tokens, lambda token, place: F.struct(place.alias("place"), token.alias("token")))
+    known = F.filter(entry, lambda e: e["token"] != "<*>")
+    counts = ["key", "leaf", "documents", "first", "last"]
+    # A line in enough documents has no fields but the open tokens. Only rarer lines need their leaf's
+    # counts, and only past the leading tokens, which the whole leaf shares.
+    common = busy.where(~rare).select(*counts, F.size(tokens).alias("size"), known.alias("template"))
+    placed = busy.where("mixed").select("key", "leaf", "documents", F.posexplode(tokens).alias("place", "token"))
+    placed = placed.where((F.col("place") >= rules.depth) & (F.col("token") != "<*>"))
     fixed = placed.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("n")).where(F.col("n") >= rules.least_documents)
-    marked = placed.join(fixed.select("leaf", "place", "token", F.lit(True).alias("fixed")), ["leaf", "place", "token"], "left")
-    kept = F.when(F.col("fixed") & (F.col("token") != "<*>"), F.struct("place", "token"))
-    templates = marked.groupBy("key").agg(
-        *(F.first(c).alias(c) for c in ("leaf", "documents", "first", "last")),
-        F.count(F.lit(1)).alias("size"),
-        F.sort_array(F.collect_list(kept)).alias("template"),
-    )
-    templates = templates.where(F.size("template") >= rules.least_fixed * F.col("size"))
+    marked = placed.where(rare).join(fixed.select("leaf", "place", "token"), ["leaf", "place", "token"], "left_semi")
+    later = marked.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("later"))
+    leading = F.filter(known, lambda e: e["place"] < rules.depth)
+    template = F.when(F.col("later").isNull(), leading).otherwise(F.concat(leading, "later"))
+    fielded = busy.where(rare).join(later, "key", "left").select(*counts, F.size(tokens).alias("size"), template.alias("template"))
+    templates = common.unionAll(fielded).where(F.size("template") >= rules.least_fixed * F.col("size"))
     recurring = (
         templates.withColumn("template", F.xxhash64("leaf", "template"))
         .select("key", "template", "documents", "first", "last")
@@ -98,11 +105,15 @@ def without_recurring_lines(documents: DataFrame, rules: TemplateRules | None =
     rules = rules or TemplateRules()
     work_root(documents.sparkSession)
     keys = recurring_lines(documents, rules).checkpoint()
-    held = documents.select("doc_id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _line_key))).alias("key"))
-    cut = held.join(keys, "key").groupBy("doc_id").agg(F.collect_set("key").alias("_cut"))
-    joined = documents.drop("n_lines", "n_dropped").join(cut, "doc_id", "left")
-    lines = _lines(F.col("text"))
-    left = F.when(F.col("_cut").isNull(), lines).otherwise(F.filter(lines, lambda line: ~F.array_contains("_cut", _line_key(line))))
+    # Lines are cut by their place; the text's hash tells apart rows that share an id.
+    places = F.posexplode(F.transform(_masked_lines(F.col("text")), lambda line: F.xxhash64(line))).alias("_place", "key")
+    held = documents.select("doc_id", F.xxhash64("text").alias("_text"), places)
+    cut = held.join(keys, "key", "left_semi").groupBy("doc_id", "_text").agg(F.collect_set("_place").alias("_cut"))
+    joined = documents.drop("n_lines", "n_dropped").withColumn("_text", F.xxhash64("text")).join(cut, ["doc_id", "_text"], "left")
+    joined = joined.withColumn("_lines", _lines(F.col("text")))
+    lines = F.col("_lines")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_cut"))
+    left = F.when(F.col("_cut").isNull(), lines).otherwise(F.transform(stay, lambda place: F.get(lines, place)))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines))
     joined = joined.withColumn("_left", left).withColumn("n_lines", n_lines.cast("bigint"))
     joined = joined.withColumn("n_dropped", F.when(F.col("text").isNull(), 0).otherwise(F.col("n_lines") - F.size("_left")).cast("bigint"))
