@@ -1,9 +1,10 @@
 """Dropping lines that recur across documents with changing fields, such as notices and menus.
 
 Lines are parsed like log messages, by a tree of fixed depth: first by their number of
-tokens, then by their leading tokens. Within a leaf, tokens that few documents have at
-their place are fields, and a line's template is the line with its fields left open. Lines
-whose template recurs in enough documents are dropped.
+tokens, then by their leading tokens. Within a leaf, the tokens of a line that fewer
+documents have at their place than the line's other tokens are fields, and a line's template
+is the line with its fields left open. Lines whose template recurs in enough documents are
+dropped.
 
 All steps are DataFrame expressions. Equal lines are counted before anything is shuffled,
 so later steps see each distinct line once, however many documents hold it.
@@ -70,17 +71,21 @@ def recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     entry = F.transform(tokens, lambda token, place: F.struct(place.alias("place"), token.alias("token")))
     known = F.filter(entry, lambda e: e["token"] != "<*>")
     counts = ["key", "leaf", "documents", "first", "last"]
-    # A line in enough documents has no fields but the open tokens. Only rarer lines need their leaf's
-    # counts, and only past the leading tokens, which the whole leaf shares.
-    common = busy.where(~rare).select(*counts, F.size(tokens).alias("size"), known.alias("template"))
+    # A leaf without rare lines has no fields but the open tokens. Others need counts of their tokens,
+    # but only past the leading ones, which the whole leaf shares.
+    common = busy.where(~F.col("mixed")).select(*counts, F.size(tokens).alias("size"), known.alias("template"))
     placed = busy.where("mixed").select("key", "leaf", "documents", F.posexplode(tokens).alias("place", "token"))
     placed = placed.where((F.col("place") >= rules.depth) & (F.col("token") != "<*>"))
     fixed = placed.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("n")).where(F.col("n") >= rules.least_documents)
-    marked = placed.where(rare).join(fixed.select("leaf", "place", "token"), ["leaf", "place", "token"], "left_semi")
-    later = marked.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("later"))
+    marked = placed.join(fixed, ["leaf", "place", "token"])
+    later = marked.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "place", "token")), asc=False).alias("later"))
     leading = F.filter(known, lambda e: e["place"] < rules.depth)
-    template = F.when(F.col("later").isNull(), leading).otherwise(F.concat(leading, "later"))
-    fielded = busy.where(rare).join(later, "key", "left").select(*counts, F.size(tokens).alias("size"), template.alias("template"))
+    # Fields vary, so their tokens are rarer than the fixed ones around them, however large the leaf is. A
+    # template keeps the most frequent tokens, as many as it needs: if lines share more, they share these too.
+    needed = F.ceil(rules.least_fixed * F.size(tokens)).cast("int") - F.size(leading)
+    frequent = F.transform(F.slice("later", F.lit(1), F.greatest(needed, F.lit(0))), lambda e: F.struct(e["place"], e["token"]))
+    template = F.when(F.col("later").isNull(), leading).otherwise(F.concat(leading, frequent))
+    fielded = busy.where("mixed").join(later, "key", "left").select(*counts, F.size(tokens).alias("size"), template.alias("template"))
     templates = common.unionAll(fielded).where(F.size("template") >= rules.least_fixed * F.col("size"))
     recurring = (
         templates.withColumn("template", F.xxhash64("leaf", "template"))

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from appgrove.llm.line_templates import without_recurring_lines
 
 
@@ -25,3 +27,14 @@ def test_recurring_templates_are_dropped_and_prose_stays(spark):
     assert all(texts[i].text == given[i] and texts[i].n_dropped == 0 for i in given if i >= 100)
     assert texts[101].n_lines == 0
     assert without_recurring_lines(documents.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [200, 1000])
+def test_notices_with_two_fields_are_dropped_at_any_corpus_size(spark, size):
+    # Invented names: in the larger corpus each recurs, but few pairs do.
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(200)]
+    notices = [f"Report prepared by {rng.choice(names[:100])} {rng.choice(names[100:])} for our readers" for _ in range(size)]
+    documents = spark.createDataFrame([(i, f"{names[i % 200]} own\n{line}") for i, line in enumerate(notices)], "doc_id bigint, text string")
+    found = without_recurring_lines(documents)
+    assert found.where("n_dropped = 1 and text like '% own'").count() == size
