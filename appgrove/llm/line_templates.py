@@ -34,8 +34,10 @@ class TemplateRules:
     least_documents: int = 5
     #: Least share of a template's tokens that aren't fields.
     least_fixed: float = 0.6
-    #: Lines of fewer tokens are kept: they carry too little to tell a template from prose.
+    #: Lines of fewer tokens say little, so they must recur in more documents: in so many, and in such a share of all.
     least_tokens: int = 4
+    short_documents: int = 25
+    short_share: float = 0.005
 
 
 def _lines(text: Column) -> Column:
@@ -56,7 +58,8 @@ def recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     tokens = F.split("line", " ")
     size = F.length("line") - F.length(F.translate("line", " ", "")) + 1
     leaf = F.xxhash64(size, F.substring_index("line", " ", rules.depth))
-    own = own.where(size >= rules.least_tokens).withColumns({"key": F.xxhash64("line"), "leaf": leaf})
+    # Short lines without letters, such as blank ones, rules and braces, are layout.
+    own = own.where((size >= rules.least_tokens) | F.col("line").rlike(r"\p{L}")).withColumns({"key": F.xxhash64("line"), "leaf": leaf})
     # Counted by hashes first: most leaves hold one document's line, whose text is then never moved.
     counted = (
         own.groupBy("key", "leaf")
@@ -89,13 +92,15 @@ def recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     templates = common.unionAll(fielded).where(F.size("template") >= rules.least_fixed * F.col("size"))
     recurring = (
         templates.withColumn("template", F.xxhash64("leaf", "template"))
-        .select("key", "template", "documents", "first", "last")
+        .select("key", "template", "size", "documents", "first", "last")
         .checkpoint()
     )
+    short = max(rules.least_documents, rules.short_documents, rules.short_share * documents.count())
+    least = F.when(F.col("size") < rules.least_tokens, short).otherwise(rules.least_documents)
     dropped = (
-        recurring.groupBy("template")
+        recurring.groupBy("template", "size")
         .agg(F.sum("documents").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
-        .where((F.col("n") >= rules.least_documents) & (F.col("first") < F.col("last")))
+        .where((F.col("n") >= least) & (F.col("first") < F.col("last")))
     )
     return recurring.join(dropped.select("template"), "template", "left_semi").select("key")
 

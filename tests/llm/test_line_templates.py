@@ -38,3 +38,12 @@ def test_notices_with_two_fields_are_dropped_at_any_corpus_size(spark, size):
     documents = spark.createDataFrame([(i, f"{names[i % 200]} own\n{line}") for i, line in enumerate(notices)], "doc_id bigint, text string")
     found = without_recurring_lines(documents)
     assert found.where("n_dropped = 1 and text like '% own'").count() == size
+
+
+def test_short_lines_are_dropped_when_many_documents_share_them(spark):
+    # Invented documents: one notice in a tenth of them, one word in a hundredth, and braces in all.
+    texts = [f"{{\n{'All rights reserved.' if i % 10 == 0 else 'Yes.' if i % 100 == 1 else f'own{chr(97 + i // 26)}{chr(97 + i % 26)}'}\n\n}}" for i in range(1000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in without_recurring_lines(documents).collect()}
+    assert all(found[i].text == "{\n\n}" and found[i].n_dropped == 1 for i in range(0, 1000, 10))
+    assert all(found[i].text == texts[i] for i in range(1000) if i % 10)
