@@ -3,7 +3,8 @@
 Vectors are cut in halves, and each half has its own codebook, so that two small codebooks
 span a fine grid of cells. A vector is stored in the cell of its nearest centroids and
 looks for neighbours in its nearest cells, taken in the order of a multi-sequence
-traversal. How many cells it visits follows from true neighbours of sampled vectors.
+traversal. How many cells it visits follows from true neighbours of sampled vectors, and
+where these are few, also from made-up neighbours at the least cosine of a link.
 Candidates are verified by cosine in double precision.
 
 Equal vectors are compared once. Crowded cells are compared in blocks, and each block
@@ -12,6 +13,7 @@ reports sums and one root per group of linked vectors instead of pairs.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,9 +34,12 @@ class IndexSettings:
     #: Share of all links that the visited cells should hold, and fewest cells to visit.
     recall: float = 0.99
     least_cells: int = 4
-    #: Vectors that the codebooks are fitted on, and that are compared with all others.
+    #: Vectors that the codebooks are fitted on, and that are compared with all others at a time.
     fitted: int = 20_000
     queries: int = 200
+    #: Links to see before the number of cells is chosen, and most vectors to compare for them.
+    links: int = 500
+    most_queries: int = 2000
     #: Vectors per cell to aim at, and most centroids in a codebook.
     per_cell: int = 40
     most_centroids: int = 256
@@ -74,6 +79,11 @@ class MultiIndex:
         cut = self.first.shape[1]
         return _distances(rows[:, :cut], self.first), _distances(rows[:, cut:], self.second)
 
+    def grid(self, rows: np.ndarray) -> np.ndarray:
+        """Each row's distances to all cells, in order."""
+        a, b = self.halves(rows)
+        return np.sort((a[:, :, None] + b[:, None, :]).reshape(len(rows), -1), axis=1)
+
     def nearest(self, rows: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
         """(cell numbers, distances) of each row's nearest cells, nearest first."""
         a, b = self.halves(rows)
@@ -99,17 +109,17 @@ def fit_index(vectors: DataFrame, settings: IndexSettings) -> MultiIndex | None:
     return MultiIndex(_codebook(rows[:, :cut], size), _codebook(rows[:, cut:], size))
 
 
-def cells_to_visit(vectors: DataFrame, index: MultiIndex, settings: IndexSettings) -> int:
-    """How many cells hold the wanted share of the links of sampled vectors, found among all vectors."""
-    chosen = vectors.select("label", "vector").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(settings.queries).toArrow()
-    labels, queries = np.array(chosen["label"].to_pylist()), unit_rows(chosen["vector"].combine_chunks())
+def _linked_ranks(vectors: DataFrame, index: MultiIndex, similarity: float, chosen: pa.Table) -> Counter:
+    """How many links of the chosen vectors lead to their nearest cell (0), the next one (1) and so on."""
+    labels, ids = np.array(chosen["label"].to_pylist()), chosen["id"].to_numpy()
+    queries = unit_rows(chosen["vector"].combine_chunks())
     a, b = index.halves(queries)
-    grid = np.sort((a[:, :, None] + b[:, None, :]).reshape(len(queries), -1), axis=1)
+    grid = index.grid(queries)
 
     @F.arrow_udf("array<int>")
-    def ranks(label: pa.Array, vector: pa.Array) -> pa.Array:
+    def ranks(id: pa.Array, label: pa.Array, vector: pa.Array) -> pa.Array:
         rows, own = unit_rows(vector), np.array(label.to_pylist())
-        linked = (rows @ queries.T >= settings.similarity) & (own[:, None] == labels)
+        linked = (rows @ queries.T >= similarity) & (own[:, None] == labels) & (id.to_numpy()[:, None] != ids)
         cell = index.nearest(rows, 1)[0][:, 0]
         found = []
         for row, query in enumerate(map(np.flatnonzero, linked)):
@@ -117,12 +127,46 @@ def cells_to_visit(vectors: DataFrame, index: MultiIndex, settings: IndexSetting
             found.append([int(np.searchsorted(grid[q], d - 1e-9)) for q, d in zip(query, reached, strict=True)])
         return pa.array(found, pa.list_(pa.int32()))
 
-    counts = vectors.select(F.explode(ranks("label", "vector")).alias("rank")).groupBy("rank").count().orderBy("rank").collect()
-    total, seen = sum(r["count"] for r in counts), 0
-    for row in counts:
-        seen += row["count"]
-        if seen >= settings.recall * total:
-            return max(settings.least_cells, row["rank"] + 1)
+    counts = vectors.select(F.explode(ranks("id", "label", "vector")).alias("rank")).groupBy("rank").count().collect()
+    return Counter({r["rank"]: r["count"] for r in counts})
+
+
+def _made_ranks(index: MultiIndex, similarity: float, rows: np.ndarray, seed: int) -> Counter:
+    """The same for one made-up neighbour of each row, at the least cosine in a random direction."""
+    noise = np.random.default_rng(seed).normal(size=rows.shape)
+    noise -= (noise * rows).sum(axis=1, keepdims=True) * rows
+    noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-9)
+    cell = index.nearest(similarity * rows + np.sqrt(1 - similarity**2) * noise, 1)[0][:, 0]
+    a, b = index.halves(rows)
+    at = np.arange(len(rows))
+    reached = a[at, cell // len(index.first)] + b[at, cell % len(index.first)]
+    return Counter(int(np.searchsorted(g, d - 1e-9)) for g, d in zip(index.grid(rows), reached, strict=True))
+
+
+def cells_to_visit(vectors: DataFrame, index: MultiIndex, settings: IndexSettings) -> int:
+    """How many cells hold the wanted share of the links of sampled vectors, found among all vectors.
+
+    Vectors are sampled until enough links are seen. If they stay too few and not all vectors
+    were sampled, made-up neighbours stand in for the missing links.
+    """
+    most = max(settings.queries, settings.most_queries)
+    chosen = vectors.select("id", "label", "vector").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(most + 1).toArrow()
+    whole, chosen = len(chosen) <= most, chosen.slice(0, most)
+    ranks: Counter = Counter()
+    for start in range(0, len(chosen), settings.queries):
+        if ranks.total() >= settings.links:
+            break
+        ranks += _linked_ranks(vectors, index, settings.similarity, chosen.slice(start, settings.queries))
+    missing = 0 if whole else max(0, settings.links - ranks.total())
+    rows = unit_rows(chosen["vector"].combine_chunks())
+    for start in range(0, missing, settings.queries):
+        part = np.arange(start, min(missing, start + settings.queries)) % len(rows)
+        ranks += _made_ranks(index, settings.similarity, rows[part], start)
+    seen = 0
+    for rank, count in sorted(ranks.items()):
+        seen += count
+        if seen >= settings.recall * ranks.total():
+            return max(settings.least_cells, rank + 1)
     return settings.least_cells
 
 

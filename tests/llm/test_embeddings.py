@@ -36,3 +36,16 @@ def test_links_and_groups_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_rare_links_of_a_sparse_table_are_found(spark):
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=(6000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    noise = rng.normal(size=(200, 64))
+    noise -= (noise * rows[:200]).sum(axis=1, keepdims=True) * rows[:200]
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    rows[200:400] = 0.94 * rows[:200] + np.sqrt(1 - 0.94**2) * noise
+    table = spark.createDataFrame([(i, row.tolist(), 0) for i, row in enumerate(rows)], "vec_id bigint, embedding array<double>, label int")
+    found = near_duplicate_vectors(table, IndexSettings(per_cell=2))
+    assert found.where("n_links > 0").count() >= 0.98 * 400
