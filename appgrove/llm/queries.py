@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appgrove.llm import embeddings, line_templates, packing, quality, repeats, sentencepiece_codec, simhash, token_counts, toxicity, warc
+from appgrove.llm import clustering, divergence, embeddings, line_templates, main_text, packing, quality, repeats, sentencepiece_codec, simhash, token_counts, toxicity, warc
 from appgrove.llm.workers import share_package
 from appgrove.session import work_root
 
@@ -84,3 +84,18 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is passages of 200 bytes that also occur elsewhere."""
     return repeats.repeat_report(_table(spark, tables_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page, without what surrounds it."""
+    return main_text.page_texts(_table(spark, tables_dir, "pages"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of all embeddings after ten rounds, by exact integer distances."""
+    return clustering.clustered(_table(spark, tables_dir, "embeddings"))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the vocabulary of each source differs from its language's and from other sources'."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
