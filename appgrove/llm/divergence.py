@@ -22,7 +22,7 @@ from appgrove.session import work_root
 
 PARTS = 1_000_000_000
 _MOST_HELD = 1 << 18  # distinct terms counted in memory before they are passed on
-_BLOCK_CELLS = 1 << 21  # counts in one block of the comparison between sources
+_BLOCK_CELLS = 1 << 17  # counts in one block of the comparison between sources, or more if pairs of sources are
 # Letters are A-Z (lower-cased), a-z and all that isn't ASCII; every other byte parts terms.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -121,7 +121,7 @@ def _source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     Terms are dealt to blocks; a block compares all sources by matrices, so that no pairs
     of sources are made per term.
     """
-    sizes = groups.groupBy("lang").agg(F.expr(f"1 + max(vocabulary) * count(*) div {_BLOCK_CELLS} as blocks"))
+    sizes = groups.groupBy("lang").agg(F.expr(f"1 + max(vocabulary) * count(*) div greatest({_BLOCK_CELLS}, count(*) * count(*)) as blocks"))
     groups = groups.join(sizes, "lang")
     used = kept.join(groups, ["lang", "source"]).select(
         "lang", F.expr("pmod(xxhash64(term), blocks) as block"), "source", "term", _rate("n", "total", "vocabulary").alias("p")
