@@ -27,7 +27,8 @@ def _tokenizer(name: str) -> str:
 
 def sentencepiece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document, checked against the model's own library."""
-    return sentencepiece_codec.encoding_report(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+    threads = int(spark.sparkContext.getConf().get("spark.task.cpus", "1"))
+    return sentencepiece_codec.encoding_report(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"), threads)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

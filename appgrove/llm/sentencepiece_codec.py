@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from appgrove.llm import sentencepiece_model as spm
 from appgrove.llm.units import gather, has_mark, row_sums, slices, split_units
 
+_SLICE_BYTES = 4 << 20  # of text held as ids and pieces at a time
+
 
 def _merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
     """Pairs of pieces that join to a piece, best score of the joined piece first."""
@@ -151,7 +153,7 @@ def encode_text(text: Column | str, model_path: str, threads: int = 1) -> Column
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec, parts = _codec(model_bytes, threads), []
-        for part in slices(texts):
+        for part in slices(texts, _SLICE_BYTES):
             ids, ends, _ = codec.encode(part)
             bounds = pa.array(np.concatenate([[0], ends]).astype(np.int32))
             parts.append(pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32())))
@@ -183,7 +185,7 @@ def encoding_report(documents: DataFrame, model_path: str, threads: int = 1) ->
 
     ``ids_crc32`` is over the ids as little-endian 32-bit numbers. ``round_trip`` tells
     whether decoding the ids gives the text back, ``parity`` whether the model's own
-    library encodes the text to the same ids. Null texts count as empty. One row comes
+    library encodes each part of the text, from a space to the next, to the same ids. Null texts count as empty. One row comes
     out for each row of ``documents``.
     """
     model_bytes = _read(model_path)
@@ -191,7 +193,7 @@ def encoding_report(documents: DataFrame, model_path: str, threads: int = 1) ->
     @F.arrow_udf(f"struct<{_REPORT.replace(' ', ':').replace(',:', ',')}>")
     def report(texts: pa.Array) -> pa.Array:
         codec, parts = _codec(model_bytes, threads), []
-        for part in slices(texts):
+        for part in slices(texts, _SLICE_BYTES):
             ids, ends, parity = codec.encode(part, check=True)
             starts = np.concatenate([[0], ends[:-1]])
             sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(starts, ends, strict=True)]
