@@ -27,9 +27,8 @@ def _paths(spark: SparkSession, tables_dir: str, table: str, name: str, run_name
     would take the file as read. A folder of files is expected to gain files only.
     """
     folder = name if run_name is None else f"{name}-{run_name}"
-    stamps = RawTables(spark, tables_dir).file_stamps((table,))
-    if len(stamps) == 1:
-        folder += "-" + hashlib.sha1(repr(stamps).encode()).hexdigest()[:12]
+    if len(spark.read.parquet(table_path(tables_dir, table)).inputFiles()) == 1:
+        folder += "-" + hashlib.sha1(RawTables(spark, tables_dir).fingerprint((table,)).encode()).hexdigest()[:12]
     return S.StreamPaths.under(f"{dataset_root(spark, tables_dir)}/streams", folder)
 
 

@@ -145,12 +145,10 @@ STAGE_VERSION = 2
 def stage_tag(raw: RawTables, cfg: RecommenderConfig) -> str:
     """Identifies the inputs and the parameters a stored stage came from.
 
-    The inputs are identified by every file's path, length and modification time
-    (file metadata only; contents are not read), so a table rewritten in place gets
-    a new tag and its stages are rebuilt.
+    The inputs are identified by every file's path, length and modification time, so a
+    table rewritten in place gets a new tag and its stages are rebuilt.
     """
-    stamp = raw.file_stamps()
-    blob = json.dumps({"files": stamp, "params": asdict(cfg), "version": STAGE_VERSION}, sort_keys=True, default=str)
+    blob = json.dumps({"files": raw.fingerprint(), "params": asdict(cfg), "version": STAGE_VERSION}, sort_keys=True, default=str)
     return hashlib.sha1(blob.encode()).hexdigest()[:20]
 
 

@@ -1,118 +1,58 @@
-"""A store of versioned tables with commit records.
+"""Stored stages of a job, each written by Spark to a folder named by what it was made from.
 
-Every write goes to a new version folder; the table becomes visible only when a
-commit record naming that version is written, atomically (a temporary file renamed
-into place), under ``_commits/<table>/<tag>/<version>.json``. Versions start with the
-write time, so the newest commit is the greatest file name: a lookup lists one small
-folder and reads one record. A job stopped half-way therefore never exposes partial
-output, a rerun simply writes a new version, and the store never deletes anything
-(old versions can be expired by the usual retention housekeeping of the shared folder).
+A stage is complete once Spark has left its success marker in the folder. A stopped
+write leaves a folder without one: it is passed over, and the next run writes beside it.
+Nothing is ever deleted; old folders can be removed when no job runs.
 """
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
+from itertools import count
 
-from pyspark.sql import DataFrame, Row, SparkSession
-
-_COMMIT_SCHEMA = "name string, version string, path string, tag string, committed_at bigint"
-_NO_TAG = "_untagged"
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 class TableNotFoundError(LookupError):
-    """No committed version of a table exists."""
+    """No complete run of a stage is stored."""
 
 
 class TableStore:
+    """Stages under ``root``: ``<name>/<tag>/<run>``, runs numbered from 0."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits = f"{self.root}/_commits"
-        jvm = spark._jvm
-        self._jvm = jvm
-        self._conf = spark._jsc.hadoopConfiguration()
-
-    # file system helpers (Hadoop FileSystem through the session's JVM)
-
-    def _path(self, path: str):
-        p = self._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self._conf), p
-
-    def _list(self, folder: str) -> list[str]:
-        fs, p = self._path(folder)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p)]
-
-    def _read_text(self, path: str) -> str:
-        fs, p = self._path(path)
-        stream = fs.open(p)
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
 
-    def _write_text_atomically(self, folder: str, name: str, text: str) -> None:
-        fs, final = self._path(f"{folder}/{name}")
-        _, temp = self._path(f"{folder}/.{name}.{uuid.uuid4().hex[:8]}.tmp")
-        out = fs.create(temp, False)
+    def _exists(self, path: str) -> bool:
         try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        if not fs.rename(temp, final):
-            raise OSError(f"could not commit {folder}/{name}")
-
-    # the store
-
-    def write(self, name: str, df: DataFrame, tag: str = "", partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version of ``name`` and commit it. Returns the version path."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{name}/{version}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        record = {"name": name, "version": version, "path": path, "tag": tag, "committed_at": time.time_ns()}
-        self._write_text_atomically(f"{self._commits}/{name}/{tag or _NO_TAG}", f"{version}.json", json.dumps(record))
-        return path
-
-    def _versions(self, name: str, tag: str | None) -> list[tuple[str, str]]:
-        """(version, record path) of every commit of ``name`` (with ``tag``, if given)."""
-        base = f"{self._commits}/{name}"
-        tags = [tag or _NO_TAG] if tag is not None else self._list(base)
-        out = []
-        for t in tags:
-            for f in self._list(f"{base}/{t}"):
-                if f.endswith(".json") and not f.startswith("."):
-                    out.append((f[: -len(".json")], f"{base}/{t}/{f}"))
-        return out
-
-    def latest(self, name: str, tag: str | None = None) -> Row | None:
-        """The newest commit of ``name`` (with ``tag``, if given), or None."""
-        versions = self._versions(name, tag)
-        if not versions:
-            return None
-        return Row(**json.loads(self._read_text(max(versions)[1])))
-
-    def _log(self) -> DataFrame | None:
-        """Every commit record, for inspection."""
-        rows = [
-            Row(**json.loads(self._read_text(p))) for n in self._list(self._commits) for _, p in self._versions(n, None)
-        ]
-        if not rows:
-            return None
-        return self.spark.createDataFrame(
-            [(r["name"], r["version"], r["path"], r["tag"], r["committed_at"]) for r in rows], _COMMIT_SCHEMA
-        )
-
-    def has(self, name: str, tag: str | None = None) -> bool:
-        return self.latest(name, tag) is not None
-
-    def read(self, name: str, tag: str | None = None) -> DataFrame:
-        commit = self.latest(name, tag)
-        if commit is None:
-            raise TableNotFoundError(f"no committed table {name!r} under {self.root}")
-        return self.spark.read.parquet(commit["path"])
+            self.spark.read.text(path)  # looks the path up, but reads nothing
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+        return True
+
+    def runs(self, name: str, tag: str) -> tuple[list[str], str]:
+        """The folders of the complete runs, oldest first, and a folder for the next."""
+        complete = []
+        for run in count():
+            path = f"{self.root}/{name}/{tag}/{run}"
+            if self._exists(f"{path}/_SUCCESS"):
+                complete.append(path)
+            elif not self._exists(path):
+                return complete, path
+
+    def write(self, name: str, df: DataFrame, tag: str, partition_by: list[str] | None = None) -> None:
+        """Store ``df`` as the newest run of a stage."""
+        df.write.parquet(self.runs(name, tag)[1], partitionBy=partition_by)
+
+    def has(self, name: str, tag: str) -> bool:
+        return bool(self.runs(name, tag)[0])
+
+    def read(self, name: str, tag: str) -> DataFrame:
+        """The newest complete run of a stage."""
+        complete, _ = self.runs(name, tag)
+        if not complete:
+            raise TableNotFoundError(f"{name!r} isn't stored under {self.root} for these inputs")
+        return self.spark.read.parquet(complete[-1])

@@ -27,7 +27,7 @@ from appgrove.config import RecommenderConfig
 from appgrove.operators import cleaning as C
 from appgrove.operators.recommender import RecommenderModel
 from appgrove.operators.serving import answer_requests
-from appgrove.sources.tables import INTERACTIONS, REC_REQUESTS, TableSpec, read_table
+from appgrove.sources.tables import INTERACTIONS, REC_REQUESTS, TableSpec, read_table, refuse_incomplete_files
 
 DEFAULT = RecommenderConfig()
 
@@ -47,14 +47,15 @@ class StreamPaths:
 def read_stream(spark: SparkSession, folder: str, spec: TableSpec, glob: str, max_files: int | None = None) -> DataFrame:
     """New files of ``folder`` matching ``glob`` as a stream with the declared schema.
 
-    The files already present are checked against the declared columns first, so a
-    required column missing from the data is an error rather than a column of nulls.
+    A file without a required column stops the stream with an error that names it, be it
+    there at the start or arrive later; its rows would otherwise read as nulls.
     """
     present = read_table(spark, f"{folder}/{glob}", spec)
-    reader = spark.readStream.schema(present.schema).option("pathGlobFilter", glob)
+    schema, complete = refuse_incomplete_files(present.schema, spec)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(folder).where(complete)
 
 
 def _trigger(writer, available_now: bool):

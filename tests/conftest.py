@@ -31,6 +31,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="appgrove-tables-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

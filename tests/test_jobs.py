@@ -24,21 +24,15 @@ def _smallest(data_root: str) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-def _commits(store, name: str) -> int:
-    log = store._log()
-    return 0 if log is None else log.where(F.col("name") == name).count()
-
-
 def test_training_resumes_from_the_last_completed_stage(spark, data_root, scratch_store):
     tables = _smallest(data_root)
     job = T.TrainingJob(spark, tables, store=scratch_store)
     job.prepare()  # the run stops here
     resumed = sorted(tuple(r) for r in T.TrainingJob(spark, tables, store=scratch_store).run().collect())
-    assert _commits(scratch_store, "features") == 1
-    assert _commits(scratch_store, "params") == 1
+    assert [len(scratch_store.runs(name, job.tag)[0]) for name in ("features", "params")] == [1, 1]
     again = sorted(tuple(r) for r in T.TrainingJob(spark, tables, store=scratch_store).run().collect())
     assert again == resumed
-    assert _commits(scratch_store, "scores") == 1
+    assert len(scratch_store.runs("scores", job.tag)[0]) == 1
 
     other = T.TrainingJob(spark, tables, store=T.TableStore(spark, tempfile.mkdtemp(prefix="appgrove-store-")))
     fresh = sorted(tuple(r) for r in other.run().collect())
