@@ -30,6 +30,8 @@ class RecommenderConfig:
     as_of: dt.date = dt.date(2022, 11, 15)
     k: int = 25
     n: int = 6
+    # Only interactions loaded before this instant count, as text with an offset; all if None.
+    loaded_before: str | None = None
     # Experience tiers by distinct apps per user: first > 8, second 5..8, third <= 3.
     first_tier_above: int = 8
     second_tier_from: int = 5

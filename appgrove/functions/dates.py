@@ -12,11 +12,11 @@ _YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
 
 
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
-    """1970-01-01 00:00:00 plus ``seconds``, as TIMESTAMP_NTZ.
+    """1970-01-01 00:00:00 plus ``seconds``, as TIMESTAMP_NTZ; null outside the years 1 to 9999.
 
     Unlike ``timestamp_seconds`` this does not depend on the session time zone.
     """
-    return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))
+    return F.when(seconds.between(*_YEARS_1_TO_9999), F.timestamp_add("SECOND", seconds, F.expr(_EPOCH)))
 
 
 def epoch_text_to_ntz(text: Column) -> Column:
@@ -27,7 +27,7 @@ def epoch_text_to_ntz(text: Column) -> Column:
     does an epoch outside the years 1 to 9999.
     """
     seconds = text.try_cast("bigint")
-    valid = F.regexp_like(text, F.lit(r"\A-?[0-9]+\z")) & seconds.between(*_YEARS_1_TO_9999)
+    valid = F.regexp_like(text, F.lit(r"\A-?[0-9]+\z"))
     return F.when(F.coalesce(valid, F.lit(False)), epoch_seconds_to_ntz(seconds))
 
 

@@ -6,13 +6,14 @@ null-safely, so real nulls are kept where the marker is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from appgrove.config import SENTINEL
 from appgrove.functions.dates import epoch_seconds_to_ntz, epoch_text_to_ntz
 from appgrove.functions.verticals import split_tags
 from appgrove.operators.skew import salted_join
+from appgrove.sources.tables import APPS, USERS, TableSpec
 
 INTERACTION_COLUMNS = ["USER_ID", "ITEM_ID", "SOURCE_FILE", "INGESTED_AT"]
 
@@ -36,32 +37,45 @@ def clean_interactions(interactions: DataFrame, sentinel: str = SENTINEL) -> Dat
     return interactions.where(~is_sentinel(F.col("ITEM_ID"), sentinel))
 
 
+def _extra_columns(table: DataFrame, spec: TableSpec, name: str) -> list[Column]:
+    """The columns a table has beyond the declared ones, as one struct; none if there are none."""
+    declared = {f.name for f in spec.required.fields}
+    extra = [c for c in table.columns if c not in declared]
+    return [F.struct(*extra).alias(name)] if extra else []
+
+
 def split_verticals(users: DataFrame) -> DataFrame:
     """USER_ID and the vertical text as a list of tags, for every raw user row."""
     return users.select("USER_ID", split_tags(F.col("VERTICALS")).alias("VERTICALS"))
 
 
 def clean_users(users: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
-    """Drop users dated with the marker; parse the sign-up epoch and split the tags."""
+    """Drop users dated with the marker; parse the sign-up epoch and split the tags.
+
+    Columns beyond the declared ones follow as one struct, ``user_extra``.
+    """
     return users.where(~is_sentinel(F.col("TIMESTAMP"), sentinel)).select(
         "USER_ID",
         split_tags(F.col("VERTICALS")).alias("VERTICALS"),
         epoch_text_to_ntz(F.col("TIMESTAMP")).alias("user_created_date"),
+        *_extra_columns(users, USERS, "user_extra"),
     )
 
 
 def creation_dates(apps: DataFrame) -> DataFrame:
-    """Every catalogue row with its creation time as a zone-less timestamp."""
-    return apps.select(
-        "ITEM_ID", "PRODUCT_CATEGORY", "TIMESTAMP", epoch_seconds_to_ntz(F.col("TIMESTAMP")).alias("app_created_date")
-    )
+    """Every catalogue row with its creation time as a zone-less timestamp.
+
+    An epoch outside the years 1 to 9999 gives null. Columns beyond the declared ones
+    follow as one struct, ``app_extra``.
+    """
+    created = epoch_seconds_to_ntz(F.col("TIMESTAMP")).alias("app_created_date")
+    return apps.select("ITEM_ID", "PRODUCT_CATEGORY", "TIMESTAMP", created, *_extra_columns(apps, APPS, "app_extra"))
 
 
 def explode_verticals(cleaned_users: DataFrame) -> DataFrame:
     """One row per cleaned user row and tag; a user without tags gives one null row."""
-    return cleaned_users.select(
-        "USER_ID", "user_created_date", F.explode_outer("VERTICALS").alias("VERTICALS")
-    )
+    extra = [c for c in cleaned_users.columns if c == "user_extra"]
+    return cleaned_users.select("USER_ID", "user_created_date", F.explode_outer("VERTICALS").alias("VERTICALS"), *extra)
 
 
 def interactions_with_users(clean: DataFrame, user_tags: DataFrame) -> DataFrame:

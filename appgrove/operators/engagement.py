@@ -64,24 +64,42 @@ def users_per_vertical(user_tags: DataFrame) -> DataFrame:
     return user_tags.where(F.col("VERTICALS").isNotNull()).groupBy("VERTICALS").agg(F.count(F.lit(1)).alias("count"))
 
 
-def interactions_per_vertical(joined: DataFrame) -> DataFrame:
-    """Interaction rows per non-null vertical; each counts under every tag of its user."""
-    return joined.where(F.col("VERTICALS").isNotNull()).groupBy("VERTICALS").agg(F.count(F.lit(1)).alias("count"))
+def tagged_usage(clean: DataFrame, user_tags: DataFrame) -> DataFrame:
+    """Per vertical, user and app: ``count``, the interaction rows, once for each time the user has the tag.
 
+    A user's counts are the same under each tag, so the log is reduced to one row per user
+    and app before it meets the tags. A null app is a group like others; null users and
+    null tags are left out.
+    """
+    usage = clean.where(F.col("USER_ID").isNotNull()).groupBy("USER_ID", "ITEM_ID").agg(F.count(F.lit(1)).alias("rows"))
+    tags = user_tags.where(F.col("VERTICALS").isNotNull()).groupBy("USER_ID", "VERTICALS").agg(F.count(F.lit(1)).alias("times"))
+    return usage.join(tags, "USER_ID").select("VERTICALS", "USER_ID", "ITEM_ID", (F.col("rows") * F.col("times")).alias("count"))
 
-def vertical_item_counts(joined: DataFrame) -> DataFrame:
-    """Interaction rows per (vertical, app), both non-null."""
-    return (
-        joined.where(F.col("VERTICALS").isNotNull() & F.col("ITEM_ID").isNotNull())
-        .groupBy("VERTICALS", "ITEM_ID")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+
+def interactions_per_vertical(usage: DataFrame) -> DataFrame:
+    """Interaction rows per vertical, from ``tagged_usage``; each counts under every tag of its user."""
+    return usage.groupBy("VERTICALS").agg(F.sum("count").alias("count"))
+
+
+def vertical_item_counts(usage: DataFrame) -> DataFrame:
+    """Interaction rows per vertical and non-null app, from ``tagged_usage``."""
+    return usage.where(F.col("ITEM_ID").isNotNull()).groupBy("VERTICALS", "ITEM_ID").agg(F.sum("count").alias("count"))
+
+
+def vertical_breadth(usage: DataFrame) -> DataFrame:
+    """Distinct non-null apps per vertical, from ``tagged_usage``."""
+    pairs = usage.where(F.col("ITEM_ID").isNotNull()).select("VERTICALS", "ITEM_ID").distinct()
+    return pairs.groupBy("VERTICALS").agg(F.count(F.lit(1)).alias("breadth"))
+
+
+def segment_user_item_counts(usage: DataFrame) -> DataFrame:
+    """Interaction rows per user and non-null app of one vertical, from its ``tagged_usage``."""
+    return usage.where(F.col("ITEM_ID").isNotNull()).select("USER_ID", "ITEM_ID", F.col("count").alias("count_per_guest"))
 
 
-def vertical_breadth(joined: DataFrame) -> DataFrame:
-    """Distinct non-null apps per non-null vertical."""
-    pairs = joined.where(F.col("VERTICALS").isNotNull() & F.col("ITEM_ID").isNotNull()).select("VERTICALS", "ITEM_ID")
-    return pairs.distinct().groupBy("VERTICALS").agg(F.count(F.lit(1)).alias("breadth"))
+def segment_user_breadth(usage: DataFrame) -> DataFrame:
+    """Distinct non-null apps per user of one vertical, from its ``tagged_usage``."""
+    return usage.where(F.col("ITEM_ID").isNotNull()).groupBy("USER_ID").agg(F.count(F.lit(1)).alias("count_per_user_app"))
 
 
 def inactive_users(raw_users: DataFrame, clean: DataFrame) -> DataFrame:
@@ -152,12 +170,10 @@ def breadth_quantiles(with_signup: DataFrame) -> DataFrame:
     )
 
 
-def growth_headroom_per_vertical(joined: DataFrame) -> DataFrame:
-    """Per vertical, the 95th percentile of user breadth minus its median."""
-    pairs = joined.where(
-        F.col("VERTICALS").isNotNull() & F.col("USER_ID").isNotNull() & F.col("ITEM_ID").isNotNull()
-    ).select("VERTICALS", "USER_ID", "ITEM_ID")
-    per_user = pairs.distinct().groupBy("VERTICALS", "USER_ID").agg(F.count(F.lit(1)).alias("breadth"))
+def growth_headroom_per_vertical(usage: DataFrame) -> DataFrame:
+    """Per vertical, the 95th percentile of user breadth minus its median, from ``tagged_usage``."""
+    used = usage.where(F.col("ITEM_ID").isNotNull())
+    per_user = used.groupBy("VERTICALS", "USER_ID").agg(F.count(F.lit(1)).alias("breadth"))
     out = per_user.groupBy("VERTICALS").agg(
         F.count(F.lit(1)).alias("users"),
         F.percentile("breadth", 0.5).cast("double").alias("median_breadth"),

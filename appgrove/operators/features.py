@@ -29,15 +29,6 @@ FEATURE_COLUMNS = [
 TIERS = ("first", "second", "third")
 
 
-def segment_user_item_counts(segment: DataFrame) -> DataFrame:
-    """Segment rows per (USER_ID, ITEM_ID), both non-null."""
-    return (
-        segment.where(F.col("USER_ID").isNotNull() & F.col("ITEM_ID").isNotNull())
-        .groupBy("USER_ID", "ITEM_ID")
-        .agg(F.count(F.lit(1)).alias("count_per_guest"))
-    )
-
-
 def segment_user_breadth(segment: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Distinct non-null apps per segment user (``count_per_user_app``).
 
@@ -54,12 +45,9 @@ def segment_user_breadth(segment: DataFrame, keys: list[str] | None = None) -> D
 def attach_user_breadth(segment: DataFrame, breadth: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Every segment row with its user's breadth (null when the user has none).
 
-    Without vertical keys the rows of a very active user are spread over many tasks.
+    The rows of a very active user are spread over many tasks.
     """
-    keys = keys or []
-    if not keys:
-        return salted_join(segment, breadth, "USER_ID", how="left")
-    return segment.join(breadth, on=[*keys, "USER_ID"], how="left")
+    return salted_join(segment, breadth, [*(keys or []), "USER_ID"], how="left")
 
 
 def attach_item_attributes(rows: DataFrame, apps_dated: DataFrame) -> DataFrame:
@@ -102,6 +90,17 @@ def apply_category_codes(rows: DataFrame, codes: DataFrame, keys: list[str] | No
     return coded.select(*rows.columns, F.coalesce(F.col("code"), F.lit(-1)).cast("bigint").alias("PRODUCT_CATEGORY_mapping"))
 
 
+def coded_catalogue(used: DataFrame, apps_dated: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The catalogue rows of the apps in ``used`` (keys, ITEM_ID) with their category's code, and the dictionary.
+
+    Codes depend on the categories in use, so they are attached here, to a row per app,
+    and reach the feature rows with the app's other attributes.
+    """
+    catalogue = used.join(apps_dated, "ITEM_ID").select(*keys, *apps_dated.columns)
+    codes = category_codes(catalogue, keys)
+    return apply_category_codes(catalogue, codes, keys), codes
+
+
 def dedup_feature_rows(rows: DataFrame) -> DataFrame:
     """Collapse rows equal in every column (nulls equal)."""
     return rows.dropDuplicates()

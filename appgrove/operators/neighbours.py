@@ -6,22 +6,21 @@ is composed from equi-joins on grid cells:
 1. The index is collapsed to distinct (features, ITEM_ID) points with a weight (the
    number of identical index rows), and the queries to distinct vectors. Both are
    bounded by distinct feature combinations, not by the number of users or rows.
-2. At level L points are bucketed into cubic cells of width 2^L, and a query is
-   joined to the 27 cells around its own: every point within distance 2^L of the
-   query is among those candidates.
-3. Round one joins every query at a small level. A query whose candidates within
-   distance 2^L weigh at least k is answered exactly from them (its k-th nearest
-   point is within 2^L). For any other query whose candidates weigh at least k, the
-   farthest of them bounds its true k-th distance from above, which fixes a level
-   that is certain to answer it; queries without k candidates get the top level,
-   whose cells are wider than the data and so hold every point.
-4. Round two joins each remaining query at its own level, in one join over all the
-   levels needed, and answers every one of them exactly.
-5. Candidates are ordered by (squared distance, ITEM_ID, features); a running sum of
+2. Round one buckets points into cubic cells of width 2^L, and joins a query to the 27
+   cells around its own: every point within distance 2^L of the query is among those
+   candidates. A query whose candidates within that distance weigh at least k is
+   answered exactly from them.
+3. The others, wherever they lie, search a pyramid: cells of growing width, each with
+   the weight of its points and the box around them. From the widest cells down, a query
+   keeps only cells that can hold one of its k nearest points: those no farther than the
+   distance within which other cells are sure to hold k. Only points of the last cells are
+   compared, so no query meets the whole index.
+4. Candidates are ordered by (squared distance, ITEM_ID, features); a running sum of
    weights gives each point its first neighbour rank and how many of the k slots it
    fills.
 
-Distances are exact integers. Ties at equal distance go to the smaller ITEM_ID;
+Distances are exact integers; one that doesn't fit a bigint is null, though its point is
+ranked like others. Ties at equal distance go to the smaller ITEM_ID;
 points equal in distance and ITEM_ID are interchangeable.
 """
 
@@ -32,12 +31,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from appgrove.operators.features import FEATURES
 from appgrove.operators.skew import salted_join
 
 QUERY = ["q_" + f for f in FEATURES]
+#: Levels between the cell widths of the pyramid: 2^STEP cells a feature in one of the next wider.
+STEP = 3
 
 
 class IndexTooSmallError(ValueError):
@@ -71,72 +71,86 @@ def query_vectors(queries: DataFrame, keys: list[str] | None = None) -> DataFram
     return queries.where(complete).select(*keys, *[F.col(f).alias(q) for f, q in zip(FEATURES, QUERY)]).distinct()
 
 
-def _sq_distance():
-    d = F.lit(0).cast("bigint")
+def _sq_distance() -> Column:
+    """The squared distance of a candidate point; null if it doesn't fit a bigint."""
+    total = F.lit(0).cast("bigint")
     for f, q in zip(FEATURES, QUERY):
-        diff = F.col(f) - F.col(q)
-        d = d + diff * diff
-    return d
+        apart = F.try_subtract(F.col(f), F.col(q))
+        total = F.try_add(total, F.try_multiply(apart, apart))
+    return total
 
 
-#: Queries with a larger feature are ranked without computing distances.
-FAR = 1 << 30
+def _offset(value: Column, q: str) -> Column:
+    """One feature's part of the squared distance to ``value``, less the query's own square.
 
+    Leaving out the same amount for all points keeps their order and the numbers small,
+    however far the query is.
+    """
+    exact = value.cast("decimal(18,0)")
+    return (exact * exact - exact * F.col(q).cast("decimal(19,0)") * 2).cast("decimal(38,0)")
 
-def _is_far() -> Column:
-    """Whether a query's squared distances could overflow a bigint."""
-    return reduce(lambda a, b: a | b, [~F.col(q).between(-FAR, FAR) for q in QUERY])
 
+def _total(parts: list[Column]) -> Column:
+    return reduce(lambda x, y: (x + y).cast("decimal(38,0)"), parts)
 
-def _rank_far(index: DataFrame, far: DataFrame, k: int, keys: list[str]) -> DataFrame:
-    """The k nearest points of queries far outside the index, in the form of ``_rank``.
 
-    For one query, |p|^2 - 2 p.q puts points p in the order of their distances and stays
-    small. The distances themselves don't fit the column and are null.
-    """
-    wide = T.DecimalType(38, 0)
-    order = F.lit(0).cast(wide)
-    for f, q in zip(FEATURES, QUERY):
-        p = F.col(f).cast("decimal(18,0)")
-        order = (order + p * p - 2 * p * F.col(q).cast("decimal(19,0)")).cast(wide)
-    pairs = index.join(far, on=keys) if keys else index.join(far, F.lit(True))
-    ranked = _rank(pairs.withColumn("sq_distance", order), k, keys)
-    return ranked.withColumn("sq_distance", F.lit(None).cast("bigint"))
-
-
-def _span(index: DataFrame, vectors: DataFrame) -> int:
-    """Largest extent of any feature over index points and query vectors (one small job)."""
-    points = index.select(*[F.col(f).alias(f) for f in FEATURES])
-    queries = vectors.select(*[F.col(q).alias(f) for f, q in zip(FEATURES, QUERY)])
-    both = points.unionByName(queries)
-    row = both.agg(*[(F.max(f) - F.min(f)).alias(f) for f in FEATURES]).first()
-    return int(max((row[f] or 0) for f in FEATURES))
-
-
-def _candidates(index: DataFrame, queries: DataFrame, levels: list[int], keys: list[str]) -> DataFrame:
-    """Join queries (with a ``_level`` column) to the index points in their 27 cells at that level."""
-    cells = [f"_c{i}" for i in range(len(FEATURES))]
-    pts = None
-    for level in levels:
-        width = float(2**level)
-        part = index.select(
-            "*", F.lit(level).alias("_level"), *[F.floor(F.col(f) / width).cast("bigint").alias(c) for f, c in zip(FEATURES, cells)]
-        )
-        pts = part if pts is None else pts.unionByName(part)
-    qs = queries
-    for q, c in zip(QUERY, cells):
-        own = F.floor(F.col(q) / F.pow(F.lit(2.0), F.col("_level"))).cast("bigint")
-        qs = qs.withColumn(c, F.explode(F.sequence(own - 1, own + 1)))
-    cand = qs.join(pts, on=[*keys, "_level", *cells], how="inner").drop(*cells)
-    return cand.withColumn("sq_distance", _sq_distance())
-
-
-def _rank(cand: DataFrame, k: int, keys: list[str]) -> DataFrame:
+def _cells(columns: list[str], level: int) -> list[Column]:
+    """The coordinates of the cells of width 2^level that values lie in."""
+    return [F.shiftright(c, level).alias(f"_c{i}") for i, c in enumerate(columns)]
+
+
+CELL = [f"_c{i}" for i in range(len(FEATURES))]
+
+
+def _candidates(index: DataFrame, queries: DataFrame, level: int, keys: list[str]) -> DataFrame:
+    """Join queries to the index points in their 27 cells of width 2^level."""
+    around = queries.select("*", *_cells(QUERY, level))
+    for c in CELL:
+        around = around.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
+    found = around.join(index.select("*", *_cells(FEATURES, level)), on=[*keys, *CELL], how="inner")
+    return found.drop(*CELL).withColumn("sq_distance", _sq_distance())
+
+
+def _top_level(index: DataFrame, lowest: int) -> int:
+    """A level whose cells are wider than the index, a number of steps above the lowest."""
+    row = index.agg(*[(F.max(f) - F.min(f)).alias(f) for f in FEATURES]).first()
+    wanted = max((row[f] or 0) for f in FEATURES).bit_length()
+    return lowest + STEP * max(0, math.ceil((wanted - lowest) / STEP))
+
+
+def _search_pyramid(index: DataFrame, queries: DataFrame, k: int, keys: list[str], lowest: int) -> DataFrame:
+    """The k nearest points of each query, in the form of ``_rank``, by narrowing down cells."""
+    qkey = [*keys, *QUERY]
+    low, high = [f"_low{i}" for i in range(len(FEATURES))], [f"_high{i}" for i in range(len(FEATURES))]
+    box = [F.min(f).alias(c) for f, c in zip(FEATURES, low)] + [F.max(f).alias(c) for f, c in zip(FEATURES, high)]
+    top = _top_level(index, lowest)
+    kept = queries.withColumn("_top", F.lit(0))
+    for level in range(top, lowest - 1, -STEP):
+        cells = index.groupBy(*keys, *_cells(FEATURES, level)).agg(F.sum("weight").alias("_weight"), *box)
+        if level == top:  # at most two cells a feature
+            met = kept.join(cells.withColumn("_top", F.lit(0)), [*keys, "_top"]).drop("_top")
+        else:
+            parents = [F.shiftright(c, STEP).alias(f"_p{i}") for i, c in enumerate(CELL)]
+            above = kept.select(*qkey, *(F.col(c).alias(f"_p{i}") for i, c in enumerate(CELL)))
+            met = above.join(cells.select("*", *parents), [*keys, *(f"_p{i}" for i in range(len(CELL)))])
+        nearest = [_offset(F.least(F.greatest(F.col(q), F.col(a)), F.col(b)), q) for q, a, b in zip(QUERY, low, high)]
+        farthest = [F.greatest(_offset(F.col(a), q), _offset(F.col(b), q)) for q, a, b in zip(QUERY, low, high)]
+        met = met.select(*qkey, *CELL, "_weight", _total(nearest).alias("_nearest"), _total(farthest).alias("_farthest"))
+        outwards = Window.partitionBy(*qkey).orderBy("_farthest", *CELL).rowsBetween(Window.unboundedPreceding, 0)
+        sure = F.when(F.sum("_weight").over(outwards) >= F.lit(k), F.col("_farthest"))
+        met = met.withColumn("_sure", sure).withColumn("_reach", F.min("_sure").over(Window.partitionBy(*qkey)))
+        kept = met.where(F.col("_nearest") <= F.col("_reach")).select(*qkey, *CELL)
+    found = kept.join(index.select("*", *_cells(FEATURES, lowest)), [*keys, *CELL]).withColumn("sq_distance", _sq_distance())
+    order = _total([_offset(F.col(f), q) for f, q in zip(FEATURES, QUERY)])
+    return _rank(found.withColumn("_order", order), k, keys, "_order")
+
+
+def _rank(cand: DataFrame, k: int, keys: list[str], by: str = "sq_distance") -> DataFrame:
     """Neighbour ranks of candidates that hold each query's k nearest points."""
     qkey = [*keys, *QUERY]
     order = (
         Window.partitionBy(*qkey)
-        .orderBy(F.col("sq_distance").asc(), F.col("ITEM_ID").asc(), *[F.col(f).asc() for f in FEATURES])
+        .orderBy(F.col(by).asc(), F.col("ITEM_ID").asc(), *[F.col(f).asc() for f in FEATURES])
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     ranked = cand.withColumn("_before", F.sum("weight").over(order) - F.col("weight"))
@@ -149,17 +163,6 @@ def _rank(cand: DataFrame, k: int, keys: list[str]) -> DataFrame:
     )
 
 
-def _within(level: int):
-    return F.col("sq_distance") <= F.lit(4**level)
-
-
-def _level_for(bound, top_level: int):
-    """Smallest level L with 4^L >= bound (so width 2^L reaches the bound), capped at the top."""
-    guess = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(bound, F.lit(1)).cast("double")) / 2).cast("int"))
-    fixed = F.when(F.pow(F.lit(4.0), guess) < bound.cast("double"), guess + 1).otherwise(guess)
-    return F.when(bound.isNull(), F.lit(top_level)).otherwise(F.least(fixed, F.lit(top_level)))
-
-
 def knn_points(
     index: DataFrame, vectors: DataFrame, k: int, keys: list[str] | None = None, first_level: int = 3
 ) -> DataFrame:
@@ -171,11 +174,8 @@ def knn_points(
     Queries whose key has fewer than ``k`` index points are not answered; callers
     that need a hard failure call ``check_index_size`` first.
 
-    Round one needs no sort to decide: one aggregate per query gives the weight within
-    distance 2^L, the total weight and the farthest candidate. Accepted queries rank
-    only their candidates within 2^L. For the others, the farthest candidate bounds
-    the k-th distance whenever the candidates weigh at least k (any k of them are at
-    most that far), and round two uses the level that bound calls for.
+    Round one takes one join and one aggregate; only queries that it leaves open, far from
+    most points, search the pyramid.
     """
     keys = keys or []
     if keys:
@@ -184,52 +184,15 @@ def knn_points(
         index = index.join(sizes, on=keys, how="left_semi")
     index = index.checkpoint(eager=True)
     vectors = vectors.checkpoint(eager=True)
-    far = vectors.where(_is_far())
-    if not far.isEmpty():
-        near = knn_points(index, vectors.where(~_is_far()), k, keys, first_level)
-        return near.unionByName(_rank_far(index, far, k, keys).checkpoint(eager=True))
-    pending = vectors
-    top_level = max(0, math.ceil(math.log2(_span(index, pending) + 1)))
-    start = min(first_level, top_level)
     qkey = [*keys, *QUERY]
-
-    cand = _candidates(index, pending.withColumn("_level", F.lit(start)), [start], keys)
-    inside = _within(start) | F.lit(start == top_level)
-    wider = [lv for lv in range(start + 1, start + 4) if lv < top_level]
-
-    def weight_within(level: int):
-        return F.sum(F.when(_within(level), F.col("weight")).otherwise(F.lit(0))).alias(f"_w{level}")
-
-    summary = cand.groupBy(*qkey).agg(
-        F.sum(F.when(inside, F.col("weight")).otherwise(F.lit(0))).alias("_near"),
-        *[weight_within(lv) for lv in wider],
-        F.sum("weight").alias("_total"),
-        F.max("sq_distance").alias("_far"),
-    ).checkpoint(eager=True)
-    accepted = summary.where(F.col("_near") >= F.lit(k)).select(*qkey)
-    done = _rank(cand.where(inside).join(accepted, on=qkey, how="left_semi"), k, keys).checkpoint(eager=True)
-    if start == top_level:
-        return done
-    # Remaining queries, each with the level its bound calls for (the top level without
-    # one). Candidates are a subset of the index, so k of their weight within 2^L
-    # proves the k-th distance is at most 2^L; failing that, the farthest candidate
-    # bounds it when the candidates weigh at least k.
-    bound = F.when(F.col("_total") >= F.lit(k), F.col("_far"))
-    for lv in reversed(wider):
-        bound = F.when(F.col(f"_w{lv}") >= F.lit(k), F.lit(4**lv)).otherwise(bound)
-    bounded = summary.where(F.col("_near") < F.lit(k)).select(*qkey, bound.cast("bigint").alias("_bound"))
-    unseen = pending.join(summary.select(*qkey), on=qkey, how="left_anti").withColumn(
-        "_bound", F.lit(None).cast("bigint")
-    )
-    rest = bounded.unionByName(unseen).select(*qkey, _level_for(F.col("_bound"), top_level).alias("_level"))
-    rest = rest.checkpoint(eager=True)
-    levels = sorted(r["_level"] for r in rest.select("_level").distinct().collect())
-    if not levels:
-        return done
-    cand2 = _candidates(index, rest, levels, keys)
-    radius = F.pow(F.lit(4.0), F.col("_level"))
-    cand2 = cand2.where((F.col("sq_distance") <= radius) | (F.col("_level") == F.lit(top_level)))
-    return done.unionByName(_rank(cand2, k, keys).checkpoint(eager=True))
+    inside = _candidates(index, vectors, first_level, keys).where(F.col("sq_distance") <= F.lit(4**first_level))
+    enough = inside.groupBy(*qkey).agg(F.sum("weight").alias("_near")).where(F.col("_near") >= F.lit(k)).select(*qkey)
+    enough = enough.checkpoint(eager=True)
+    done = _rank(inside.join(enough, on=qkey, how="left_semi"), k, keys)
+    rest = vectors.join(enough, on=qkey, how="left_anti").checkpoint(eager=True)
+    if not rest.isEmpty():
+        done = done.unionByName(_search_pyramid(index, rest, k, keys, first_level))
+    return done.checkpoint(eager=True)
 
 
 def neighbour_rows(compact: DataFrame, keys: list[str] | None = None) -> DataFrame:

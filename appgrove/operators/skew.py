@@ -1,45 +1,30 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A shuffle join sends every row of a key to one task. ``salted_join`` first finds the
-keys that hold more than ``share`` of the large side (one aggregate over a hash of the
-key columns, combined map-side), then spreads each such key's rows over ``salts``
-buckets and repeats only that key's rows of the small side once per bucket. Other
-keys join as usual. The join itself still compares the real key columns, so the
-result is the same multiset of rows as the plain join for inner, left, left-semi and
-left-anti joins.
+A shuffle join sends every row of a key to one task. ``salted_join`` divides the rows of
+a key into parts of bounded size, each joined on its own, and repeats the key's rows of
+the small side once per part. The join still compares the real key columns, so the result
+is the same multiset of rows as that of the plain join.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HASH = "_key_hash"
-
-
-def _key_hash(keys: list[str]):
-    return F.xxhash64(*[F.col(k) for k in keys])
+ROWS_PER_PART = 1_000_000
 
 
-def hot_keys(df: DataFrame, keys: str | list[str], share: float) -> list[int]:
-    """Hashes of the non-null key combinations holding more than ``share`` of the rows.
+def key_parts(big: DataFrame, keys: list[str], rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """(_key, _parts) for keys of more than ``rows_per_part`` rows; ``_key`` is the key's hash.
 
-    At most 1/share combinations can qualify, so the list is small by construction.
+    There are fewer such keys than the table has rows divided by ``rows_per_part``.
     """
-    keys = [keys] if isinstance(keys, str) else keys
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    hashed = df.select(F.when(present, _key_hash(keys)).alias(_HASH))
-    # One scan of the key columns: rows per key (nulls as one group), kept for two small reads.
-    stats = hashed.groupBy(_HASH).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
-    total = stats.agg(F.sum("_n").alias("t")).first()["t"]
-    if not total:
-        return []
-    stats = stats.where(F.col(_HASH).isNotNull())
-    limit = int(1 / share) + 1
-    rows = stats.where(F.col("_n") > F.lit(share * total)).orderBy(F.col("_n").desc()).limit(limit).collect()
-    return [r[_HASH] for r in rows]
+    known = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    sizes = big.where(known).groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    return sizes.where(F.col("_rows") > rows_per_part).select("_key", F.ceil(F.col("_rows") / rows_per_part).alias("_parts"))
 
 
 def salted_join(
@@ -47,22 +32,25 @@ def salted_join(
     small: DataFrame,
     keys: str | list[str],
     how: str = "inner",
-    share: float = 0.01,
-    salts: int = 64,
+    rows_per_part: int = ROWS_PER_PART,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """``big.join(small, keys, how)`` with the rows of hot keys spread over ``salts`` tasks.
+    """``big.join(small, keys, how)`` with at most about ``rows_per_part`` rows of a key in one task.
+
+    ``how`` is "inner", "left", "left_semi" or "left_anti": the joins that keep or drop rows
+    of ``big``. Null keys never match; their rows are spread over all tasks. Rows are counted
+    in ``sized_by``, if given: a cheaper table with no fewer rows per key.
 
-    ``how`` is "inner", "left", "left_semi" or "left_anti": the joins that keep or drop
-    rows of ``big``. Null keys never match.
+    A row's part follows from its values, so a task that runs again deals rows as before.
+    Rows equal in every column share a part.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    hot = hot_keys(big, keys, share)
-    if not hot:
-        return big.join(small, on=keys, how=how)
-    is_hot = _key_hash(keys).isin(hot)
-    # The row id spreads even identical rows of a hot key over the buckets.
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id()), F.lit(salts))
-    salted_big = big.withColumn("_salt", F.when(is_hot, spread).otherwise(F.lit(0)))
-    repeats = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn("_salt", F.explode(repeats))
-    return salted_big.join(salted_small, on=[*keys, "_salt"], how=how).drop("_salt")
+    parts = F.broadcast(key_parts(big if sized_by is None else sized_by, keys, rows_per_part))
+    key, count = F.xxhash64(*keys), F.coalesce("_parts", F.lit(1))
+    row = F.xxhash64(*big.columns)
+    known = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    salted = big.withColumn("_key", key).join(parts, "_key", "left")
+    salted = salted.withColumn("_salt", F.when(known, F.pmod(row, count)).otherwise(row)).drop("_key", "_parts")
+    repeated = small.withColumn("_key", key).join(parts, "_key", "left")
+    repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))).drop("_key", "_parts")
+    return salted.join(repeated, on=[*keys, "_salt"], how=how).drop("_salt")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgrove.config import RecommenderConfig
+from appgrove.operators import audit
 from appgrove.operators import cleaning as C
 from appgrove.operators import engagement as E
-from appgrove.operators import features as FT
+from appgrove.operators import related
 from appgrove.sources.tables import RawTables
 
 DEFAULT = RecommenderConfig()
@@ -41,9 +42,17 @@ class Exploration:
     def segment(self) -> DataFrame:
         return C.segment_interactions(self.clean_interactions, self.user_tags, self.cfg.vertical)
 
+    @property
+    def tagged_usage(self) -> DataFrame:
+        return E.tagged_usage(self.clean_interactions, self.user_tags)
+
+    @property
+    def segment_usage(self) -> DataFrame:
+        return E.tagged_usage(self.clean_interactions, self.user_tags.where(F.col("VERTICALS") == F.lit(self.cfg.vertical)))
+
     @property
     def segment_breadth(self) -> DataFrame:
-        return FT.segment_user_breadth(self.segment)
+        return E.segment_user_breadth(self.segment_usage)
 
     @property
     def breadth_with_signup(self) -> DataFrame:
@@ -68,6 +77,12 @@ def scan_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RawTables(spark, tables_dir).apps
 
 
+def audit_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file of the log: rows that are reloaded, noise or unmatched."""
+    raw = RawTables(spark, tables_dir)
+    return audit.audit_exports(raw.interactions, raw.users, raw.apps, DEFAULT.sentinel)
+
+
 # --- cleaning -----------------------------------------------------------------------
 
 
@@ -181,6 +196,11 @@ def cold_start_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
     return E.cold_start_recommendations(inactive, E.item_popularity(x.clean_interactions), x.raw.apps, x.cfg.n)
 
 
+def related_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of apps that the same users have, with lift."""
+    return related.related_apps(Exploration(spark, tables_dir).clean_interactions)
+
+
 # --- verticals ------------------------------------------------------------------------
 
 
@@ -191,28 +211,28 @@ def users_per_vertical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interactions_per_vertical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean interactions per vertical, counted under every tag of the user."""
-    return E.interactions_per_vertical(Exploration(spark, tables_dir).interactions_with_users)
+    return E.interactions_per_vertical(Exploration(spark, tables_dir).tagged_usage)
 
 
 def vertical_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean interactions per vertical and app."""
-    return E.vertical_item_counts(Exploration(spark, tables_dir).interactions_with_users)
+    return E.vertical_item_counts(Exploration(spark, tables_dir).tagged_usage)
 
 
 def vertical_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct apps used within each vertical."""
-    return E.vertical_breadth(Exploration(spark, tables_dir).interactions_with_users)
+    return E.vertical_breadth(Exploration(spark, tables_dir).tagged_usage)
 
 
 def growth_headroom_per_vertical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertical, the 95th percentile of user breadth above the median."""
-    return E.growth_headroom_per_vertical(Exploration(spark, tables_dir).interactions_with_users)
+    return E.growth_headroom_per_vertical(Exploration(spark, tables_dir).tagged_usage)
 
 
 def top_items_per_vertical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six most used catalogue apps of each vertical."""
     x = Exploration(spark, tables_dir)
-    return E.top_items_per_vertical(E.vertical_item_counts(x.interactions_with_users), x.raw.apps, x.cfg.n)
+    return E.top_items_per_vertical(E.vertical_item_counts(x.tagged_usage), x.raw.apps, x.cfg.n)
 
 
 # --- the segment ----------------------------------------------------------------------
@@ -220,7 +240,7 @@ def top_items_per_vertical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_user_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entertainment rows per user and app."""
-    return FT.segment_user_item_counts(Exploration(spark, tables_dir).segment)
+    return E.segment_user_item_counts(Exploration(spark, tables_dir).segment_usage)
 
 
 def segment_user_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,3 +197,23 @@ SELECT unnest([0.5, 0.7, 0.95])::DOUBLE AS quantile, unnest(v)::DOUBLE AS value
 SCAN_INTERACTIONS_SQL = "SELECT * FROM interactions"
 SCAN_USERS_SQL = "SELECT * FROM users"
 SCAN_ITEMS_SQL = "SELECT * FROM apps"
+RELATED_APPS_SQL = _with("""
+, used AS (SELECT DISTINCT USER_ID, ITEM_ID FROM clean_interactions WHERE USER_ID IS NOT NULL AND ITEM_ID IS NOT NULL),
+each_app AS (SELECT ITEM_ID, COUNT(*) AS users FROM used GROUP BY ITEM_ID)
+SELECT item_a, item_b, a.users AS users_a, b.users AS users_b, users_both,
+       users_both * (SELECT COUNT(DISTINCT USER_ID) FROM used)::DOUBLE / (a.users * b.users) AS lift
+FROM (SELECT x.ITEM_ID AS item_a, y.ITEM_ID AS item_b, COUNT(*) AS users_both
+      FROM used x JOIN used y ON x.USER_ID = y.USER_ID AND x.ITEM_ID < y.ITEM_ID GROUP BY ALL) p
+JOIN each_app a ON a.ITEM_ID = item_a JOIN each_app b ON b.ITEM_ID = item_b
+""")
+AUDIT_EXPORTS_SQL = r"""
+SELECT SOURCE_FILE, COUNT(*) AS row_count,
+       COUNT(*) FILTER (INGESTED_AT > first_load) AS reloaded,
+       COUNT(*) FILTER (ITEM_ID = '\\N') AS sentinel_items,
+       COUNT(*) FILTER (ITEM_ID IS NULL) AS null_items,
+       COUNT(*) FILTER (ITEM_ID <> '\\N' AND ITEM_ID NOT IN (SELECT ITEM_ID FROM apps WHERE ITEM_ID IS NOT NULL)) AS unknown_items,
+       COUNT(*) FILTER (USER_ID IS NULL) AS null_users,
+       COUNT(*) FILTER (USER_ID NOT IN (SELECT USER_ID FROM users WHERE USER_ID IS NOT NULL)) AS unknown_users
+FROM (SELECT *, MIN(INGESTED_AT) OVER (PARTITION BY SOURCE_FILE) AS first_load FROM interactions)
+GROUP BY SOURCE_FILE
+"""

@@ -3,11 +3,18 @@ request serving."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appgrove.config import RecommenderConfig
+from appgrove.functions.metrics import precision, recall
+from appgrove.operators import engagement as E
+from appgrove.operators import evaluation as EV
+from appgrove.operators.cleaning import explode_verticals
 from appgrove.operators.features import FEATURES
+from appgrove.operators.lists import full_lists
 from appgrove.operators.serving import answer_requests, rejection_reason
 from appgrove.plans.training import KEYS, FeaturePipeline, TrainingJob, fit_model
 from appgrove.sources.tables import RawTables
@@ -43,9 +50,7 @@ def top_n_items(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame
 def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six apps for every entertainment user from the stored model; stored as a table by user."""
     job = TrainingJob(spark, tables_dir)
-    model = job.load_model()
-    recs = model.recommend(model.seeds, ["USER_ID"], job.cfg.n).select("USER_ID", "rank", "ITEM_ID")
-    job.store.write("recommendations", recs.repartitionByRange("USER_ID").sortWithinPartitions("USER_ID", "rank"), tag=job.tag)
+    job.store.write("recommendations", job.recommendations().repartitionByRange("USER_ID").sortWithinPartitions("USER_ID", "rank"), tag=job.tag)
     return job.store.read("recommendations", job.tag)
 
 
@@ -113,3 +118,58 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("recommendations") / F.sum("recommendations").over(every)).alias("share"),
         (F.count_if(F.col("recommendations") > 0).over(every) / F.count(F.lit(1)).over(every)).alias("coverage"),
     )
+
+
+def full_recommendation_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six apps for every user that they don't have yet: from the model, their verticals, then overall."""
+    pipe = FeaturePipeline(RawTables(spark, tables_dir), DEFAULT)
+    clean, apps, tags = pipe.clean_interactions, pipe.raw.apps, explode_verticals(pipe.clean_users)
+    owned = clean.where(F.col("USER_ID").isNotNull() & F.col("ITEM_ID").isNotNull()).select("USER_ID", "ITEM_ID").distinct()
+    top = E.top_items_per_vertical(E.vertical_item_counts(E.tagged_usage(clean, tags)), apps, DEFAULT.n)
+    popular = E.item_popularity(clean).join(apps.select("ITEM_ID").distinct(), "ITEM_ID", "left_semi")
+    users = pipe.raw.users.where(F.col("USER_ID").isNotNull()).select("USER_ID").distinct()
+    model = recommend_excluding_owned(spark, tables_dir)
+    return full_lists(users, model, owned.checkpoint(), tags, top, popular.checkpoint(), DEFAULT.n)
+
+
+def tune_neighbours(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (25, 50, 100, 200, 400)) -> DataFrame:
+    """Length, precision and recall of the model's lists on all held-out users, per number of neighbours.
+
+    One search at the largest k serves all: the lists of a smaller k are made of the apps
+    first met within k neighbours.
+    """
+    job = TrainingJob(spark, tables_dir)
+    model = job.load_model()
+    points = model.index.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
+    ks = tuple(k for k in ks if k <= points)
+    cohort = EV.evaluation_cohort(job.features(), job.cfg)
+    cases = EV.evaluation_cases(EV.relevant_items(cohort), cohort).checkpoint()
+    schema = "k bigint, users bigint, mean_apps double, mean_precision double, mean_recall double"
+    if not ks:
+        return spark.createDataFrame([], schema)
+    found = replace(model, cfg=replace(job.cfg, k=max(ks))).recommend(cases, ["USER_ID"], job.cfg.n)
+    found = found.groupBy("USER_ID").agg(F.sort_array(F.collect_list(F.struct("first_rank", "ITEM_ID"))).alias("found"))
+    lists = cases.select("USER_ID", "relevant_apps").join(found, "USER_ID", "left")
+    scores = []
+    for k in ks:
+        apps = F.transform(F.filter("found", lambda e, k=k: e["first_rank"] <= k), lambda e: e["ITEM_ID"])
+        apps, relevant = F.coalesce(apps, F.array().cast("array<string>")), F.col("relevant_apps")
+        means = (F.avg(x) for x in (F.size(apps), precision(apps, relevant), recall(apps, relevant)))
+        scores.append(F.struct(F.lit(k).cast("bigint"), F.count(F.lit(1)), *means).cast(f"struct<{schema.replace(' ', ':').replace(',:', ',')}>"))
+    return lists.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+
+
+def model_drift(spark: SparkSession, tables_dir: str, loaded_before: str = "2022-10-15 00:00:00+00:00") -> DataFrame:
+    """Per catalogue app, how its share of recommendations differs between two stored models.
+
+    One model is fitted on the interactions loaded before an instant, the other on all.
+    Both stay stored, each under its own parameters.
+    """
+    raw = RawTables(spark, tables_dir)
+    shares = raw.apps.select("ITEM_ID").distinct()
+    for name, cfg in (("share_before", replace(DEFAULT, loaded_before=loaded_before)), ("share_after", DEFAULT)):
+        counts = TrainingJob(spark, tables_dir, cfg, raw=raw).recommendations().groupBy("ITEM_ID").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        total = counts.agg(F.sum("n")).first()[0] or 1
+        share = counts.select("ITEM_ID", (F.col("n") / F.lit(total)).alias(name))
+        shares = shares.join(share, "ITEM_ID", "left").fillna(0.0, [name])
+    return shares.withColumn("change", F.col("share_after") - F.col("share_before"))

@@ -55,7 +55,10 @@ class FeaturePipeline:
 
     @property
     def clean_interactions(self) -> DataFrame:
-        return C.clean_interactions(self.raw.interactions, self.cfg.sentinel)
+        log = self.raw.interactions
+        if self.cfg.loaded_before is not None:
+            log = log.where(F.col("INGESTED_AT") < F.lit(self.cfg.loaded_before).cast("timestamp"))
+        return C.clean_interactions(log, self.cfg.sentinel)
 
     @property
     def clean_users(self) -> DataFrame:
@@ -110,13 +113,14 @@ class FeaturePipeline:
         segment is materialized once, because the rows, the breadth and the
         dictionary all derive from it.
         """
-        inter = self.clean_interactions.distinct()
-        seg = inter.join(self.tags().distinct(), on="USER_ID", how="inner").checkpoint(eager=True)
+        clean = self.clean_interactions
+        seg = salted_join(clean.distinct(), self.tags().distinct(), "USER_ID", sized_by=clean).checkpoint(eager=True)
+        used = seg.where(F.col("ITEM_ID").isNotNull()).select(*KEYS, "ITEM_ID").distinct()
+        catalogue, codes = FT.coded_catalogue(used, self.apps_dated.distinct(), KEYS)
         rows = FT.attach_user_breadth(seg, FT.segment_user_breadth(seg, KEYS), KEYS)
-        rows = FT.attach_item_attributes(rows, self.apps_dated.distinct())
-        rows = FT.age_in_months(rows, self.cfg.as_of)
-        codes = FT.category_codes(rows, KEYS)
-        rows = FT.apply_category_codes(rows, codes, KEYS)
+        attributes = ["TIMESTAMP", "app_created_date", "PRODUCT_CATEGORY_mapping"]
+        rows = rows.join(catalogue.select(*KEYS, "ITEM_ID", *attributes), [*KEYS, "ITEM_ID"], "left")
+        rows = FT.age_in_months(rows.fillna(-1, ["PRODUCT_CATEGORY_mapping"]), self.cfg.as_of)
         return FT.training_features(rows, self.cfg, KEYS), codes
 
     def features(self) -> DataFrame:
@@ -218,6 +222,11 @@ class TrainingJob:
             cfg=self.cfg,
         )
 
+    def recommendations(self) -> DataFrame:
+        """The stored model's apps for every user with a seed: USER_ID, rank, ITEM_ID."""
+        model = self.load_model().check()
+        return model.recommend(model.seeds, ["USER_ID"], self.cfg.n).select("USER_ID", "rank", "ITEM_ID")
+
     # evaluate
 
     def scored_cases(self, model: RecommenderModel) -> DataFrame:

@@ -143,3 +143,29 @@ def test_unknown_or_incomplete_seed_gets_nothing(spark):
     assert model.generate_user_recs("half") == []
     assert model.generate_user_recs("u") == ["A", "B", "C", "D"]
     assert len(model.generate_user_recs("u", n=2)) == 2
+
+
+def test_queries_anywhere_meet_few_points(spark, monkeypatch):
+    """Queries far outside the index, up to the ends of a bigint, are exact without meeting all of it."""
+    rng = random.Random(5)
+    points = [(f"APP_{rng.randint(0, 9)}", rng.randint(-1, 9), rng.randint(0, 90), rng.randint(-12, 400)) for _ in range(3000)]
+    largest = (1 << 63) - 1
+    queries = [(0, 0, 0), (10**6, 50, 50), (-(10**12), 7, 10**12), (largest, -largest - 1, 5), (3, 45, -largest - 1), (4, 2000, 200)]
+    pts = spark.createDataFrame(points, "ITEM_ID string, PRODUCT_CATEGORY_mapping bigint, months_apps bigint, months_linker bigint")
+    vectors = spark.createDataFrame(queries, "q_PRODUCT_CATEGORY_mapping bigint, q_months_apps bigint, q_months_linker bigint")
+    met, rank = [], NB._rank
+
+    def counted(cand, *args):
+        met.append(cand.count())
+        return rank(cand, *args)
+
+    monkeypatch.setattr(NB, "_rank", counted)
+    compact = NB.knn_points(NB.build_index(pts), vectors, 25)
+    assert sum(met) < len(points) * len(queries) / 4
+    found = {}
+    for r in NB.neighbour_rows(compact).collect():
+        found.setdefault(tuple(r[q] for q in NB.QUERY), []).append((r.neighbour_rank, r.sq_distance, r.ITEM_ID))
+    for query in queries:
+        expected = brute_force([("", *p) for p in points], query, 25)
+        fits = [(d if d <= largest else None, i) for d, i in expected]
+        assert [(d, i) for _, d, i in sorted(found[query], key=lambda r: r[0])] == fits, query

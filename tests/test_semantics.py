@@ -15,6 +15,8 @@ from appgrove.operators import engagement as E
 from appgrove.operators import evaluation as EV
 from appgrove.operators import features as FT
 from appgrove.operators.ordering import dense_positions
+from appgrove.plans.training import FeaturePipeline
+from appgrove.sources.tables import RawTables
 
 TWO_CHAR = chr(92) + "N"
 INTER = "USER_ID string, ITEM_ID string, SOURCE_FILE string, INGESTED_AT timestamp"
@@ -181,3 +183,28 @@ def test_repeated_user_rows_and_tags_multiply_join_rows(spark):
     assert sorted((r.USER_ID or "", r.VERTICALS or "") for r in joined.collect()) == [("", ""), ("u", "e"), ("u", "e"), ("u", "m")]
     segment = C.segment_interactions(inter, C.explode_verticals(C.clean_users(users)), "e")
     assert segment.count() == 2
+
+
+def test_an_epoch_out_of_range_gives_a_null_date(spark):
+    apps = spark.createDataFrame([("A", "x", 1_600_000_000), ("B", "x", 1_600_000_000_000_000), ("C", None, None)], "ITEM_ID string, PRODUCT_CATEGORY string, TIMESTAMP bigint")
+    dates = {r.ITEM_ID: r.app_created_date for r in C.creation_dates(apps).collect()}
+    assert dates == {"A": dt.datetime(2020, 9, 13, 12, 26, 40), "B": None, "C": None}
+
+
+def test_rows_that_differ_in_an_extra_column_stay_apart(spark, tmp_path):
+    """Columns beyond the declared ones, here of all three tables, count until repeats are removed."""
+    log = "'u' USER_ID", "'A' ITEM_ID", "'f' SOURCE_FILE", "timestamp_seconds(0) INGESTED_AT", "id div 2 EXTRA"
+    spark.range(4).selectExpr(*log).write.parquet(f"{tmp_path}/interactions.parquet")
+    spark.range(4).selectExpr("'u' USER_ID", "'1600000000' TIMESTAMP", "'entertainment' VERTICALS", "id div 2 EXTRA").write.parquet(f"{tmp_path}/users.parquet")
+    spark.range(6).selectExpr("'A' ITEM_ID", "'x' PRODUCT_CATEGORY", "1500000000L TIMESTAMP", "id div 2 EXTRA").write.parquet(f"{tmp_path}/apps.parquet")
+    rows = FeaturePipeline(RawTables(spark, str(tmp_path))).features().collect()
+    assert len(rows) == 2 * 2 * 3 and len(set(rows)) == 1
+
+
+def test_the_log_is_reduced_before_it_meets_the_tags(spark):
+    clean = spark.createDataFrame([("u", "A"), ("u", "A"), ("u", None), (None, "A")], "USER_ID string, ITEM_ID string")
+    tags = spark.createDataFrame([("u", "x"), ("u", "x"), ("u", "y"), ("v", "x"), ("u", None)], "USER_ID string, VERTICALS string")
+    usage = E.tagged_usage(clean, tags)
+    assert sorted(map(tuple, usage.collect()), key=str) == [("x", "u", "A", 4), ("x", "u", None, 2), ("y", "u", "A", 2), ("y", "u", None, 1)]
+    plan = usage._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")  # the aggregates lie below the join

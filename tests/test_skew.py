@@ -1,39 +1,48 @@
-"""A salted join returns exactly the plain join's rows, however hot one key is."""
+"""A salted join returns exactly the plain join's rows, however many rows one key has."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from appgrove.operators.skew import hot_keys, salted_join
+from appgrove.operators.skew import key_parts, salted_join
 from tests.support import rows_of_spark
 
+JOINS = ["inner", "left", "left_semi", "left_anti"]
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+
+@pytest.mark.parametrize("how", JOINS)
 def test_salted_join_equals_plain_join(spark, how):
     # Made-up rows: one key holds most rows (many identical), plus nulls and unmatched keys.
     big_rows = [("hot", "x")] * 300 + [("hot", f"v{i}") for i in range(50)] + [("a", "y"), ("b", "z"), (None, "n"), ("nomatch", "q")]
     small_rows = [("hot", 1), ("hot", 2), ("a", 3), ("b", 4), (None, 5)]
     big = spark.createDataFrame(big_rows, "k string, v string").repartition(4)
     small = spark.createDataFrame(small_rows, "k string, w int")
-    assert len(hot_keys(big, "k", 0.05)) == 1
-    salted = salted_join(big, small, "k", how=how, share=0.05, salts=8)
+    salted = salted_join(big, small, "k", how, rows_per_part=40)
     plain = big.join(small, on="k", how=how)
-    assert rows_of_spark(salted.select("k", "v", "w")) == rows_of_spark(plain.select("k", "v", "w"))
+    assert rows_of_spark(salted.select(*plain.columns)) == rows_of_spark(plain)
 
 
-def test_no_hot_key_is_a_plain_join(spark):
-    big = spark.createDataFrame([(str(i), i) for i in range(100)], "k string, v int")
-    small = spark.createDataFrame([(str(i), -i) for i in range(0, 100, 3)], "k string, w int")
-    assert hot_keys(big, "k", 0.05) == []
-    assert rows_of_spark(salted_join(big, small, "k")) == rows_of_spark(big.join(small, on="k"))
+@pytest.mark.parametrize("how", JOINS)
+def test_keys_of_two_columns(spark, how):
+    big = spark.createDataFrame([("h", 1, "x")] * 200 + [("h", 2, "y"), ("a", 1, "z"), (None, 1, "n")], "k1 string, k2 int, v string")
+    small = spark.createDataFrame([("h", 1), ("a", 1), ("a", 1)], "k1 string, k2 int")
+    salted = salted_join(big, small, ["k1", "k2"], how, rows_per_part=30, sized_by=big.select("k1", "k2"))
+    assert rows_of_spark(salted) == rows_of_spark(big.join(small, on=["k1", "k2"], how=how))
 
 
-@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
-def test_salted_semi_and_anti_joins(spark, how):
-    # Made-up rows: a hot key on two columns, repeated rows, and a null key part.
-    big = spark.createDataFrame(
-        [("h", 1, "x")] * 200 + [("h", 2, "y"), ("a", 1, "z"), (None, 1, "n")], "k1 string, k2 int, v string"
-    )
-    small = spark.createDataFrame([("h", 1), ("a", 1), ("a", 1)], "k1 string, k2 int").distinct()
-    salted = salted_join(big, small, ["k1", "k2"], how=how, share=0.05, salts=8)
-    assert rows_of_spark(salted) == rows_of_spark(big.join(small, on=["k1", "k2"], how=how))
+def test_no_part_holds_many_rows_and_nulls_are_spread(spark, monkeypatch):
+    big = spark.range(4000).select(F.when(F.col("id") % 4 > 0, "hot").alias("k"), "id")
+    assert [tuple(r)[1] for r in key_parts(big, ["k"], 100).collect()] == [30]
+    dealt = {}
+    join = type(big).join
+
+    def seen(self, other, on=None, how=None):
+        if on == ["k", "_salt"]:
+            dealt["rows"] = self.groupBy("k", "_salt").count().groupBy("k").agg(F.max("count")).collect()
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(big), "join", seen)
+    assert salted_join(big, spark.createDataFrame([("hot", 1)], "k string, w int"), "k", "left", 100).count() == 4000
+    largest = dict(map(tuple, dealt["rows"]))
+    assert largest["hot"] < 200 and largest[None] == 1
