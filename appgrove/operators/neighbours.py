@@ -37,7 +37,7 @@ from appgrove.operators.skew import salted_join
 
 QUERY = ["q_" + f for f in FEATURES]
 #: Levels between the cell widths of the pyramid: 2^STEP cells a feature in one of the next wider.
-STEP = 3
+STEP = 4
 
 
 class IndexTooSmallError(ValueError):
@@ -112,10 +112,10 @@ def _candidates(index: DataFrame, queries: DataFrame, level: int, keys: list[str
 
 
 def _top_level(index: DataFrame, lowest: int) -> int:
-    """A level whose cells are wider than the index, a number of steps above the lowest."""
+    """The level to start from, a number of steps above the lowest: at most 2^STEP + 1 cells a feature hold the index."""
     row = index.agg(*[(F.max(f) - F.min(f)).alias(f) for f in FEATURES]).first()
     wanted = max((row[f] or 0) for f in FEATURES).bit_length()
-    return lowest + STEP * max(0, math.ceil((wanted - lowest) / STEP))
+    return lowest + STEP * max(0, math.ceil((wanted - lowest) / STEP) - 1)
 
 
 def _search_pyramid(index: DataFrame, queries: DataFrame, k: int, keys: list[str], lowest: int) -> DataFrame:
@@ -127,7 +127,7 @@ def _search_pyramid(index: DataFrame, queries: DataFrame, k: int, keys: list[str
     kept = queries.withColumn("_top", F.lit(0))
     for level in range(top, lowest - 1, -STEP):
         cells = index.groupBy(*keys, *_cells(FEATURES, level)).agg(F.sum("weight").alias("_weight"), *box)
-        if level == top:  # at most two cells a feature
+        if level == top:
             met = kept.join(cells.withColumn("_top", F.lit(0)), [*keys, "_top"]).drop("_top")
         else:
             parents = [F.shiftright(c, STEP).alias(f"_p{i}") for i, c in enumerate(CELL)]

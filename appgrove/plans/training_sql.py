@@ -277,3 +277,61 @@ SELECT VERTICALS, USER_ID, rank, ITEM_ID FROM (
   FROM pv_knn GROUP BY VERTICALS, USER_ID, ITEM_ID
 ) WHERE rank <= 6
 """)
+FULL_RECOMMENDATION_LISTS_SQL = _with(f"""
+, owned AS (SELECT DISTINCT USER_ID, ITEM_ID FROM clean_interactions WHERE USER_ID IS NOT NULL AND ITEM_ID IS NOT NULL),
+tag_counts AS (
+  SELECT t.VERTICALS, i.ITEM_ID, COUNT(*) AS count FROM clean_interactions i JOIN user_tags t ON i.USER_ID = t.USER_ID
+  WHERE t.VERTICALS IS NOT NULL AND i.ITEM_ID IN (SELECT ITEM_ID FROM apps) GROUP BY t.VERTICALS, i.ITEM_ID
+  QUALIFY row_number() OVER (PARTITION BY t.VERTICALS ORDER BY count DESC, i.ITEM_ID) <= 6
+),
+offers AS (
+  SELECT USER_ID, ITEM_ID, 1 AS part, rank AS place FROM ({RECOMMEND_EXCLUDING_OWNED_SQL})
+  UNION ALL
+  SELECT t.USER_ID, c.ITEM_ID, 2, -c.count FROM user_tags t JOIN tag_counts c ON t.VERTICALS = c.VERTICALS
+  UNION ALL
+  SELECT u.USER_ID, p.ITEM_ID, 3, -p.count FROM users u
+  CROSS JOIN (SELECT ITEM_ID, COUNT(*) AS count FROM clean_interactions WHERE ITEM_ID IN (SELECT ITEM_ID FROM apps) GROUP BY ITEM_ID) p
+),
+offered_first AS (
+  SELECT o.* FROM offers o ANTI JOIN owned w ON o.USER_ID = w.USER_ID AND o.ITEM_ID = w.ITEM_ID
+  QUALIFY row_number() OVER (PARTITION BY o.USER_ID, o.ITEM_ID ORDER BY part, place) = 1
+)
+SELECT USER_ID, row_number() OVER (PARTITION BY USER_ID ORDER BY part, place, ITEM_ID) AS rank, ITEM_ID,
+       ['model', 'vertical', 'popular'][part] AS source
+FROM offered_first QUALIFY rank <= 6
+""")
+TUNE_NEIGHBOURS_SQL = _with("""
+, ks AS (SELECT unnest([25, 50, 100, 200, 400]) AS k),
+ranked_points AS (
+  SELECT c.USER_ID, p.ITEM_ID,
+    row_number() OVER (PARTITION BY c.USER_ID ORDER BY
+      ((p.p0 - c.PRODUCT_CATEGORY_mapping) ** 2 + (p.p1 - c.months_apps) ** 2 + (p.p2 - c.months_linker) ** 2), p.ITEM_ID) AS place
+  FROM cases c CROSS JOIN points p
+  WHERE c.PRODUCT_CATEGORY_mapping IS NOT NULL AND c.months_apps IS NOT NULL AND c.months_linker IS NOT NULL
+),
+k_lists AS (
+  SELECT k, USER_ID, list(ITEM_ID) AS apps FROM (
+    SELECT k, USER_ID, ITEM_ID, MIN(place) AS first FROM ranked_points JOIN ks ON place <= k GROUP BY k, USER_ID, ITEM_ID
+    QUALIFY row_number() OVER (PARTITION BY k, USER_ID ORDER BY first) <= 6
+  ) GROUP BY ALL
+),
+k_scores AS (
+  SELECT ks.k, c.USER_ID, COALESCE(len(l.apps), 0) AS n, COALESCE(len(list_intersect(l.apps, c.relevant_apps)), 0) AS hits, len(c.relevant_apps) AS wanted
+  FROM ks LEFT JOIN cases c ON TRUE LEFT JOIN k_lists l ON l.k = ks.k AND l.USER_ID = c.USER_ID
+)
+SELECT k, COUNT(USER_ID) AS users, AVG(CASE WHEN USER_ID IS NOT NULL THEN n END) AS mean_apps,
+       AVG(CASE WHEN USER_ID IS NULL THEN NULL WHEN n = 0 THEN 0 ELSE hits / n END) AS mean_precision,
+       AVG(CASE WHEN USER_ID IS NULL THEN NULL WHEN wanted = 0 THEN 0 ELSE hits / wanted END) AS mean_recall
+FROM k_scores WHERE k <= (SELECT COUNT(*) FROM points) GROUP BY k
+""")
+_EARLIER = "(SELECT * FROM interactions WHERE INGESTED_AT < TIMESTAMPTZ '2022-10-15 00:00:00+00')"
+MODEL_DRIFT_SQL = f"""
+WITH before AS ({RECOMMEND_ALL_USERS_SQL.replace("FROM interactions", "FROM " + _EARLIER)}),
+after AS ({RECOMMEND_ALL_USERS_SQL}),
+shares AS (
+  SELECT ITEM_ID, (SELECT COUNT(*) FROM before b WHERE b.ITEM_ID = a.ITEM_ID) / (SELECT COUNT(*) FROM before) AS share_before,
+         (SELECT COUNT(*) FROM after b WHERE b.ITEM_ID = a.ITEM_ID) / (SELECT COUNT(*) FROM after) AS share_after
+  FROM (SELECT DISTINCT ITEM_ID FROM apps) a
+)
+SELECT *, share_after - share_before AS change FROM shares
+"""

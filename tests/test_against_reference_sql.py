@@ -82,6 +82,11 @@ CASES = [
     (X.scan_items, XS.SCAN_ITEMS_SQL),
     (T.evaluation_sample, TS.EVALUATION_SAMPLE_SQL),
     (R.per_vertical_recommendations, TS.PER_VERTICAL_RECOMMENDATIONS_SQL),
+    (X.related_apps, XS.RELATED_APPS_SQL),
+    (X.audit_exports, XS.AUDIT_EXPORTS_SQL),
+    (R.full_recommendation_lists, TS.FULL_RECOMMENDATION_LISTS_SQL),
+    (R.tune_neighbours, TS.TUNE_NEIGHBOURS_SQL),
+    (R.model_drift, TS.MODEL_DRIFT_SQL),
 ]
 
 DATASETS = ["sf0.001", "odd"]
