@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from appgrove.config import RecommenderConfig
@@ -150,13 +150,14 @@ def tune_neighbours(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] =
     found = replace(model, cfg=replace(job.cfg, k=max(ks))).recommend(cases, ["USER_ID"], job.cfg.n)
     found = found.groupBy("USER_ID").agg(F.sort_array(F.collect_list(F.struct("first_rank", "ITEM_ID"))).alias("found"))
     lists = cases.select("USER_ID", "relevant_apps").join(found, "USER_ID", "left")
-    scores = []
-    for k in ks:
-        apps = F.transform(F.filter("found", lambda e, k=k: e["first_rank"] <= k), lambda e: e["ITEM_ID"])
-        apps, relevant = F.coalesce(apps, F.array().cast("array<string>")), F.col("relevant_apps")
-        means = (F.avg(x) for x in (F.size(apps), precision(apps, relevant), recall(apps, relevant)))
-        scores.append(F.struct(F.lit(k).cast("bigint"), F.count(F.lit(1)), *means).cast(f"struct<{schema.replace(' ', ':').replace(',:', ',')}>"))
-    return lists.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+
+    def scores(k: int) -> Column:
+        near = F.filter("found", lambda e: e["first_rank"] <= k)
+        apps = F.coalesce(F.transform(near, lambda e: e["ITEM_ID"]), F.array().cast("array<string>"))
+        means = (F.avg(x) for x in (F.size(apps), precision(apps, F.col("relevant_apps")), recall(apps, F.col("relevant_apps"))))
+        return F.struct(F.lit(k), F.count(F.lit(1)), *means).cast(f"struct<{schema.replace(' ', ':').replace(',:', ',')}>")
+
+    return lists.agg(F.array(*map(scores, ks)).alias("scores")).select(F.inline("scores"))
 
 
 def model_drift(spark: SparkSession, tables_dir: str, loaded_before: str = "2022-10-15 00:00:00+00:00") -> DataFrame:
