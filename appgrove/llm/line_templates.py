@@ -1,17 +1,19 @@
 """Dropping lines that recur across documents with changing fields, such as notices and menus.
 
-Lines are parsed like log messages, by a tree of fixed depth: first by their number of
-tokens, then by their leading tokens. Within a leaf, the tokens of a line that fewer
+Tokens with digits are always fields. A line that recurs in enough documents but for these is
+dropped. Other lines are parsed like log messages, by a tree of fixed depth: first by their
+number of tokens, then by their leading tokens. Within a leaf, the tokens that fewer
 documents have at their place than the line's other tokens are fields, and a line's template
-is the line with its fields left open. Lines whose template recurs in enough documents are
-dropped.
+is the line with its fields left open. Ordinary prose can share such a template by chance, so
+it must recur in many more documents, and in a set share of all.
 
-All steps are DataFrame expressions. Equal lines are counted before anything is shuffled,
-so later steps see each distinct line once, however many documents hold it.
+All steps are DataFrame expressions. The texts are cut into lines once; the lines are stored
+with their hashes, and only those of busy leaves are read again.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,103 +32,101 @@ class TemplateRules:
 
     #: Leading tokens that lead to a leaf of the tree.
     depth: int = 3
-    #: Documents in which a template, or a token at its place in a leaf, must recur.
+    #: Documents in which a line must recur, and their least share of all.
     least_documents: int = 5
+    least_share: float = 0.0001
     #: Least share of a template's tokens that aren't fields.
     least_fixed: float = 0.6
-    #: Lines of fewer tokens say little, so they must recur in more documents: in so many, and in such a share of all.
+    #: Lines of fewer tokens say little, and so do templates with words left open: both must recur in more
+    #: documents, so many and in such a share of all.
     least_tokens: int = 4
-    short_documents: int = 25
-    short_share: float = 0.005
+    weak_documents: int = 25
+    weak_share: float = 0.005
 
 
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
+def _masked(line: Column) -> Column:
+    """A line with tokens one space apart, and those that hold digits left open."""
+    # Backwards, the start of such a token follows its digit too, so no token is tried at each of its letters.
+    backwards = F.reverse(F.regexp_replace(line, _FROM_DIGIT, "0"))
+    fields = F.when(line.rlike("[0-9]"), F.reverse(F.regexp_replace(backwards, _FROM_DIGIT, ">*<"))).otherwise(line)
+    return F.trim(F.when(line.rlike(_WIDE_BLANKS), F.regexp_replace(fields, _WIDE_BLANKS, " ")).otherwise(fields))
 
 
-def _masked_lines(text: Column) -> Column:
-    """The text's lines with tokens one space apart, and those that hold digits left open."""
-    # Backwards, the start of such a token follows its digit too, so no token is tried at each of its letters.
-    backwards = F.reverse(F.regexp_replace(text, _FROM_DIGIT, "0"))
-    masked = F.regexp_replace(F.reverse(F.regexp_replace(backwards, _FROM_DIGIT, ">*<")), _WIDE_BLANKS, " ")
-    return F.transform(_lines(masked), lambda line: F.trim(line))
+def _row_keys() -> list[Column]:
+    """What tells documents apart: hashes of the id (a null one has its own) and of the text."""
+    return [F.xxhash64("doc_id").alias("_id"), F.xxhash64("text").alias("_text")]
 
 
-def recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Keys of the distinct lines whose template recurs; a line counts once per document."""
-    own = documents.select("doc_id", F.explode(F.array_distinct(_masked_lines(F.col("text")))).alias("line"))
-    tokens = F.split("line", " ")
+def _stored_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
+    """One row per line: its document, place, masked text, hash, number of tokens and leaf."""
+    lines = documents.select(*_row_keys(), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.withColumn("line", _masked(F.col("line")))
     size = F.length("line") - F.length(F.translate("line", " ", "")) + 1
-    leaf = F.xxhash64(size, F.substring_index("line", " ", rules.depth))
+    leaf = F.xxhash64("size", F.substring_index("line", " ", rules.depth))
+    lines = lines.withColumn("size", size).withColumns({"key": F.xxhash64("line"), "leaf": leaf})
     # Short lines without letters, such as blank ones, rules and braces, are layout.
-    own = own.where((size >= rules.least_tokens) | F.col("line").rlike(r"\p{L}")).withColumns({"key": F.xxhash64("line"), "leaf": leaf})
-    # Counted by hashes first: most leaves hold one document's line, whose text is then never moved.
-    counted = (
-        own.groupBy("key", "leaf")
-        .agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .checkpoint()
-    )
-    rare = F.col("documents") < rules.least_documents
-    leaves = counted.groupBy("leaf").agg(F.sum("documents").alias("in_leaf"), F.max(rare).alias("mixed"))
-    busy = counted.join(leaves.where(F.col("in_leaf") >= rules.least_documents).select("leaf", "mixed"), "leaf").checkpoint()
-    texts = own.select("key", "line").join(busy.select("key"), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    busy = busy.join(texts, "key").checkpoint()
-    entry = F.transform(tokens, lambda token, place: F.struct(place.alias("place"), token.alias("token")))
-    known = F.filter(entry, lambda e: e["token"] != "<*>")
-    counts = ["key", "leaf", "documents", "first", "last"]
-    # A leaf without rare lines has no fields but the open tokens. Others need counts of their tokens,
-    # but only past the leading ones, which the whole leaf shares.
-    common = busy.where(~F.col("mixed")).select(*counts, F.size(tokens).alias("size"), known.alias("template"))
-    placed = busy.where("mixed").select("key", "leaf", "documents", F.posexplode(tokens).alias("place", "token"))
+    lines = lines.where((F.col("size") >= rules.least_tokens) | F.col("line").rlike(r"\p{L}"))
+    path = f"{work_root(documents.sparkSession)}/lines-{uuid.uuid4().hex}"
+    lines.write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
+
+
+def _templated_lines(lines: DataFrame, counted: DataFrame, rules: TemplateRules, weak: float) -> DataFrame:
+    """Keys of the lines whose template, with words left open, recurs in at least ``weak`` documents."""
+    leaves = counted.where(F.col("size") >= rules.least_tokens).groupBy("leaf").agg(F.sum("documents").alias("n"), F.count(F.lit(1)).alias("lines"))
+    # A leaf with one line has nothing to leave open.
+    busy = lines.join(leaves.where((F.col("n") >= weak) & (F.col("lines") > 1)).select("leaf"), "leaf", "left_semi")
+    busy = busy.select("_id", "key", "leaf", "size", "line").checkpoint()
+    texts = busy.groupBy("key", "leaf", "size").agg(F.count_distinct("_id").alias("documents"), F.first("line").alias("line")).checkpoint()
+    tokens = F.split("line", " ")
+    # Tokens are counted past the leading ones, which the whole leaf shares.
+    placed = texts.select("key", "leaf", "documents", F.posexplode(tokens).alias("place", "token"))
     placed = placed.where((F.col("place") >= rules.depth) & (F.col("token") != "<*>"))
-    fixed = placed.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("n")).where(F.col("n") >= rules.least_documents)
+    fixed = placed.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("n")).where(F.col("n") >= weak)
     marked = placed.join(fixed, ["leaf", "place", "token"])
     later = marked.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "place", "token")), asc=False).alias("later"))
-    leading = F.filter(known, lambda e: e["place"] < rules.depth)
+    entry = F.transform(F.slice(tokens, 1, rules.depth), lambda token, place: F.struct(place.alias("place"), token.alias("token")))
+    leading = F.filter(entry, lambda e: e["token"] != "<*>")
     # Fields vary, so their tokens are rarer than the fixed ones around them, however large the leaf is. A
     # template keeps the most frequent tokens, as many as it needs: if lines share more, they share these too.
-    needed = F.ceil(rules.least_fixed * F.size(tokens)).cast("int") - F.size(leading)
+    needed = F.ceil(rules.least_fixed * F.col("size")).cast("int") - F.size(leading)
     frequent = F.transform(F.slice("later", F.lit(1), F.greatest(needed, F.lit(0))), lambda e: F.struct(e["place"], e["token"]))
     template = F.when(F.col("later").isNull(), leading).otherwise(F.concat(leading, frequent))
-    fielded = busy.where("mixed").join(later, "key", "left").select(*counts, F.size(tokens).alias("size"), template.alias("template"))
-    templates = common.unionAll(fielded).where(F.size("template") >= rules.least_fixed * F.col("size"))
-    recurring = (
-        templates.withColumn("template", F.xxhash64("leaf", "template"))
-        .select("key", "template", "size", "documents", "first", "last")
-        .checkpoint()
-    )
-    short = max(rules.least_documents, rules.short_documents, rules.short_share * documents.count())
-    least = F.when(F.col("size") < rules.least_tokens, short).otherwise(rules.least_documents)
-    dropped = (
-        recurring.groupBy("template", "size")
-        .agg(F.sum("documents").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
-        .where((F.col("n") >= least) & (F.col("first") < F.col("last")))
-    )
-    return recurring.join(dropped.select("template"), "template", "left_semi").select("key")
+    templates = texts.join(later, "key", "left").select("key", "leaf", "size", template.alias("template"))
+    templates = templates.where(F.size("template") >= rules.least_fixed * F.col("size"))
+    templates = templates.select("key", F.xxhash64("leaf", "template").alias("template")).checkpoint()
+    recurring = busy.select("_id", "key").join(templates, "key").groupBy("template").agg(F.count_distinct("_id").alias("n"))
+    return templates.join(recurring.where(F.col("n") >= weak), "template", "left_semi").select("key")
+
+
+def _recurring_lines(lines: DataFrame, documents: int, rules: TemplateRules) -> DataFrame:
+    """Keys of the lines to drop; a line counts once per document."""
+    weak = max(rules.weak_documents, rules.weak_share * documents)
+    least = F.when(F.col("size") < rules.least_tokens, weak).otherwise(max(rules.least_documents, rules.least_share * documents))
+    counted = lines.groupBy("key", "leaf", "size").agg(F.count_distinct("_id").alias("documents")).checkpoint()
+    same = counted.where(F.col("documents") >= least).select("key")
+    return same.unionAll(_templated_lines(lines, counted, rules, weak)).distinct()
 
 
 def without_recurring_lines(documents: DataFrame, rules: TemplateRules | None = None) -> DataFrame:
     """``documents`` with their recurring lines cut from ``text``, and n_lines and n_dropped.
 
-    ``n_lines`` counts the lines before. A null text stays null and has no lines. Rows
-    with equal ids are treated alike, since a line is dropped everywhere or nowhere; in
-    rows with a null id all lines stay.
+    ``n_lines`` counts the lines before. A null text stays null and has no lines. Repeated
+    rows and rows with equal ids stay, and count as one document; so do all rows with a null
+    id. A line is dropped everywhere or nowhere.
     """
     rules = rules or TemplateRules()
-    work_root(documents.sparkSession)
-    keys = recurring_lines(documents, rules).checkpoint()
-    # Lines are cut by their place; the text's hash tells apart rows that share an id.
-    places = F.posexplode(F.transform(_masked_lines(F.col("text")), lambda line: F.xxhash64(line))).alias("_place", "key")
-    held = documents.select("doc_id", F.xxhash64("text").alias("_text"), places)
-    cut = held.join(keys, "key", "left_semi").groupBy("doc_id", "_text").agg(F.collect_set("_place").alias("_cut"))
-    joined = documents.drop("n_lines", "n_dropped").withColumn("_text", F.xxhash64("text")).join(cut, ["doc_id", "_text"], "left")
-    joined = joined.withColumn("_lines", _lines(F.col("text")))
-    lines = F.col("_lines")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_cut"))
-    left = F.when(F.col("_cut").isNull(), lines).otherwise(F.transform(stay, lambda place: F.get(lines, place)))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines))
-    joined = joined.withColumn("_left", left).withColumn("n_lines", n_lines.cast("bigint"))
-    joined = joined.withColumn("n_dropped", F.when(F.col("text").isNull(), 0).otherwise(F.col("n_lines") - F.size("_left")).cast("bigint"))
-    text = F.when(F.col("text").isNotNull(), F.array_join("_left", "\n"))
+    lines = _stored_lines(documents, rules)
+    keys = _recurring_lines(lines, documents.count(), rules).checkpoint()
+    cut = lines.select("_id", "_text", "place", "key").join(keys, "key", "left_semi")
+    cut = cut.groupBy("_id", "_text").agg(F.collect_set("place").alias("_cut"))
+    joined = documents.drop("n_lines", "n_dropped").select("*", *_row_keys()).join(cut, ["_id", "_text"], "left")
+    parts = F.split("text", "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_cut"))
+    left = F.array_join(F.transform(stay, lambda place: F.get(F.col("_parts"), place)), "\n")
+    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(left)
+    joined = joined.withColumn("_parts", parts)
     columns = [text.alias(c) if c == "text" else F.col(c) for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    return joined.select(*columns, "n_lines", "n_dropped")
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size("_parts")).cast("bigint")
+    n_dropped = F.when(F.col("_cut").isNull(), 0).otherwise(F.size("_cut")).cast("bigint")
+    return joined.select(*columns, n_lines.alias("n_lines"), n_dropped.alias("n_dropped"))

@@ -47,3 +47,27 @@ def test_short_lines_are_dropped_when_many_documents_share_them(spark):
     found = {r.doc_id: r for r in without_recurring_lines(documents).collect()}
     assert all(found[i].text == "{\n\n}" and found[i].n_dropped == 1 for i in range(0, 1000, 10))
     assert all(found[i].text == texts[i] for i in range(1000) if i % 10)
+
+
+@pytest.mark.parametrize("size", [100, 10_000])
+def test_prose_that_shares_a_pattern_stays(spark, size):
+    # Invented sentences: few documents share the pattern, and a word differs.
+    verbs = "eat sleep run swim read write sing dance walk rest".split()
+    nouns = "moon child river letter garden stranger window horse".split()
+    prose = [f"I want to {verb}" for verb in verbs] + [f"She looked at the {noun} and smiled" for noun in nouns]
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(2000)]
+    texts = prose + [" ".join(rng.choices(words, k=8)) for _ in range(size - len(prose))]
+    found = without_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert found.where("n_dropped > 0").count() == 0 and found.count() == size
+
+
+def test_null_and_repeated_ids_and_a_long_text(spark):
+    notice = "Subscribe to our weekly letter now"
+    long = "\n".join(f"line{'x' * (i % 9)} {chr(97 + i % 26)} of {i // 26 * 'y'} text" for i in range(3000))
+    rows = [(i, f"own {chr(97 + i)} words here too\n{notice}") for i in range(8)] + [(None, f"a\n{notice}"), (None, notice), (3, f"{notice}\nb")]
+    rows += [(50, long), (None, None), (51, None)]
+    found = without_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((str(r.doc_id), str(r.text)) for r in found.collect()) == sorted(
+        (str(i), str(None if t is None else "\n".join(x for x in t.split("\n") if x != notice))) for i, t in rows
+    )
