@@ -72,10 +72,16 @@ def _stored_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
 
 
 def _templated_lines(lines: DataFrame, counted: DataFrame, rules: TemplateRules, weak: float) -> DataFrame:
-    """Keys of the lines whose template, with words left open, recurs in at least ``weak`` documents."""
+    """Keys of the lines whose template, with words left open, recurs in at least ``weak`` documents.
+
+    ``weak`` is a set share of all documents at least, so the number of leaves that hold as
+    many, and of tokens as frequent in them, depends on the documents' length and not on
+    their number: both are broadcast.
+    """
     leaves = counted.where(F.col("size") >= rules.least_tokens).groupBy("leaf").agg(F.sum("documents").alias("n"), F.count(F.lit(1)).alias("lines"))
     # A leaf with one line has nothing to leave open.
-    busy = lines.join(leaves.where((F.col("n") >= weak) & (F.col("lines") > 1)).select("leaf"), "leaf", "left_semi")
+    leaves = leaves.where((F.col("n") >= weak) & (F.col("lines") > 1)).select("leaf")
+    busy = lines.join(F.broadcast(leaves), "leaf", "left_semi")
     busy = busy.select("_id", "key", "leaf", "size", "line").checkpoint()
     texts = busy.groupBy("key", "leaf", "size").agg(F.count_distinct("_id").alias("documents"), F.first("line").alias("line")).checkpoint()
     tokens = F.split("line", " ")
@@ -83,8 +89,13 @@ def _templated_lines(lines: DataFrame, counted: DataFrame, rules: TemplateRules,
     placed = texts.select("key", "leaf", "documents", F.posexplode(tokens).alias("place", "token"))
     placed = placed.where((F.col("place") >= rules.depth) & (F.col("token") != "<*>"))
     fixed = placed.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("n")).where(F.col("n") >= weak)
-    marked = placed.join(fixed, ["leaf", "place", "token"])
-    later = marked.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "place", "token")), asc=False).alias("later"))
+    at = F.concat_ws(" ", "place", "token")
+    fixed = fixed.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct(at, "n"))).alias("fixed"))
+    found = F.transform(
+        tokens, lambda token, place: F.struct(F.try_element_at("fixed", F.concat_ws(" ", place, token)).alias("n"), place.alias("place"), token.alias("token"))
+    )
+    later = F.sort_array(F.filter(found, lambda e: e["n"].isNotNull()), asc=False)
+    texts = texts.join(F.broadcast(fixed), "leaf", "left").withColumn("later", later)
     entry = F.transform(F.slice(tokens, 1, rules.depth), lambda token, place: F.struct(place.alias("place"), token.alias("token")))
     leading = F.filter(entry, lambda e: e["token"] != "<*>")
     # Fields vary, so their tokens are rarer than the fixed ones around them, however large the leaf is. A
@@ -92,7 +103,7 @@ def _templated_lines(lines: DataFrame, counted: DataFrame, rules: TemplateRules,
     needed = F.ceil(rules.least_fixed * F.col("size")).cast("int") - F.size(leading)
     frequent = F.transform(F.slice("later", F.lit(1), F.greatest(needed, F.lit(0))), lambda e: F.struct(e["place"], e["token"]))
     template = F.when(F.col("later").isNull(), leading).otherwise(F.concat(leading, frequent))
-    templates = texts.join(later, "key", "left").select("key", "leaf", "size", template.alias("template"))
+    templates = texts.select("key", "leaf", "size", template.alias("template"))
     templates = templates.where(F.size("template") >= rules.least_fixed * F.col("size"))
     templates = templates.select("key", F.xxhash64("leaf", "template").alias("template")).checkpoint()
     recurring = busy.select("_id", "key").join(templates, "key").groupBy("template").agg(F.count_distinct("_id").alias("n"))
