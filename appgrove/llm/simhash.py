@@ -1,23 +1,25 @@
 """Near-duplicate documents by SimHash fingerprints, found through Golay codes.
 
 A fingerprint of 64 bits is cut into three segments of at most 23 bits, the length of the
-perfect binary Golay code. If two fingerprints differ in at most three bits, at least two
-of their segments differ in at most one bit each. In such a segment, the codeword nearest
-to the one value is within four bits of the other. So one side of the join offers, for
-each pair of segments, its nearest codewords, the other side all codewords within four
-bits, and every pair found is verified on the whole fingerprint. Equal fingerprints are
-joined once, whatever their number.
+perfect binary Golay code. If two fingerprints differ in at most three bits, either one
+segment is equal and another differs in at most one bit, or every segment differs in one
+bit. So join keys hold one segment as it is and, for a second one, the index of a codeword.
+One side offers the codeword nearest to its segment, the other wants those nearest to all
+segments within one bit of its own, about five. For the second case, keys are also offered
+with each bit of the first segment flipped. Every pair found is verified on the whole
+fingerprint. Equal fingerprints are joined once, whatever their number.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, LongType
 
 from appgrove.llm.components import components
 from appgrove.session import work_root
@@ -25,6 +27,7 @@ from appgrove.session import work_root
 MOST_BITS = 3
 _GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, of the (23, 12) Golay code
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))  # lowest bit and number of bits
+_PAIRS = tuple(permutations(range(3), 2))  # segments taken as they are and by codeword
 _CHUNK = 1 << 22
 
 
@@ -96,34 +99,38 @@ def nearest_codewords(segments: np.ndarray) -> np.ndarray:
     return (segments ^ _errors()[_remainder(segments)]) >> 11
 
 
-def codewords_around(segments: np.ndarray) -> np.ndarray:
-    """Per segment, a row of the indexes of all codewords within four bits; repeats possible."""
-    flips = np.array([0, *(1 << i for i in range(23))])
-    return np.stack([nearest_codewords(segments ^ flip) for flip in flips], axis=1)
+def codewords_around(segments: np.ndarray, bits: int) -> np.ndarray:
+    """Per segment, a row of the codewords nearest to it and to it with one of its ``bits`` flipped; repeats possible."""
+    return nearest_codewords(segments[:, None] ^ np.array([0, *(1 << i for i in range(bits))]))
 
 
-def _codes(values: pa.Array, around: bool) -> pa.Array:
-    """Join keys of fingerprints: a segment pair and a codeword index for both segments."""
+def _codes(values: pa.Array, wanted: bool) -> pa.Array:
+    """Join keys of fingerprints: a pair of segments, the first one's 22 bits and 12 of the second one's codeword."""
     prints = values.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
     parts = [(prints >> np.uint64(at) & np.uint64((1 << size) - 1)).astype(np.int64) for at, size in _SEGMENTS]
-    indexes = [codewords_around(p) if around else nearest_codewords(p)[:, None] for p in parts]
-    keys = []
-    for row in range(len(prints)):
-        own = [np.unique(index[row]) for index in indexes]
-        pairs = [((n << 12 | own[a])[:, None] << 12 | own[b]).ravel() for n, (a, b) in enumerate(((0, 1), (0, 2), (1, 2)))]
-        keys.append(np.concatenate(pairs))
-    ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]).astype(np.int32)))
-
-
-@F.arrow_udf(ArrayType(IntegerType()))
+    if wanted:
+        indexes = [codewords_around(part, size) for part, (_, size) in zip(parts, _SEGMENTS, strict=True)]
+    else:
+        indexes = [nearest_codewords(part)[:, None] for part in parts]
+    key = lambda pair, exact, index: (pair << 22 | exact) << 12 | index
+    keys = [key(pair, parts[a][:, None], indexes[b]) for pair, (a, b) in enumerate(_PAIRS)]
+    if not wanted:
+        a, b = _PAIRS[0]
+        keys.append(key(0, parts[a][:, None] ^ 1 << np.arange(_SEGMENTS[a][1]), indexes[b]))
+    rows = np.sort(np.concatenate(keys, axis=1), axis=1)
+    first = np.diff(rows, axis=1, prepend=-1) != 0
+    ends = np.cumsum([0, *first.sum(axis=1)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows[first]))
+
+
+@F.arrow_udf(ArrayType(LongType()))
 def _offered_codes(values: pa.Array) -> pa.Array:
-    return _codes(values, around=False)
+    return _codes(values, wanted=False)
 
 
-@F.arrow_udf(ArrayType(IntegerType()))
+@F.arrow_udf(ArrayType(LongType()))
 def _wanted_codes(values: pa.Array) -> pa.Array:
-    return _codes(values, around=True)
+    return _codes(values, wanted=True)
 
 
 def close_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:

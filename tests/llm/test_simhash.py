@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 
 from appgrove.llm import simhash
@@ -49,6 +51,16 @@ def test_groups_equal_brute_force(spark, odd_documents):
     assert {r.doc_id: (int(r.fingerprint, 16), r.component_id) for r in found} == {i: (prints[i], expected[i]) for i in prints}
 
 
+def test_fingerprints_within_three_bits_share_a_key():
+    rng = random.Random(8)
+    a = [rng.getrandbits(64) for _ in range(20_000)]
+    b = [x ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 3))) for x in a]
+    signed = lambda values: pa.array(np.array(values, np.uint64).view(np.int64))
+    wanted, offered = simhash._codes(signed(a), wanted=True), simhash._codes(signed(b), wanted=False)
+    assert all(set(x) & set(y) for x, y in zip(wanted.to_pylist(), offered.to_pylist(), strict=True))
+    assert len(wanted.flatten()) + len(offered.flatten()) < 70 * len(a)
+
+
 def test_long_texts_are_hashed_in_parts(monkeypatch):
     text = " ".join(f"Word{i % 97}" for i in range(2000))
     monkeypatch.setattr(simhash, "_CHUNK", 50)
