@@ -9,6 +9,7 @@ blank line after a record as line end, so files of any size are streamed.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 _END = "\r\n\r\n"
+#: What a revisit record says about the record it refers to, as the standard names it.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SEGMENT = (
     "record_id string, record_type string, record_key string, refers_to string, digest string, "
     "segment int, total_bytes bigint, block binary"
@@ -52,6 +55,33 @@ def unchunked(body: bytes) -> bytes:
         at = end + 4 + size
 
 
+def sha1_of(field: str | None) -> str | None:
+    """The SHA-1 that a digest field holds, in base 32 or hexadecimal, as lower-case hexadecimal; null for other digests."""
+    method, _, value = (field or "").partition(":")
+    if method.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
+def http_payload(body: bytes, is_chunked: bool, digest: str | None) -> bytes:
+    """The payload of an HTTP body, checked against the record's digest.
+
+    Some crawlers store a body without its chunks but keep the header field that announces
+    them, others take the digest before the chunks are undone. Both are accepted.
+    """
+    sha1 = lambda data: hashlib.sha1(data).hexdigest()
+    payload = body
+    if is_chunked:
+        try:
+            payload = unchunked(body)
+        except ValueError:
+            if digest is None:
+                raise
+    if digest is not None and sha1(payload) != digest and (payload is body or sha1(body) != digest):
+        raise ValueError("a payload differs from its digest")
+    return payload
+
+
 def _records(key, url, payload: bytes, digest: str, refers_to, segment_bytes: int, date: str) -> list[bytes]:
     """The record of one page and its continuations, without the blank line after each."""
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -71,8 +101,11 @@ def _records(key, url, payload: bytes, digest: str, refers_to, segment_bytes: in
             "WARC-Segment-Number": number if len(parts) > 1 else None,
             "WARC-Segment-Origin-ID": origin if number > 1 else None,
             "WARC-Segment-Total-Length": len(block) if number > 1 and last else None,
+            "Content-Type": "application/http; msgtype=response" if number == 1 else None,
             "Content-Length": len(part),
         }
+        if refers_to is not None and number == 1:
+            fields["WARC-Profile"] = _SAME_PAYLOAD
         if number == 1:
             fields |= {"WARC-Payload-Digest": f"sha1:{digest}", "Record-Key": key, "Refers-To-Key": refers_to}
         records.append(_header(fields) + part)
@@ -132,7 +165,7 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = part.removeprefix(b"\r\n")
                 if not part:
                     continue
-                version, *pairs = part.decode().split("\r\n")
+                version, *pairs = part.decode(errors="replace").split("\r\n")
                 if not version.startswith("WARC/"):
                     raise ValueError("no WARC record where one should begin")
                 fields = {k.lower(): v.strip() for k, _, v in (pair.partition(":") for pair in pairs)}
@@ -152,7 +185,7 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 (
                     fields.get("warc-segment-origin-id", fields["warc-record-id"]), fields["warc-type"],
                     fields.get("record-key"), fields.get("refers-to-key"),
-                    fields.get("warc-payload-digest", "").removeprefix("sha1:"),
+                    sha1_of(fields.get("warc-payload-digest")),
                     int(number or 0), int(total) if total else None, _END.encode().join(parts),
                 )
             )
@@ -188,7 +221,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the gzip archives in ``path``: record_key, record_type, refers_to, payload_bytes, payload_digest, payload.
 
     The payload of a response is freed of its transfer coding and checked against its
-    digest. A revisit has no payload, but the length and digest of the one it refers to.
+    SHA-1, if it has one. A revisit has no payload, but the length (null if its header
+    lacks it) and digest of the one it refers to. Of records that hold no HTTP response,
+    such as requests and notes on the crawl, the payload is the whole block.
     """
     lines = spark.read.option("lineSep", _END).text(path).select(F.col("value").cast("binary"))
     records = reassembled(lines.mapInArrow(_parsed, _SEGMENT))
@@ -198,14 +233,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def http(blocks: pa.Array, digests: pa.Array, types: pa.Array) -> pa.Array:
         out = []
         for block, digest, record_type in zip(blocks.to_pylist(), digests.to_pylist(), types.to_pylist(), strict=True):
+            if record_type not in ("response", "revisit") or not block.startswith(b"HTTP/"):
+                out.append((None, None) if record_type == "revisit" else (len(block), block))
+                continue
             header, _, body = block.partition(_END.encode())
-            fields = dict(line.lower().split(b": ", 1) for line in header.split(b"\r\n")[1:])
+            pairs = (line.lower().partition(b":") for line in header.split(b"\r\n")[1:])
+            fields = {name.strip(): value.strip() for name, _, value in pairs}
             if record_type == "revisit":
-                out.append((int(fields[b"content-length"]), None))
+                length = fields.get(b"content-length", b"")
+                out.append((int(length) if length.isdigit() else None, None))
                 continue
-            payload = unchunked(body) if fields.get(b"transfer-encoding") == b"chunked" else body
-            if digest and hashlib.sha1(payload).hexdigest() != digest:
-                raise ValueError("a payload differs from its digest")
+            payload = http_payload(body, fields.get(b"transfer-encoding") == b"chunked", digest)
             out.append((len(payload), payload))
         return pa.array([{"payload_bytes": n, "payload": p} for n, p in out], kind)
 

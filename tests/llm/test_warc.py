@@ -1,4 +1,7 @@
+import base64
+import gzip
 import hashlib
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,3 +41,32 @@ def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "record_key bigint, url string, payload binary")
     warc.write_archives(pages, str(tmp_path / "none"))
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_archives_of_other_writers_can_be_read(spark, tmp_path):
+    # Invented records in the forms that crawlers write.
+    def record(kind, block, **fields):
+        lines = [f"WARC-Type:{kind}", f"WARC-Record-ID: <urn:{uuid.uuid4()}>", f"Content-Length: {len(block)}"]
+        lines += [f"{name.replace('_', '-')}: {value}" for name, value in fields.items()]
+        return gzip.compress("\r\n".join(["WARC/1.0", *lines]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    sha1 = lambda data: hashlib.sha1(data).digest()
+    base32 = lambda data: "sha1:" + base64.b32encode(sha1(data)).decode()
+    page, framed, chunks = b"<p>page</p>", b"HTTP/1.1 200 OK\r\nTransfer-Encoding:chunked\r\n\r\n", warc.chunked(b"<p>page</p>", 4)
+    records = [
+        record("warcinfo", b"software: a crawler\r\nno colon here\r\n"),
+        record("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n"),
+        record("response", framed + chunks, WARC_Payload_Digest=base32(page)),
+        record("response", framed + chunks, WARC_Payload_Digest=base32(chunks)),
+        record("response", framed + page, WARC_Payload_Digest="SHA1:" + sha1(page).hex().upper()),
+        record("response", b"HTTP/1.1 200 OK\r\nbroken line\r\n\r\n" + page, WARC_Payload_Digest="md5:00"),
+        record("revisit", b"", WARC_Payload_Digest=base32(page)),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(records))
+    found = warc.read_archives(spark, str(tmp_path)).collect()
+    assert sorted(r.record_type for r in found) == ["request", *["response"] * 4, "revisit", "warcinfo"]
+    assert [bytes(r.payload) for r in found if r.record_type == "response"] == [page] * 4
+    revisit = next(r for r in found if r.record_type == "revisit")
+    assert (revisit.payload, revisit.payload_digest) == (None, sha1(page).hex())
+    with pytest.raises(ValueError, match="differs from its digest"):
+        warc.http_payload(page, False, sha1(chunks).hex())
