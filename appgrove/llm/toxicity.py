@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -25,7 +26,13 @@ HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁɡαβεικνορτυχ"
 #: Digits and signs written for letters.
 SUBSTITUTES = dict(zip("013457@$", "oieastas", strict=True))
 #: Harmless phrases that hold words of abuse.
-EXCEPTIONS = ("trash can", "trash bin", "taking out the trash", "clown fish", "circus clown", "class clown")
+EXCEPTIONS = (
+    "circus clown", "class clown", "clown fish", "crazy golf", "crazy paving", "donkey work", "dumb luck", "dumb waiter",
+    "garbage bag", "garbage can", "garbage collection", "garbage collector", "garbage truck", "guinea pig", "idiot light",
+    "idiot proof", "jackass penguin", "kill switch", "killer app", "killer whale", "lab rat", "mad cow disease",
+    "mad hatter", "pathetic fallacy", "pig iron", "pond scum", "rat race", "rodeo clown", "soap scum",
+    "sucker punch", "taking out the trash", "trash bag", "trash bin", "trash can", "ugly duckling",
+)
 
 _LETTERS = str.maketrans(HOMOGLYPHS | SUBSTITUTES)
 _PREFIXES = (4, 5, 6, 8)
@@ -96,7 +103,12 @@ class Matcher:
                 excepted.append((start, end))
             else:
                 hits[start] = max(weight, hits.get(start, 0.0))
-        total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in excepted))
+        total, harmless_to, phrases = 0.0, -1, deque(sorted(excepted))
+        for start in sorted(hits):
+            while phrases and phrases[0][0] <= start:
+                harmless_to = max(harmless_to, phrases.popleft()[1])
+            if start > harmless_to:
+                total += hits[start]
         return total, len(folded.split())
 
 

@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -16,6 +17,14 @@ def test_hits_respect_word_starts_and_exceptions():
     assert toxicity.Matcher(toxicity.Lexicon({}, ())).weigh("") == (0.0, 0)
 
 
+def test_exceptions_in_long_texts_are_weighed_in_one_pass():
+    lexicon = toxicity.Lexicon({"trash": 2.0, "idiot": 3.0}, ("trash can", "can of trash cans"))
+    text = "An idiot in a trash can, a can of trash cans, trash. " * 20_000
+    start = time.monotonic()
+    assert toxicity.Matcher(lexicon).weigh(text) == (100_000.0, 240_000)
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_held_out_accuracy(spark, labelled):
     # Invented documents: toxic ones hold a made-up word of abuse, at times in disguise.
