@@ -30,29 +30,50 @@ def test_pieces_have_the_tokenizers_ids_and_fill_sequences(spark, odd_documents,
     assert packing.packed_documents(odd_documents.limit(0), path).count() == 0
 
 
-@pytest.mark.parametrize("seed", range(6))
-def test_plans_use_few_sequences(seed):
-    rng, capacity = random.Random(seed), 1024
-    lengths = [max(1, min(capacity, int(rng.choice([rng.uniform(1, 1024), rng.gauss(300, 40), 7])))) for _ in range(3000)]
-    plan = packing.plan_sequences(Counter(lengths), capacity)
+def _lengths(seed, capacity, number=3000):
+    rng = random.Random(seed)
+    return [max(1, min(capacity, int(rng.choice([rng.uniform(1, capacity), rng.gauss(300, 40), 7])))) for _ in range(number)]
+
+
+def _sequences(spark, lengths, capacity, **options):
+    """The number of sequences that the lengths fill, each checked for gaps and overflow."""
+    rows = spark.createDataFrame([(n, "x") for n in lengths], "length int, position string")
+    packed = packing.pack(rows, capacity, **options).collect()
+    assert Counter(r.length for r in packed) == Counter(lengths)
     filled: dict[int, int] = defaultdict(int)
-    placed = sorted(lengths, reverse=True)
-    parts = []
-    for row, (first, sequence, offset) in enumerate(plan):
-        stop = plan[row + 1][0] if row + 1 < len(plan) else len(placed)
-        parts += [(offset, sequence + i - first, placed[i]) for i in range(first, stop)]
-    for offset, sequence, length in sorted(parts):
-        assert filled[sequence] == offset
-        filled[sequence] += length
-    assert max(filled.values()) <= capacity and len(parts) == len(lengths)
-    rooms: list[int] = []  # one by one, longest first, each into the fullest sequence that holds it
-    for length in placed:
+    for row in sorted(packed, key=lambda r: r.offset):
+        assert filled[row.sequence_id] == row.offset and row.position == "x"
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) <= capacity
+    return len(filled)
+
+
+def _one_by_one(lengths, capacity):
+    """Sequences used if pieces go, longest first, each into the fullest sequence that holds it."""
+    rooms: list[int] = []
+    for length in sorted(lengths, reverse=True):
         fitting = [i for i, room in enumerate(rooms) if room >= length]
         if fitting:
             rooms[min(fitting, key=rooms.__getitem__)] -= length
         else:
             rooms.append(capacity - length)
-    assert len(filled) <= len(rooms) + 1
+    return len(rooms)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_one_block_needs_no_more_sequences_than_best_fit(spark, seed):
+    lengths = _lengths(seed, 1024)
+    assert _sequences(spark, lengths, 1024) <= _one_by_one(lengths, 1024)
+
+
+def test_many_blocks_need_few_more_sequences(spark):
+    lengths = _lengths(7, 1024)
+    assert _sequences(spark, lengths, 1024, block_rows=150) <= 1.02 * _one_by_one(lengths, 1024) + 1
+
+
+@pytest.mark.parametrize("lengths", [[1024] * 5, [300] * 400, [1] * 3000, [600] * 90 + [400] * 100, [513, 511, 1]])
+def test_equal_lengths_fill_sequences(spark, lengths):
+    assert _sequences(spark, lengths, 1024, block_rows=120) <= _one_by_one(lengths, 1024) + len(lengths) // 120
 
 
 def test_units_equal_whole_texts(tokenizer_dir):
