@@ -109,15 +109,12 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per catalogue app: how often it is recommended, and the share of apps recommended at all."""
     counts = recommend_all_users(spark, tables_dir).groupBy("ITEM_ID").agg(F.count(F.lit(1)).alias("recommendations"))
     apps = RawTables(spark, tables_dir).apps.select("ITEM_ID").distinct().join(counts, on="ITEM_ID", how="left")
-    apps = apps.select("ITEM_ID", F.coalesce("recommendations", F.lit(0)).alias("recommendations"))
-    # One row per catalogue app, so the totals are taken over a small table.
-    every = Window.partitionBy()
-    return apps.select(
-        "ITEM_ID",
-        "recommendations",
-        (F.col("recommendations") / F.sum("recommendations").over(every)).alias("share"),
-        (F.count_if(F.col("recommendations") > 0).over(every) / F.count(F.lit(1)).over(every)).alias("coverage"),
-    )
+    apps = apps.select("ITEM_ID", F.coalesce("recommendations", F.lit(0)).alias("recommendations")).checkpoint()
+    is_recommended = (F.col("recommendations") > 0).cast("double")
+    totals = apps.agg(F.sum("recommendations").alias("total"), F.avg(is_recommended).alias("coverage"))
+    # The totals are a single row. Without any recommendations, shares are null.
+    shares = apps.crossJoin(F.broadcast(totals)).withColumn("share", F.try_divide("recommendations", "total"))
+    return shares.select("ITEM_ID", "recommendations", "share", "coverage")
 
 
 def full_recommendation_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
