@@ -8,22 +8,41 @@ is the same multiset of rows as that of the plain join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_PART = 1_000_000
+#: Keys are counted by groups of their hashes, so that a count takes little memory and traffic for any number of keys.
+KEY_GROUPS = 1 << 16
+#: Up to so many rows a table is broadcast, whatever Spark estimates its size at.
+BROADCAST_ROWS = 20_000
+
+
+def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``table``, stored and, if it has at most ``rows`` rows, marked for a broadcast.
+
+    Spark overestimates small results of joins and aggregates, and would shuffle the large
+    side of a join with them.
+    """
+    table = table.checkpoint(eager=True)
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
+def _key_group(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))
 
 
 def key_parts(big: DataFrame, keys: list[str], rows_per_part: int = ROWS_PER_PART) -> DataFrame:
-    """(_key, _parts) for keys of more than ``rows_per_part`` rows; ``_key`` is the key's hash.
+    """(_key, _parts) for groups of keys with more than ``rows_per_part`` rows; ``_key`` is the group's number.
 
-    There are fewer such keys than the table has rows divided by ``rows_per_part``.
+    A key with so many rows makes its group one of these; the few other keys of the group are divided with it.
     """
     known = reduce(and_, (F.col(k).isNotNull() for k in keys))
-    sizes = big.where(known).groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = big.where(known).groupBy(_key_group(keys).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
     return sizes.where(F.col("_rows") > rows_per_part).select("_key", F.ceil(F.col("_rows") / rows_per_part).alias("_parts"))
 
 
@@ -34,6 +53,7 @@ def salted_join(
     how: str = "inner",
     rows_per_part: int = ROWS_PER_PART,
     sized_by: DataFrame | None = None,
+    then: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``big.join(small, keys, how)`` with at most about ``rows_per_part`` rows of a key in one task.
 
@@ -42,15 +62,17 @@ def salted_join(
     in ``sized_by``, if given: a cheaper table with no fewer rows per key.
 
     A row's part follows from its values, so a task that runs again deals rows as before.
-    Rows equal in every column share a part.
+    Rows equal in every column share a part. So ``then``, which may drop repeated rows of the
+    result, finds them together and needs no further shuffle.
     """
     keys = [keys] if isinstance(keys, str) else keys
     parts = F.broadcast(key_parts(big if sized_by is None else sized_by, keys, rows_per_part))
-    key, count = F.xxhash64(*keys), F.coalesce("_parts", F.lit(1))
+    key, count = _key_group(keys), F.coalesce("_parts", F.lit(1))
     row = F.xxhash64(*big.columns)
     known = reduce(and_, (F.col(k).isNotNull() for k in keys))
     salted = big.withColumn("_key", key).join(parts, "_key", "left")
     salted = salted.withColumn("_salt", F.when(known, F.pmod(row, count)).otherwise(row)).drop("_key", "_parts")
     repeated = small.withColumn("_key", key).join(parts, "_key", "left")
     repeated = repeated.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))).drop("_key", "_parts")
-    return salted.join(repeated, on=[*keys, "_salt"], how=how).drop("_salt")
+    joined = salted.join(repeated, on=[*keys, "_salt"], how=how)
+    return (then(joined) if then else joined).drop("_salt")

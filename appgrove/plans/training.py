@@ -32,7 +32,7 @@ from appgrove.operators import features as FT
 from appgrove.operators import neighbours as NB
 from appgrove.operators.ordering import dense_positions
 from appgrove.operators.recommender import RecommenderModel
-from appgrove.operators.skew import salted_join
+from appgrove.operators.skew import broadcast_if_small, salted_join
 from appgrove.session import dataset_root
 from appgrove.sources.storage import TableStore
 from appgrove.sources.tables import RawTables
@@ -94,14 +94,33 @@ class FeaturePipeline:
     def with_ages(self) -> DataFrame:
         return FT.age_in_months(self.with_items(), self.cfg.as_of)
 
-    def coded(self) -> DataFrame:
-        rows = self.with_ages()
-        return FT.apply_category_codes(rows, FT.category_codes(rows, KEYS), KEYS)
+    # Wide rows and the feature table, built from de-duplicated inputs.
+
+    def distinct_segment(self, log: DataFrame, tags: DataFrame) -> DataFrame:
+        """The distinct segment rows, from one shuffle of the log: repeats meet where the log meets the tags."""
+        return salted_join(log, tags.distinct(), "USER_ID", then=FT.dedup_feature_rows)
+
+    def coded(self, seg: DataFrame, apps: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(``seg`` with breadth, catalogue columns, ages and category code, category dictionary).
+
+        Codes reach the rows with the app's other attributes, so the rows meet one small table.
+        """
+        used = seg.where(F.col("ITEM_ID").isNotNull()).select(*KEYS, "ITEM_ID").distinct()
+        catalogue, codes = FT.coded_catalogue(used, apps, KEYS)
+        rows = FT.attach_user_breadth(seg, FT.segment_user_breadth(seg, KEYS), KEYS)
+        rows = rows.join(broadcast_if_small(catalogue), [*KEYS, "ITEM_ID"], "left")
+        return FT.age_in_months(rows.fillna(-1, ["PRODUCT_CATEGORY_mapping"]), self.cfg.as_of), codes
 
     def deduped(self) -> DataFrame:
-        return FT.dedup_feature_rows(self.coded())
+        """The distinct rows of the declared columns with breadth, catalogue columns, ages and category code.
 
-    # The feature table itself, built from de-duplicated inputs.
+        Each input is made distinct before the joins. Every further column is a function of
+        these rows, so the joined rows are distinct too.
+        """
+        log = self.clean_interactions.select(*C.INTERACTION_COLUMNS)
+        seg = self.distinct_segment(log, self.tags().select("USER_ID", "user_created_date", *KEYS)).checkpoint(eager=True)
+        apps = self.apps_dated.select("ITEM_ID", "PRODUCT_CATEGORY", "TIMESTAMP", "app_created_date")
+        return self.coded(seg, apps.distinct())[0]
 
     def build(self) -> tuple[DataFrame, DataFrame]:
         """(feature rows with tier and VERTICALS, category dictionary), from one pass over the log.
@@ -285,7 +304,7 @@ def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entertainment feature rows with exact repeats collapsed."""
     cols = [*C.INTERACTION_COLUMNS, "user_created_date", "VERTICALS", "count_per_user_app", "PRODUCT_CATEGORY", "TIMESTAMP", "app_created_date", "months_apps", "months_linker", "PRODUCT_CATEGORY_mapping"]
-    return FT.dedup_feature_rows(_pipe(spark, tables_dir).coded().select(*cols))
+    return _pipe(spark, tables_dir).deduped().select(*cols)
 
 
 def prepared_features(spark: SparkSession, tables_dir: str) -> DataFrame:

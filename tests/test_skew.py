@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from appgrove.operators.skew import key_parts, salted_join
+from appgrove.operators.skew import broadcast_if_small, key_parts, salted_join
 from tests.support import rows_of_spark
 
 JOINS = ["inner", "left", "left_semi", "left_anti"]
@@ -46,3 +46,22 @@ def test_no_part_holds_many_rows_and_nulls_are_spread(spark, monkeypatch):
     assert salted_join(big, spark.createDataFrame([("hot", 1)], "k string, w int"), "k", "left", 100).count() == 4000
     largest = dict(map(tuple, dealt["rows"]))
     assert largest["hot"] < 200 and largest[None] == 1
+
+
+def test_repeated_rows_are_dropped_without_a_further_shuffle(spark):
+    big = spark.createDataFrame([("hot", "x")] * 300 + [("a", "y"), ("a", "y"), ("b", "z"), (None, "n")], "k string, v string")
+    small = spark.createDataFrame([("hot", 1), ("a", 2), (None, 3)], "k string, w int")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined, distinct = (salted_join(big, small, "k", rows_per_part=40, then=then) for then in (None, type(big).dropDuplicates))
+        shuffles = [d._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(k") for d in (joined, distinct)]
+        assert shuffles[0] == shuffles[1] == 2
+        assert rows_of_spark(distinct) == rows_of_spark(joined.distinct())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_small_results_are_broadcast_whatever_their_estimate(spark):
+    assert "ResolvedHint" in broadcast_if_small(spark.range(5), 5)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in broadcast_if_small(spark.range(6), 5)._jdf.queryExecution().analyzed().toString()
