@@ -125,21 +125,14 @@ class FeaturePipeline:
     def build(self) -> tuple[DataFrame, DataFrame]:
         """(feature rows with tier and VERTICALS, category dictionary), from one pass over the log.
 
-        Each input is made distinct before the joins. Every output column comes from
-        one input row or is a function of a join key, so distinct inputs give exactly
-        the distinct joined rows: the same result as de-duplicating the joined table,
-        with repeats removed where they are cheapest (map-side, before any join). The
-        segment is materialized once, because the rows, the breadth and the
-        dictionary all derive from it.
+        Rows that differ in any column of the inputs stay apart, also where the feature
+        columns are equal. Only columns that features come from are kept of the distinct
+        segment rows, which are stored once: the rows, the breadth and the dictionary all
+        derive from them.
         """
-        clean = self.clean_interactions
-        seg = salted_join(clean.distinct(), self.tags().distinct(), "USER_ID", sized_by=clean).checkpoint(eager=True)
-        used = seg.where(F.col("ITEM_ID").isNotNull()).select(*KEYS, "ITEM_ID").distinct()
-        catalogue, codes = FT.coded_catalogue(used, self.apps_dated.distinct(), KEYS)
-        rows = FT.attach_user_breadth(seg, FT.segment_user_breadth(seg, KEYS), KEYS)
-        attributes = ["TIMESTAMP", "app_created_date", "PRODUCT_CATEGORY_mapping"]
-        rows = rows.join(catalogue.select(*KEYS, "ITEM_ID", *attributes), [*KEYS, "ITEM_ID"], "left")
-        rows = FT.age_in_months(rows.fillna(-1, ["PRODUCT_CATEGORY_mapping"]), self.cfg.as_of)
+        seg = self.distinct_segment(self.clean_interactions, self.tags())
+        seg = seg.select(*KEYS, "USER_ID", "ITEM_ID", "user_created_date").checkpoint(eager=True)
+        rows, codes = self.coded(seg, self.apps_dated.distinct())
         return FT.training_features(rows, self.cfg, KEYS), codes
 
     def features(self) -> DataFrame:

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from appgrove.config import RecommenderConfig
 from appgrove.plans import training as T
+from appgrove.sources.tables import RawTables
 
 
 def _plan(df) -> str:
@@ -14,3 +18,24 @@ def _plan(df) -> str:
 def test_wide_rows_are_built_from_one_stored_segment(spark, data_root):
     rows = T.dedup_feature_rows(spark, os.path.join(data_root, "sf0.001"))
     assert "SOURCE_FILE" in _plan(rows) and "FileScan" not in _plan(rows)
+
+
+@pytest.mark.parametrize("loaded_before", [None])
+def test_the_log_is_shuffled_once_for_the_feature_table(spark, data_root, monkeypatch, loaded_before):
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def seen(self, *args, **options):
+        plans.append(_plan(self))
+        return checkpoint(self, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", seen)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = RawTables(spark, os.path.join(data_root, "sf0.001"))
+        T.FeaturePipeline(raw, RecommenderConfig(loaded_before=loaded_before)).build()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line and "SOURCE_FILE" in line]
+    assert "SOURCE_FILE" in plans[0] and not shuffles  # a shuffle by whole rows would name the column
