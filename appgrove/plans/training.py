@@ -317,7 +317,10 @@ def user_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seeded_shuffle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tier rows in a repeatable pseudo-random order, numbered per tier."""
-    rows = prepared_features(spark, tables_dir).where(F.col("tier").isin(*FT.TIERS))
+    return _shuffled(prepared_features(spark, tables_dir).where(F.col("tier").isin(*FT.TIERS)))
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
     ordered = dense_positions(rows, FT.shuffle_order(DEFAULT, FT.FEATURE_COLUMNS), group_by=["tier"])
     return ordered.select("tier", "position", *FT.FEATURE_COLUMNS)
 
@@ -327,7 +330,10 @@ def probe_row(spark: SparkSession, tables_dir: str, position: int = 17) -> DataF
 
     Position 17 (the seventeenth row) by default; fewer rows than that give nothing.
     """
-    shuffled = seeded_shuffle(spark, tables_dir).where((F.col("tier") == "third") & (F.col("position") == position))
+    rows = prepared_features(spark, tables_dir).where(F.col("tier") == "third")
+    # The rows up to the position are found in one pass; only they are numbered.
+    first = rows.orderBy(*FT.shuffle_order(DEFAULT, FT.FEATURE_COLUMNS)).limit(position)
+    shuffled = _shuffled(first).where(F.col("position") == position)
     model = TrainingJob(spark, tables_dir).load_model()
     probe = shuffled.withColumn("probe_id", F.col("position"))
     recs = model.recommend(probe, ["probe_id"], DEFAULT.n).select("probe_id", "rank", F.col("ITEM_ID").alias("recommended"))

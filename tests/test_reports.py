@@ -76,3 +76,15 @@ def test_probe_row_is_the_seventeenth_third_tier_row_with_its_recommendations(sp
     want = [r.ITEM_ID for r in model.recommend(query, features, 6).orderBy("rank").collect()]
     assert (row.recommendations or []) == want
     assert len(want) <= 6
+
+
+def test_probe_row_numbers_only_the_rows_up_to_its_position(spark, data_root, monkeypatch):
+    numbered, positions = [], T.dense_positions
+
+    def seen(rows, *args, **options):
+        numbered.append(rows.count())
+        return positions(rows, *args, **options)
+
+    monkeypatch.setattr(T, "dense_positions", seen)
+    assert T.probe_row(spark, _tables(data_root, "sf0.001"), position=5).first().position == 5
+    assert numbered == [5]
