@@ -20,7 +20,7 @@ def test_wide_rows_are_built_from_one_stored_segment(spark, data_root):
     assert "SOURCE_FILE" in _plan(rows) and "FileScan" not in _plan(rows)
 
 
-@pytest.mark.parametrize("loaded_before", [None])
+@pytest.mark.parametrize("loaded_before", [None, "2022-10-15 00:00:00+00:00"])
 def test_the_log_is_shuffled_once_for_the_feature_table(spark, data_root, monkeypatch, loaded_before):
     frame, plans = type(spark.range(1)), []
     checkpoint = frame.checkpoint
