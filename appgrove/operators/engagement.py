@@ -64,14 +64,19 @@ def users_per_vertical(user_tags: DataFrame) -> DataFrame:
     return user_tags.where(F.col("VERTICALS").isNotNull()).groupBy("VERTICALS").agg(F.count(F.lit(1)).alias("count"))
 
 
-def tagged_usage(clean: DataFrame, user_tags: DataFrame) -> DataFrame:
+def usage_per_user(clean: DataFrame) -> DataFrame:
+    """Per user and app (null apps too): ``rows``, the interaction rows; null users are left out."""
+    return clean.where(F.col("USER_ID").isNotNull()).groupBy("USER_ID", "ITEM_ID").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def tagged_usage(clean: DataFrame, user_tags: DataFrame, usage: DataFrame | None = None) -> DataFrame:
     """Per vertical, user and app: ``count``, the interaction rows, once for each time the user has the tag.
 
     A user's counts are the same under each tag, so the log is reduced to one row per user
     and app before it meets the tags. A null app is a group like others; null users and
-    null tags are left out.
+    null tags are left out. ``usage`` is the log so reduced, where a caller has it already.
     """
-    usage = clean.where(F.col("USER_ID").isNotNull()).groupBy("USER_ID", "ITEM_ID").agg(F.count(F.lit(1)).alias("rows"))
+    usage = usage_per_user(clean) if usage is None else usage
     tags = user_tags.where(F.col("VERTICALS").isNotNull()).groupBy("USER_ID", "VERTICALS").agg(F.count(F.lit(1)).alias("times"))
     return usage.join(tags, "USER_ID").select("VERTICALS", "USER_ID", "ITEM_ID", (F.col("rows") * F.col("times")).alias("count"))
 

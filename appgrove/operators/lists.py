@@ -2,49 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from appgrove.operators.skew import broadcast_if_small
 
-def _short(users: DataFrame, lists: DataFrame, n: int) -> DataFrame:
-    """Users whose list has fewer than ``n`` apps."""
-    full = lists.groupBy("USER_ID").agg(F.count(F.lit(1)).alias("have")).where(F.col("have") >= n)
-    return users.join(full, "USER_ID", "left_anti")
 
+def apps_per_user(pairs: DataFrame) -> DataFrame:
+    """(USER_ID, owned): the apps of distinct (USER_ID, ITEM_ID) as one list per user.
 
-def _from_verticals(lists: DataFrame, short: DataFrame, owned: DataFrame, user_tags: DataFrame, top: DataFrame, n: int) -> DataFrame:
-    """``lists`` with the most used apps of the verticals of users in ``short``."""
-    tags = user_tags.select("USER_ID", "VERTICALS").distinct().join(short, "USER_ID", "left_semi")
-    offered = tags.join(top, "VERTICALS").groupBy("USER_ID", "ITEM_ID").agg(F.max("count").alias("count"))
-    for taken in (owned, lists):
-        offered = offered.join(taken.select("USER_ID", "ITEM_ID"), ["USER_ID", "ITEM_ID"], "left_anti")
-    place = F.row_number().over(Window.partitionBy("USER_ID").orderBy(F.desc("count"), "ITEM_ID"))
-    have = lists.groupBy("USER_ID").agg(F.max("rank").alias("have"))
-    added = offered.withColumn("place", place).where(F.col("place") <= n).join(have, "USER_ID", "left")
-    added = added.select("USER_ID", (F.coalesce("have", F.lit(0)) + F.col("place")).alias("rank"), "ITEM_ID", F.lit("vertical").alias("source"))
-    return lists.unionAll(added.where(F.col("rank") <= n))
+    The pairs are dealt out by user first, since lists built before that would save nothing.
+    """
+    return pairs.repartition("USER_ID").groupBy("USER_ID").agg(F.collect_list("ITEM_ID").alias("owned"))
+
+
+def _or_empty(apps: str) -> Column:
+    return F.coalesce(F.col(apps), F.array().cast("array<string>"))
+
+
+def fresh_lists(candidates: DataFrame, n: int) -> DataFrame:
+    """(USER_ID, apps): the first ``n`` apps of ``found`` that aren't in ``owned``, from (USER_ID, owned, found)."""
+    return candidates.select("USER_ID", F.slice(F.array_except("found", _or_empty("owned")), 1, n).alias("apps"))
 
 
-def _from_popular(lists: DataFrame, short: DataFrame, owned: DataFrame, popular: DataFrame, n: int) -> DataFrame:
-    """``lists`` with the most used apps of all that users in ``short`` don't have.
+def _offered_in_verticals(user_tags: DataFrame, top: DataFrame) -> DataFrame:
+    """(USER_ID, offered): the apps in ``top`` of the user's verticals, most used first."""
+    lists = top.groupBy("VERTICALS").agg(F.collect_list(F.struct((-F.col("count")).alias("order"), "ITEM_ID")).alias("top"))
+    # The tags of a user stay in one task from here on.
+    tags = user_tags.select("USER_ID", "VERTICALS").repartition("USER_ID").distinct()
+    offered = tags.join(broadcast_if_small(lists), "VERTICALS").groupBy("USER_ID").agg(F.sort_array(F.flatten(F.collect_list("top"))).alias("top"))
+    return offered.select("USER_ID", F.array_distinct("top.ITEM_ID").alias("offered"))
 
-    A user with t apps finds ``n`` others among the first n + t, so no more are compared.
+
+def _most_used(popular: DataFrame, owned: DataFrame, n: int) -> DataFrame:
+    """One row, ``popular``: the most used apps, most used first.
+
+    A user with t apps, and up to ``n`` more on their list, finds ``n`` others among the
+    first 2n + t, so no more are kept.
     """
-    have = lists.groupBy("USER_ID").agg(F.max("rank").alias("have"))
-    known = owned.select("USER_ID", "ITEM_ID").unionAll(lists.select("USER_ID", "ITEM_ID")).join(popular, "ITEM_ID", "left_semi")
-    known = known.groupBy("USER_ID").agg(F.collect_list("ITEM_ID").alias("known"))
-    state = short.join(have, "USER_ID", "left").join(known, "USER_ID", "left").select(
-        "USER_ID", F.coalesce("have", F.lit(0)).alias("have"), F.coalesce("known", F.array().cast("array<string>")).alias("known")
-    ).checkpoint(eager=True)
-    most = state.agg(F.max(F.size("known"))).first()[0]
-    if most is None:
-        return lists
-    ordered = popular.orderBy(F.desc("count"), "ITEM_ID").limit(n + most)
-    ordered = ordered.agg(F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("order"), "ITEM_ID"))).alias("popular"))
-    new = F.slice(F.array_except("popular.ITEM_ID", "known"), 1, n - F.col("have"))
-    added = state.join(F.broadcast(ordered)).select("USER_ID", "have", F.posexplode(new).alias("place", "ITEM_ID"))
-    added = added.select("USER_ID", (F.col("have") + F.col("place") + 1).alias("rank"), "ITEM_ID", F.lit("popular").alias("source"))
-    return lists.unionAll(added)
+    most = owned.agg(F.max(F.size("owned"))).first()[0] or 0
+    first = popular.orderBy(F.desc("count"), "ITEM_ID").limit(2 * n + most)
+    first = first.agg(F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("order"), "ITEM_ID"))).alias("popular"))
+    return first.select(F.col("popular.ITEM_ID").alias("popular"))
 
 
 def full_lists(
@@ -52,11 +51,22 @@ def full_lists(
 ) -> DataFrame:
     """Up to ``n`` apps for every user of ``users`` (distinct USER_ID) that they don't have yet.
 
-    Apps come from ``recommended`` (USER_ID, rank, ITEM_ID; none of them owned), then from
-    the user's verticals, then from all. Each source is only searched for users whose list
-    is still short. ``owned`` has distinct (USER_ID, ITEM_ID), ``popular`` (ITEM_ID, count).
+    Apps come from ``recommended`` (USER_ID, apps: at most ``n``, none of them owned), then from
+    the user's verticals, then from all. ``owned`` has a list per user (see ``apps_per_user``),
+    ``popular`` (ITEM_ID, count). What belongs to a user is brought together once, in one row.
     """
-    lists = recommended.select("USER_ID", F.col("rank").cast("bigint").alias("rank"), "ITEM_ID", F.lit("model").alias("source"))
-    lists = lists.join(users, "USER_ID", "left_semi").checkpoint(eager=True)
-    lists = _from_verticals(lists, _short(users, lists, n), owned, user_tags, top_per_vertical, n).checkpoint(eager=True)
-    return _from_popular(lists, _short(users, lists, n), owned, popular, n)
+    found = users.join(recommended, "USER_ID", "left").join(owned, "USER_ID", "left")
+    found = found.join(_offered_in_verticals(user_tags, top_per_vertical), "USER_ID", "left")
+    found = found.select("USER_ID", _or_empty("apps").alias("model"), _or_empty("owned").alias("owned"), _or_empty("offered").alias("offered"))
+    new = F.array_except("offered", F.concat("owned", "model"))
+    found = found.withColumn("vertical", F.slice(new, 1, F.lit(n) - F.size("model")))
+    found = found.withColumn("short", F.lit(n) - F.size("model") - F.size("vertical"))
+    others = F.slice(F.array_except("popular", F.concat("owned", "model", "vertical")), 1, F.col("short"))
+    found = found.join(F.broadcast(_most_used(popular, owned, n)))
+    found = found.withColumn("popular", F.when(F.col("short") > 0, others).otherwise(F.array().cast("array<string>")))
+
+    def entries(source: str) -> Column:
+        return F.transform(source, lambda app: F.struct(app.alias("ITEM_ID"), F.lit(source).alias("source")))
+
+    rows = found.select("USER_ID", F.posexplode(F.concat(*map(entries, ("model", "vertical", "popular")))).alias("place", "app"))
+    return rows.select("USER_ID", (F.col("place") + 1).cast("bigint").alias("rank"), "app.ITEM_ID", "app.source")

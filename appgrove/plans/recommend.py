@@ -14,7 +14,8 @@ from appgrove.operators import engagement as E
 from appgrove.operators import evaluation as EV
 from appgrove.operators.cleaning import explode_verticals
 from appgrove.operators.features import FEATURES
-from appgrove.operators.lists import full_lists
+from appgrove.operators.lists import apps_per_user, fresh_lists, full_lists
+from appgrove.operators.neighbours import QUERY, attach_queries
 from appgrove.operators.serving import answer_requests, rejection_reason
 from appgrove.plans.training import KEYS, FeaturePipeline, TrainingJob, fit_model
 from appgrove.sources.tables import RawTables
@@ -54,18 +55,24 @@ def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.store.read("recommendations", job.tag)
 
 
+def _fresh_recommendations(spark: SparkSession, tables_dir: str, owned: DataFrame) -> DataFrame:
+    """(USER_ID, apps): the stored model's six nearest apps that aren't in the user's list in ``owned``."""
+    model = _stored_model(spark, tables_dir)
+    ranked = model.ranked_items(model.seeds, None)
+    lists = ranked.groupBy(*QUERY).agg(F.sort_array(F.collect_list(F.struct("first_rank", "ITEM_ID"))).alias("found"))
+    lists = lists.select(*QUERY, F.col("found.ITEM_ID").alias("found"))
+    # Users meet their own apps first: so the lists of up to 25 apps needn't be moved once more.
+    seeds = model.seeds.join(owned, "USER_ID", "left")
+    return fresh_lists(attach_queries(seeds, lists, ["USER_ID", "owned"]), DEFAULT.n)
+
+
 def recommend_excluding_owned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As recommend_all_users, but apps the user already has are removed before the cut."""
-    cfg = DEFAULT
-    pipe = FeaturePipeline(RawTables(spark, tables_dir), cfg)
-    model = _stored_model(spark, tables_dir)
-    candidates = model.recommend(model.seeds, ["USER_ID"], None)
-    owned = pipe.clean_interactions.where(F.col("ITEM_ID").isNotNull()).select("USER_ID", "ITEM_ID").distinct()
-    fresh = candidates.join(owned, on=["USER_ID", "ITEM_ID"], how="left_anti")
-    # At most k candidate apps per user, so this window's groups are small.
-    w = Window.partitionBy("USER_ID").orderBy(F.col("first_rank").asc())
-    ranked = fresh.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= cfg.n)
-    return ranked.select("USER_ID", "rank", "ITEM_ID")
+    clean = FeaturePipeline(RawTables(spark, tables_dir), DEFAULT).clean_interactions
+    pairs = clean.where(F.col("USER_ID").isNotNull() & F.col("ITEM_ID").isNotNull()).select("USER_ID", "ITEM_ID").distinct()
+    lists = _fresh_recommendations(spark, tables_dir, apps_per_user(pairs))
+    rows = lists.select("USER_ID", F.posexplode("apps").alias("place", "ITEM_ID"))
+    return rows.select("USER_ID", (F.col("place") + 1).cast("bigint").alias("rank"), "ITEM_ID")
 
 
 def per_vertical_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,12 +128,13 @@ def full_recommendation_lists(spark: SparkSession, tables_dir: str) -> DataFrame
     """Six apps for every user that they don't have yet: from the model, their verticals, then overall."""
     pipe = FeaturePipeline(RawTables(spark, tables_dir), DEFAULT)
     clean, apps, tags = pipe.clean_interactions, pipe.raw.apps, explode_verticals(pipe.clean_users)
-    owned = clean.where(F.col("USER_ID").isNotNull() & F.col("ITEM_ID").isNotNull()).select("USER_ID", "ITEM_ID").distinct()
-    top = E.top_items_per_vertical(E.vertical_item_counts(E.tagged_usage(clean, tags)), apps, DEFAULT.n)
+    usage = E.usage_per_user(clean).checkpoint()
+    owned = apps_per_user(usage.where(F.col("ITEM_ID").isNotNull()).select("USER_ID", "ITEM_ID")).checkpoint()
+    top = E.top_items_per_vertical(E.vertical_item_counts(E.tagged_usage(clean, tags, usage)), apps, DEFAULT.n)
     popular = E.item_popularity(clean).join(apps.select("ITEM_ID").distinct(), "ITEM_ID", "left_semi")
     users = pipe.raw.users.where(F.col("USER_ID").isNotNull()).select("USER_ID").distinct()
-    model = recommend_excluding_owned(spark, tables_dir)
-    return full_lists(users, model, owned.checkpoint(), tags, top, popular.checkpoint(), DEFAULT.n)
+    model = _fresh_recommendations(spark, tables_dir, owned)
+    return full_lists(users, model, owned, tags, top, popular, DEFAULT.n)
 
 
 def tune_neighbours(spark: SparkSession, tables_dir: str, ks: tuple[int, ...] = (25, 50, 100, 200, 400)) -> DataFrame:

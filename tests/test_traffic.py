@@ -7,6 +7,8 @@ import os
 import pytest
 
 from appgrove.config import RecommenderConfig
+from appgrove.operators import engagement as E
+from appgrove.plans import recommend
 from appgrove.plans import training as T
 from appgrove.sources.tables import RawTables
 
@@ -39,3 +41,12 @@ def test_the_log_is_shuffled_once_for_the_feature_table(spark, data_root, monkey
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     shuffles = [line for line in plans[0].splitlines() if "Exchange hashpartitioning" in line and "SOURCE_FILE" in line]
     assert "SOURCE_FILE" in plans[0] and not shuffles  # a shuffle by whole rows would name the column
+
+
+def test_full_lists_count_the_log_per_user_once(spark, data_root, monkeypatch):
+    counted, usage = [], E.usage_per_user
+    monkeypatch.setattr(E, "usage_per_user", lambda clean: counted.append(1) or usage(clean))
+    lists = recommend.full_recommendation_lists(spark, os.path.join(data_root, "sf0.001"))
+    assert counted == [1]
+    assert "FileScan" in _plan(lists) and "INGESTED_AT" not in _plan(lists)
+    assert lists.groupBy("USER_ID", "ITEM_ID").count().where("count > 1").isEmpty()
