@@ -33,7 +33,8 @@ def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFram
 
 
 def _key_group(keys: list[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))
+    # Never null to Spark either: else it would test the keys for nulls ahead of the filters of their table.
+    return F.xxhash64(*keys).bitwiseAND(F.lit(KEY_GROUPS - 1))
 
 
 def key_parts(big: DataFrame, keys: list[str], rows_per_part: int = ROWS_PER_PART) -> DataFrame:
