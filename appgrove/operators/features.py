@@ -42,12 +42,15 @@ def segment_user_breadth(segment: DataFrame, keys: list[str] | None = None) -> D
     return pairs.groupBy(*keys, "USER_ID").agg(F.count(F.lit(1)).alias("count_per_user_app"))
 
 
-def attach_user_breadth(segment: DataFrame, breadth: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def attach_user_breadth(
+    segment: DataFrame, breadth: DataFrame, keys: list[str] | None = None, copies: str | None = None
+) -> DataFrame:
     """Every segment row with its user's breadth (null when the user has none).
 
-    The rows of a very active user are spread over many tasks.
+    The rows of a very active user are spread over many tasks. ``copies`` names the column
+    with the number of rows that each stands for, if they are counted.
     """
-    return salted_join(segment, breadth, [*(keys or []), "USER_ID"], how="left")
+    return salted_join(segment, breadth, [*(keys or []), "USER_ID"], how="left", copies=copies, hashed=copies is not None)
 
 
 def attach_item_attributes(rows: DataFrame, apps_dated: DataFrame) -> DataFrame:
@@ -106,6 +109,16 @@ def dedup_feature_rows(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates()
 
 
+def count_equal_rows(rows: DataFrame, columns: list[str], **counts: Column) -> DataFrame:
+    """One row per distinct ``columns``, with how many rows it stands for, by each condition in ``counts``."""
+    return rows.groupBy(*columns).agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Every row as many times as its column ``copies`` says, without that column."""
+    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1).cast("bigint"), copies))).drop(copies)
+
+
 def tier_of(breadth: Column, cfg: RecommenderConfig) -> Column:
     """Experience tier by distinct apps: first, second, third or unassigned."""
     return (

@@ -17,7 +17,7 @@ from appgrove.operators.features import FEATURES
 from appgrove.operators.lists import apps_per_user, fresh_lists, full_lists
 from appgrove.operators.neighbours import QUERY, attach_queries
 from appgrove.operators.serving import answer_requests, rejection_reason
-from appgrove.plans.training import KEYS, FeaturePipeline, TrainingJob, fit_model
+from appgrove.plans.training import KEYS, FeaturePipeline, TrainingJob, fit_model, prepare_snapshots
 from appgrove.sources.tables import RawTables
 
 DEFAULT = RecommenderConfig()
@@ -169,12 +169,14 @@ def model_drift(spark: SparkSession, tables_dir: str, loaded_before: str = "2022
     """Per catalogue app, how its share of recommendations differs between two stored models.
 
     One model is fitted on the interactions loaded before an instant, the other on all.
-    Both stay stored, each under its own parameters.
+    Both stay stored, each under its own parameters. One pass over the log serves both.
     """
     raw = RawTables(spark, tables_dir)
+    before, after = (TrainingJob(spark, tables_dir, cfg, raw=raw) for cfg in (replace(DEFAULT, loaded_before=loaded_before), DEFAULT))
+    prepare_snapshots([before, after])
     shares = raw.apps.select("ITEM_ID").distinct()
-    for name, cfg in (("share_before", replace(DEFAULT, loaded_before=loaded_before)), ("share_after", DEFAULT)):
-        counts = TrainingJob(spark, tables_dir, cfg, raw=raw).recommendations().groupBy("ITEM_ID").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    for name, job in (("share_before", before), ("share_after", after)):
+        counts = job.recommendations().groupBy("ITEM_ID").agg(F.count(F.lit(1)).alias("n")).checkpoint()
         total = counts.agg(F.sum("n")).first()[0] or 1
         share = counts.select("ITEM_ID", (F.col("n") / F.lit(total)).alias(name))
         shares = shares.join(share, "ITEM_ID", "left").fillna(0.0, [name])

@@ -20,9 +20,9 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appgrove.config import RecommenderConfig
@@ -42,6 +42,11 @@ DEFAULT = RecommenderConfig()
 KEYS = ["VERTICALS"]
 
 
+def is_loaded_before(instant: str | None) -> Column:
+    """Whether an interaction belongs to the snapshot of an instant; all do if it is None."""
+    return F.lit(True) if instant is None else F.col("INGESTED_AT") < F.lit(instant).cast("timestamp")
+
+
 class FeaturePipeline:
     """Feature rows of one vertical, or of every non-empty vertical with ``per_vertical``.
 
@@ -57,7 +62,7 @@ class FeaturePipeline:
     def clean_interactions(self) -> DataFrame:
         log = self.raw.interactions
         if self.cfg.loaded_before is not None:
-            log = log.where(F.col("INGESTED_AT") < F.lit(self.cfg.loaded_before).cast("timestamp"))
+            log = log.where(is_loaded_before(self.cfg.loaded_before))
         return C.clean_interactions(log, self.cfg.sentinel)
 
     @property
@@ -100,14 +105,30 @@ class FeaturePipeline:
         """The distinct segment rows, from one shuffle of the log: repeats meet where the log meets the tags."""
         return salted_join(log, tags.distinct(), "USER_ID", then=FT.dedup_feature_rows)
 
-    def coded(self, seg: DataFrame, apps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def counted_segments(self, *snapshots: str | None) -> list[DataFrame]:
+        """Per snapshot of the log, the segment's users and apps with their number of distinct rows (``copies``).
+
+        A snapshot holds the rows loaded before an instant, or all if it is None. Whether a row
+        belongs to one follows from the row, so one shuffle of the log serves them all.
+        """
+        columns = [*KEYS, "USER_ID", "ITEM_ID", "user_created_date"]
+        counts = {f"copies_{i}": is_loaded_before(instant) for i, instant in enumerate(snapshots)}
+
+        def counted(rows: DataFrame) -> DataFrame:
+            return FT.count_equal_rows(FT.dedup_feature_rows(rows), [*columns, "_salt"], **counts)
+
+        seg = salted_join(self.clean_interactions, self.tags().distinct(), "USER_ID", then=counted, hashed=True)
+        seg = seg.checkpoint(eager=True)
+        return [seg.where(F.col(c) > 0).select(*columns, F.col(c).alias("copies")) for c in counts]
+
+    def coded(self, seg: DataFrame, apps: DataFrame, copies: str | None = None) -> tuple[DataFrame, DataFrame]:
         """(``seg`` with breadth, catalogue columns, ages and category code, category dictionary).
 
         Codes reach the rows with the app's other attributes, so the rows meet one small table.
         """
         used = seg.where(F.col("ITEM_ID").isNotNull()).select(*KEYS, "ITEM_ID").distinct()
         catalogue, codes = FT.coded_catalogue(used, apps, KEYS)
-        rows = FT.attach_user_breadth(seg, FT.segment_user_breadth(seg, KEYS), KEYS)
+        rows = FT.attach_user_breadth(seg, FT.segment_user_breadth(seg, KEYS), KEYS, copies)
         rows = rows.join(broadcast_if_small(catalogue), [*KEYS, "ITEM_ID"], "left")
         return FT.age_in_months(rows.fillna(-1, ["PRODUCT_CATEGORY_mapping"]), self.cfg.as_of), codes
 
@@ -122,18 +143,18 @@ class FeaturePipeline:
         apps = self.apps_dated.select("ITEM_ID", "PRODUCT_CATEGORY", "TIMESTAMP", "app_created_date")
         return self.coded(seg, apps.distinct())[0]
 
-    def build(self) -> tuple[DataFrame, DataFrame]:
+    def build(self, seg: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """(feature rows with tier and VERTICALS, category dictionary), from one pass over the log.
 
         Rows that differ in any column of the inputs stay apart, also where the feature
-        columns are equal. Only columns that features come from are kept of the distinct
-        segment rows, which are stored once: the rows, the breadth and the dictionary all
-        derive from them.
+        columns are equal. Until the end they are only counted, per user and app: the rows,
+        the breadth and the dictionary all derive from these counts, which are stored once.
+        ``seg`` holds them if they are known already (see ``counted_segments``).
         """
-        seg = self.distinct_segment(self.clean_interactions, self.tags())
-        seg = seg.select(*KEYS, "USER_ID", "ITEM_ID", "user_created_date").checkpoint(eager=True)
-        rows, codes = self.coded(seg, self.apps_dated.distinct())
-        return FT.training_features(rows, self.cfg, KEYS), codes
+        if seg is None:
+            [seg] = self.counted_segments(self.cfg.loaded_before)
+        rows, codes = self.coded(seg, self.apps_dated.distinct(), "copies")
+        return FT.training_features(FT.repeat_rows(rows, "copies"), self.cfg, KEYS), codes
 
     def features(self) -> DataFrame:
         """The de-duplicated feature rows with tier (and VERTICALS)."""
@@ -187,9 +208,12 @@ class TrainingJob:
 
     # prepare
 
-    def prepare(self) -> DataFrame:
-        """Build and store the feature table; returns the stored rows."""
-        features, codes = FeaturePipeline(self.raw, self.cfg).build()
+    def is_prepared(self) -> bool:
+        return self.store.has("features", self.tag) and self.store.has("prepared_category_codes", self.tag)
+
+    def prepare(self, seg: DataFrame | None = None) -> DataFrame:
+        """Build and store the feature table, from ``seg`` if given; returns the stored rows."""
+        features, codes = FeaturePipeline(self.raw, self.cfg).build(seg)
         self.store.write("features", features.drop(*KEYS), tag=self.tag, partition_by=["tier"])
         stored = self.store.read("features", self.tag)
         report = stored.agg(
@@ -205,7 +229,7 @@ class TrainingJob:
         return stored
 
     def features(self) -> DataFrame:
-        if not (self.store.has("features", self.tag) and self.store.has("prepared_category_codes", self.tag)):
+        if not self.is_prepared():
             self.prepare()
         return self.store.read("features", self.tag)
 
@@ -265,6 +289,18 @@ class TrainingJob:
         return self.store.read("scores", self.tag)
 
 
+def prepare_snapshots(jobs: list[TrainingJob]) -> None:
+    """Store the feature tables that jobs lack, from one pass over the log.
+
+    The jobs share their tables and parameters, except for ``loaded_before``.
+    """
+    jobs = [job for job in jobs if not job.is_prepared()]
+    if jobs:
+        pipe = FeaturePipeline(jobs[0].raw, replace(jobs[0].cfg, loaded_before=None))
+        for job, seg in zip(jobs, pipe.counted_segments(*(job.cfg.loaded_before for job in jobs))):
+            job.prepare(seg)
+
+
 # --- query functions ----------------------------------------------------------------------
 
 

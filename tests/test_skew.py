@@ -65,3 +65,11 @@ def test_repeated_rows_are_dropped_without_a_further_shuffle(spark):
 def test_small_results_are_broadcast_whatever_their_estimate(spark):
     assert "ResolvedHint" in broadcast_if_small(spark.range(5), 5)._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" not in broadcast_if_small(spark.range(6), 5)._jdf.queryExecution().analyzed().toString()
+
+
+def test_rows_that_stand_for_many_divide_their_key(spark):
+    counted = spark.createDataFrame([("hot", i, 100) for i in range(40)] + [("cold", 0, 3)], "k string, v int, copies long")
+    assert [row["_parts"] for row in key_parts(counted, ["k"], 1000, "copies").collect()] == [4]
+    small = spark.createDataFrame([("hot", 1)], "k string, w int")
+    salted = salted_join(counted, small, "k", "left", 1000, copies="copies", hashed=True)
+    assert sorted(salted.collect(), key=str) == sorted(counted.join(small, "k", "left").collect(), key=str)

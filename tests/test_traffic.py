@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -43,6 +44,22 @@ def test_the_log_is_shuffled_once_for_the_feature_table(spark, data_root, monkey
     assert "SOURCE_FILE" in plans[0] and not shuffles  # a shuffle by whole rows would name the column
 
 
+def test_models_of_two_snapshots_share_one_pass_over_the_log(spark, data_root, tmp_path, monkeypatch):
+    for name in ("interactions", "users", "apps"):  # in a folder of their own, for which no model is stored
+        shutil.copyfile(os.path.join(data_root, "sf0.01", f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def seen(self, *args, **options):
+        plans.append(_plan(self))
+        return checkpoint(self, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", seen)
+    drift = recommend.model_drift(spark, str(tmp_path)).agg({"share_before": "sum", "share_after": "sum"}).first()
+    assert list(drift) == pytest.approx([1, 1])
+    assert sum("SOURCE_FILE" in plan for plan in plans) == 1
+
+
 def test_full_lists_count_the_log_per_user_once(spark, data_root, monkeypatch):
     counted, usage = [], E.usage_per_user
     monkeypatch.setattr(E, "usage_per_user", lambda clean: counted.append(1) or usage(clean))
